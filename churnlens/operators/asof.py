@@ -222,3 +222,19 @@ def latest_state(df: DataFrame, keys: Sequence[str], ts: Column | str, cal: Cale
     if flag is not None:
         out.append(F.col("_state.flag").alias("latest_flag"))
     return dense.select(*keys, CUTOFF, *out)
+
+
+def latest_values(df: DataFrame, keys: Sequence[str], ts: Column | str, cal: Calendar,
+                  values: Sequence[str]) -> DataFrame:
+    """Values of the latest row on or before each cutoff, per key.
+
+    Expects at most one row per key and instant (reduce ties first, for
+    example with ``bool_or``).  Returns (keys, cutoff, latest_ts, values...).
+    """
+    t = _col(ts)
+    state = F.struct(t.alias("ts"), *[F.col(v) for v in values])
+    placed = assign_cutoff(df.select(*keys, t.alias("_ts"), state.alias("_state")), "_ts", cal)
+    partials = placed.groupBy(*keys, CUTOFF).agg(F.max("_state").alias("_state"))
+    dense = running_totals(partials, keys, cal, maxs=["_state"])
+    return dense.select(*keys, CUTOFF, F.col("_state.ts").alias("latest_ts"),
+                        *[F.col(f"_state.{v}").alias(v) for v in values])
