@@ -71,3 +71,27 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Pandas UDFs defined in the package are pickled by reference, so workers
+    must be able to import it.  Where the package is installed on every
+    node this is a no-op in effect; otherwise a zip of it is shipped with
+    the job.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="churnlens-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "churnlens"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="churnlens")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
