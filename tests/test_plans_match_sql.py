@@ -23,6 +23,10 @@ PLANS = {
         "preference_flags", "referral_features", "rating_features", "credit_features",
         "service_issue_features", "browse_activity", "action_activity",
         "acquisition_traits", "state_trait_event"],
+    "churnlens.plans.evaluation": [
+        "confusion_matrix", "binary_at_k", "precision_recall_by_population", "roc_auc",
+        "roc_auc_binned"],
+    "churnlens.plans.exchange": ["write_csv_dataset", "read_csv_dataset"],
 }
 
 CASES = [(m, n) for m, names in PLANS.items() for n in names]
