@@ -27,6 +27,11 @@ PLANS = {
         "confusion_matrix", "binary_at_k", "precision_recall_by_population", "roc_auc",
         "roc_auc_binned"],
     "churnlens.plans.exchange": ["write_csv_dataset", "read_csv_dataset"],
+    "churnlens.modeling.churn_models": [
+        "select_cohort", "load_feature_tables", "training_matrix", "column_profile",
+        "infer_categoricals", "binarize_labels", "dummy_encode", "impute_missing",
+        "variance_filter", "category_dictionary", "impute_encode"],
+    "churnlens.plans.publish": ["publish_eligible_cohort", "run_parameterized_sql"],
 }
 
 CASES = [(m, n) for m, names in PLANS.items() for n in names]
@@ -38,5 +43,6 @@ def test_plan_matches_sql(spark, module, name, dataset):
     from tests.conftest import scale_dir
     root = scale_dir(dataset)
     mod = importlib.import_module(module)
-    df = getattr(mod, f"run_{name}")(spark, root)
+    runner = getattr(mod, name if name.startswith("run_") else f"run_{name}")
+    df = runner(spark, root)
     assert_same(df, root, getattr(mod, f"{name.upper()}_SQL"))
