@@ -20,8 +20,15 @@ from churnlens.operators.joins import bounded_broadcast
 from churnlens.plans.calendar import ACTIVITY_FLOOR
 
 USER = "internal_user_id"
-SHIPPED = F.col("status") == "shipped"
-NORMAL = F.col("delivery_schedule_type") == "normal"
+
+
+def _shipped() -> F.Column:
+    return F.col("status") == "shipped"
+
+
+def _normal() -> F.Column:
+    return F.col("delivery_schedule_type") == "normal"
+
 MONTH_DAYS = 28
 # Zip lookups are keyed by five characters, so they never exceed this many rows.
 MAX_ZIP_ROWS = 100_000
@@ -33,7 +40,7 @@ def _one_if(cond) -> F.Column:
 
 def delivery_cohorts(menu_boxes: DataFrame, cal: Calendar) -> DataFrame:
     """First and latest delivery date and first billing date of shipped normal boxes by T."""
-    rows = menu_boxes.where(SHIPPED & NORMAL).select(
+    rows = menu_boxes.where(_shipped() & _normal()).select(
         USER, "delivery_date",
         F.col("delivery_date").alias("first_delivery_date"),
         F.col("delivery_date").alias("most_recent_delivery_date"),
@@ -48,7 +55,7 @@ def delivery_cohorts(menu_boxes: DataFrame, cal: Calendar) -> DataFrame:
 def _slot_dates(menu_boxes: DataFrame, statuses: bool = True) -> DataFrame:
     """Earliest normal box date per (member, schedule[, status]); it never changes with T."""
     keys = [USER, "delivery_schedule_name"] + (["status"] if statuses else [])
-    return (menu_boxes.where(NORMAL).groupBy(*keys)
+    return (menu_boxes.where(_normal()).groupBy(*keys)
             .agg(F.min("delivery_date").alias("slot_date")))
 
 
@@ -66,7 +73,7 @@ def box_slots(menu_boxes: DataFrame, cal: Calendar) -> DataFrame:
 
 def early_order_rate(menu_boxes: DataFrame, cal: Calendar) -> DataFrame:
     """Shipped slots within four Sunday weeks of the first delivery, and those in week four."""
-    slots = (menu_boxes.where(NORMAL & SHIPPED)
+    slots = (menu_boxes.where(_normal() & _shipped())
              .groupBy(USER, "delivery_schedule_name")
              .agg(F.min("delivery_date").alias("slot_date")))
     first = slots.groupBy(USER).agg(F.min("slot_date").alias("first_date"))
@@ -88,11 +95,11 @@ def _slot_boxes(menu_boxes: DataFrame, floor: dt.date, shipped_only: bool) -> Da
     status is not part of the match; otherwise status must match too.
     """
     if shipped_only:
-        slots = (menu_boxes.where(NORMAL & SHIPPED)
+        slots = (menu_boxes.where(_normal() & _shipped())
                  .groupBy(USER, "delivery_schedule_name")
                  .agg(F.min("delivery_date").alias("delivery_date")))
         keys = [USER, "delivery_schedule_name", "delivery_date"]
-        boxes = menu_boxes.where(SHIPPED)
+        boxes = menu_boxes.where(_shipped())
     else:
         slots = _slot_dates(menu_boxes).withColumnRenamed("slot_date", "delivery_date")
         keys = [USER, "delivery_schedule_name", "delivery_date", "status"]
@@ -109,19 +116,19 @@ def order_features(menu_boxes: DataFrame, cal: Calendar,
     facts = b.select(
         USER, "delivery_date",
         F.lit(1).cast("bigint").alias("_rows"),
-        _one_if(SHIPPED).alias("num_deliveries"),
+        _one_if(_shipped()).alias("num_deliveries"),
         _one_if(F.col("status") == "canceled").alias("num_canceled_orders"),
-        F.when(SHIPPED, F.col("transit_time").cast("bigint")).alias("_transit_sum"),
-        _one_if(SHIPPED & F.col("transit_time").isNotNull()).alias("_transit_n"),
-        F.when(SHIPPED, F.col("gov")).alias("total_gov"),
-        _one_if(SHIPPED & F.col("gov").isNotNull()).alias("_gov_n"),
-        F.when(SHIPPED, F.col("subscription_plates").cast("bigint")).alias("total_subscription_plates"),
-        _one_if(SHIPPED & F.col("subscription_plates").isNotNull()).alias("_plates_n"),
-        F.when(SHIPPED, F.col("dessert_plates").cast("bigint")).alias("total_dessert_plates"),
-        _one_if(SHIPPED & (F.col("num_2_portion_main_plates") > 0)).alias("num_2_serving_boxes"),
-        _one_if(SHIPPED & (F.col("num_3_portion_main_plates") > 0)).alias("num_3_serving_boxes"),
-        _one_if(SHIPPED & (F.col("num_4_portion_main_plates") > 0)).alias("num_4_serving_boxes"),
-        F.when(SHIPPED, address).alias("_address"),
+        F.when(_shipped(), F.col("transit_time").cast("bigint")).alias("_transit_sum"),
+        _one_if(_shipped() & F.col("transit_time").isNotNull()).alias("_transit_n"),
+        F.when(_shipped(), F.col("gov")).alias("total_gov"),
+        _one_if(_shipped() & F.col("gov").isNotNull()).alias("_gov_n"),
+        F.when(_shipped(), F.col("subscription_plates").cast("bigint")).alias("total_subscription_plates"),
+        _one_if(_shipped() & F.col("subscription_plates").isNotNull()).alias("_plates_n"),
+        F.when(_shipped(), F.col("dessert_plates").cast("bigint")).alias("total_dessert_plates"),
+        _one_if(_shipped() & (F.col("num_2_portion_main_plates") > 0)).alias("num_2_serving_boxes"),
+        _one_if(_shipped() & (F.col("num_3_portion_main_plates") > 0)).alias("num_3_serving_boxes"),
+        _one_if(_shipped() & (F.col("num_4_portion_main_plates") > 0)).alias("num_4_serving_boxes"),
+        F.when(_shipped(), address).alias("_address"),
     )
     # Distinct addresses over all time: count each address on its first shipped date.
     first_address = (facts.where(F.col("_address").isNotNull())
@@ -263,7 +270,7 @@ def split_and_aggregate(menu_boxes: DataFrame, cutoff: dt.date,
     fns = {"sum": F.sum, "average": lambda c: F.avg(F.col(c).cast("double")),
            "max": F.max, "min": F.min, "any": F.bool_or, "all": F.bool_and}
     prefix = {"average": "avg"}
-    rows = menu_boxes.where(SHIPPED & (F.col("delivery_date") <= F.lit(cutoff)))
+    rows = menu_boxes.where(_shipped() & (F.col("delivery_date") <= F.lit(cutoff)))
     aggs = []
     for role, cols in roles.items():
         if role not in fns:

@@ -32,6 +32,7 @@ PLANS = {
         "infer_categoricals", "binarize_labels", "dummy_encode", "impute_missing",
         "variance_filter", "category_dictionary", "impute_encode"],
     "churnlens.plans.publish": ["publish_eligible_cohort", "run_parameterized_sql"],
+    "churnlens.streaming.activity_stream": ["activity_days_stream"],
 }
 
 CASES = [(m, n) for m, names in PLANS.items() for n in names]
