@@ -8,6 +8,7 @@ snapshot panel instead.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,12 +78,18 @@ def fitted_churn_forest(t: SourceTables) -> tuple[FittedChurnModel, DataFrame]:
 
 # --------------------------------------------------------------------------- jobs
 
+@dataclass
+class FittedSpecs:
+    logged: DataFrame
+    algorithm_ids: list[int]
+
+
 def fit_models(t: SourceTables, specs: list[ModelSpec], root: str,
-               panel_dates: Calendar | None = None, grid: dict | None = None) -> DataFrame:
+               panel_dates: Calendar | None = None, grid: dict | None = None) -> FittedSpecs:
     """For each spec: register it, grid-search the forest on the panel, save it, log scores.
 
     The panel is the stored snapshot of each date joined to its churn label.
-    Returns the logged train and test rows of every spec.
+    Returns the logged train and test rows of every spec and the new algorithm ids.
     """
     dates = panel_dates or weekly_input_dates(LAST_OUTCOME_DATE, 5)
     store = SnapshotStore(f"{root}/store")
@@ -91,10 +98,11 @@ def fit_models(t: SourceTables, specs: list[ModelSpec], root: str,
     panel = (load_training_panel(t.spark, store, dates.dates)
              .withColumnRenamed("canceled", "outcome"))
     features = panel.drop("outcome").withColumnRenamed("input_date", "cutoff")
-    logged = []
+    logged, ids = [], []
     for spec in specs:
         alg_id, _ = registry.register_model(spec, {"feature_snapshot": features},
                                             f"{root}/warehouse")
+        ids.append(alg_id)
         drops = [c for cols in spec.features.values() for c in cols]
         rows = stratified_split(panel.drop(*drops), KEYS, "outcome", 0.2, SEED).cache()
         model, metrics = grid_search(rows.where(F.col("set") == "train").drop("set"),
@@ -108,7 +116,7 @@ def fit_models(t: SourceTables, specs: list[ModelSpec], root: str,
     out = logged[0]
     for more in logged[1:]:
         out = out.unionByName(more)
-    return out
+    return FittedSpecs(out, ids)
 
 
 def predict_models(t: SourceTables, root: str, algorithm_ids: list[int],
@@ -137,17 +145,16 @@ def predict_models(t: SourceTables, root: str, algorithm_ids: list[int],
 def run_fit_models(spark: SparkSession, root: str) -> DataFrame:
     """Fit the standard spec on the five-week snapshot panel and log its scores."""
     folder = run_folder(spark, "fit_models")
-    return fit_models(SourceTables(spark, root), [STANDARD_SPEC], folder)
+    return fit_models(SourceTables(spark, root), [STANDARD_SPEC], folder).logged
 
 
 def run_predict_models(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the standard model, then score the newest snapshot incrementally."""
     t = SourceTables(spark, root)
     folder = run_folder(spark, "predict_models")
-    fit_models(t, [STANDARD_SPEC], folder, grid={"forest": {"numTrees": [20]}})
-    first = predict_models(t, folder, [1]).cache()
-    first.count()
-    predict_models(t, folder, [1])  # a rerun appends nothing
+    ids = fit_models(t, [STANDARD_SPEC], folder, grid={"forest": {"numTrees": [20]}}).algorithm_ids
+    first = predict_models(t, folder, ids)
+    predict_models(t, folder, ids)  # a rerun appends nothing
     return first
 
 

@@ -25,11 +25,12 @@ from pyspark.sql import types as T
 from churnlens.modeling.encoders import (
     DummyEncoder, DummyEncoderModel, fitted_means, mean_imputer, variance_selector)
 from churnlens.modeling.split import sorted_classes, stratified_folds
-from churnlens.operators.profile import infer_categoricals
+from churnlens.operators.profile import categorical_columns
 
 SEED = 1100
 NUM_TREES = 50
 MAX_DEPTH = 8
+FOREST_NODE_MEMORY_MB = 1024
 IMPUTED = "__imputed"
 
 
@@ -62,11 +63,11 @@ def feature_roles(df: DataFrame, exclude: Sequence[str]) -> tuple[list[str], lis
     cols = [c for c in df.columns if c not in set(exclude)]
     if not cols:
         return [], []
-    roles = {r["column_name"]: r["is_categorical"]
-             for r in infer_categoricals(df, cols).collect()}
-    categorical = [c for c in cols if roles[c]]
-    numeric = [c for c in cols if not roles[c]
-               and isinstance(df.schema[c].dataType, T.NumericType)]
+    chosen = set(categorical_columns(df, cols))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    categorical = [c for c in cols if c in chosen]
+    numeric = [c for c in cols if c not in chosen
+               and isinstance(types[c], (T.NumericType, T.BooleanType))]
     return categorical, numeric
 
 
@@ -99,8 +100,10 @@ def build_pipeline(encoder: DummyEncoderModel, numeric: Sequence[str], seed: int
         inputCols=[f"{c}{IMPUTED}" for c in numeric] + encoder.output_columns(),
         outputCol="features", handleInvalid="keep")
     selector = variance_selector(0.0, features="features", output="selected")
+    # More node statistics per pass means fewer passes over the data per tree level.
     forest = RandomForestClassifier(featuresCol="selected", labelCol="label_index", seed=seed,
-                                    numTrees=num_trees, maxDepth=max_depth)
+                                    numTrees=num_trees, maxDepth=max_depth,
+                                    maxMemoryInMB=FOREST_NODE_MEMORY_MB)
     return Pipeline(stages=stages + [assembler, selector, forest])
 
 

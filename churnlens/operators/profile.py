@@ -55,6 +55,45 @@ def infer_categoricals(df: DataFrame, columns: Sequence[str] | None = None) -> D
         "n_distinct")
 
 
+def two_valued(df: DataFrame, columns: Sequence[str]) -> dict[str, bool]:
+    """Whether each orderable column holds exactly two distinct non-null values.
+
+    Decided by two plain aggregations instead of a distinct count: the
+    minimum and maximum, then the number of values strictly between them.
+    Two values exist exactly when min < max and nothing lies between.  No
+    value is shuffled, so the cost is one scan per pass however many
+    distinct values the columns hold.
+    """
+    cols = list(columns)
+    if not cols:
+        return {}
+    bounds = df.agg(*[F.min(c).alias(f"lo_{i}") for i, c in enumerate(cols)],
+                    *[F.max(c).alias(f"hi_{i}") for i, c in enumerate(cols)]).first()
+    candidates = [(i, c) for i, c in enumerate(cols)
+                  if bounds[f"lo_{i}"] is not None and bounds[f"lo_{i}"] != bounds[f"hi_{i}"]]
+    result = {c: False for c in cols}
+    if not candidates:
+        return result
+    between = df.agg(*[F.count_if((F.col(c) > F.lit(bounds[f"lo_{i}"]))
+                                  & (F.col(c) < F.lit(bounds[f"hi_{i}"]))).alias(f"n_{i}")
+                       for i, c in candidates]).first()
+    for i, c in candidates:
+        result[c] = between[f"n_{i}"] == 0
+    return result
+
+
+def categorical_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The columns :func:`infer_categoricals` marks categorical, without counting distincts."""
+    cols = list(columns)
+    text = [c for c in cols if isinstance(df.schema[c].dataType, T.StringType)]
+    ordered = [c for c in cols if c not in text and not GRADE_SUFFIX.search(c)
+               and isinstance(df.schema[c].dataType, (T.NumericType, T.BooleanType,
+                                                      T.DateType, T.TimestampType,
+                                                      T.TimestampNTZType))]
+    pairs = two_valued(df, ordered)
+    return [c for c in cols if c in text or pairs.get(c, False)]
+
+
 def category_levels(df: DataFrame, columns: Sequence[str], missing: str = "nan") -> DataFrame:
     """(column_name, level, code): distinct non-null levels plus ``missing``, coded by sorted text.
 

@@ -131,12 +131,13 @@ def feature_snapshot(t: SourceTables, cal: Calendar,
         out = out.join(block, KEYS, how)
     defaulted = set(DEFAULTED)
     names = feature_columns(t.zip_census)
+    types = dict(out.dtypes)
 
     def column(name: str):
         if name not in defaulted:
             return F.col(name)
         zero = F.lit(False) if name.startswith("dislikes_") else F.lit(0)
-        return F.coalesce(F.col(name), zero).cast(out.schema[name].dataType).alias(name)
+        return F.coalesce(F.col(name), zero).cast(types[name]).alias(name)
 
     return out.select(*KEYS, *[column(n) for n in names])
 

@@ -155,3 +155,13 @@ def test_register_and_matrix_rules(spark):
         training_matrix(labels, [clash, clash])
     m = training_matrix(labels, [clash]).orderBy("internal_user_id").collect()
     assert [(r.internal_user_id, r.f) for r in m] == [(1, 5), (2, None)]
+
+
+def test_two_value_rule_matches_distinct_counts(spark):
+    from churnlens.operators.profile import categorical_columns, infer_categoricals
+    # Columns made up for the test: two values with nulls, one value, three values, a grade name.
+    rows = [(1, 5.0, 0, 1, True, "a"), (2, 5.0, 1, 1, False, "b"), (None, 5.0, 2, 0, None, None),
+            (1, None, 0, 0, True, "a")]
+    df = spark.createDataFrame(rows, "p INT, q DOUBLE, r INT, s_B INT, b BOOLEAN, t STRING")
+    full = {r.column_name for r in infer_categoricals(df).collect() if r.is_categorical}
+    assert set(categorical_columns(df, df.columns)) == full == {"p", "b", "t"}
