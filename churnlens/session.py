@@ -57,8 +57,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a folder on shared storage")
+        # The setting itself is fixed once the context starts; record the
+        # folder as the context's checkpoint folder instead.
         root = tempfile.mkdtemp(prefix="churnlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
