@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from churnlens.modeling import registry
 from churnlens.modeling.encoders import (
-    DummyEncoder, fitted_means, impute_missing, population_variances)
+    MAX_LEVELS, DummyEncoder, fitted_means, impute_missing, population_variances)
 from churnlens.modeling.forest import (
     FittedChurnModel, feature_importances, fit_forest, grid_search, score_classes)
 from churnlens.modeling.matrix import (
@@ -253,10 +253,18 @@ def impute_encode(df: DataFrame, means: dict[str, float | None], dictionary: Dat
     """
     out = df.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(m)).alias(c)
                            for c, m in means.items()], *categorical)
+    # One small aggregate (a row per column) proves each code table's size;
+    # only tables within the encoder's level bound are broadcast.
+    sizes = {}
+    if categorical:
+        sizes = dict(dictionary.where(F.col("column_name").isin(categorical))
+                     .groupBy("column_name").count().collect())
     for c in categorical:
         codes = dictionary.where(F.col("column_name") == c).select(
             F.col("level").alias(f"_{c}_level"), F.col("code").cast("double").alias(f"_{c}_code"))
-        out = (out.join(F.broadcast(codes),
+        if sizes.get(c, 0) <= MAX_LEVELS:
+            codes = F.broadcast(codes)
+        out = (out.join(codes,
                         F.coalesce(F.col(c).cast("string"), F.lit("nan")) == F.col(f"_{c}_level"),
                         "left")
                .withColumn(c, F.col(f"_{c}_code")).drop(f"_{c}_level", f"_{c}_code"))
