@@ -8,6 +8,7 @@ snapshot panel instead.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -383,11 +384,15 @@ def run_score_saved_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def temporal_folds(panel: DataFrame, validation_dates, offset: int = 7,
-                   label: str = "outcome") -> DataFrame:
-    """For each validation date v: fit on rows labelled by v, measure ROC AUC on date v."""
+                   label: str = "outcome", parallelism: int = 4) -> DataFrame:
+    """For each validation date v: fit on rows labelled by v, measure ROC AUC on date v.
+
+    The dates are independent, so their fits run as concurrent Spark jobs,
+    ``parallelism`` at a time.
+    """
     spark = panel.sparkSession
-    rows = []
-    for v in validation_dates:
+
+    def fold(v) -> tuple:
         train = panel.where(F.date_add("input_date", offset) <= F.lit(v))
         valid = panel.where(F.col("input_date") == F.lit(v))
         n_train, n_valid = train.count(), valid.count()
@@ -396,7 +401,10 @@ def temporal_folds(panel: DataFrame, validation_dates, offset: int = 7,
             model = fit_forest(train, label=label, seed=SEED)
             scored = score_classes(model, valid).select("outcome", "predicted_true")
             auc = roc_auc(scored, "outcome", "predicted_true").first()["auc"]
-        rows.append((v, n_train, n_valid, auc))
+        return v, n_train, n_valid, auc
+
+    with ThreadPoolExecutor(max(1, parallelism)) as pool:
+        rows = list(pool.map(fold, validation_dates))
     return spark.createDataFrame(
         rows, "validation_date DATE, n_train BIGINT, n_valid BIGINT, auc DOUBLE")
 

@@ -10,14 +10,16 @@ from __future__ import annotations
 import itertools
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VarianceThresholdSelectorModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,13 +87,11 @@ def prepared(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("double") for c in numeric})
 
 
-def build_pipeline(encoder: DummyEncoderModel, numeric: Sequence[str], seed: int = SEED,
-                   num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> Pipeline:
-    """Encoder (levels fixed from the training rows), imputer, assembler, variance filter, forest.
+def preparation_stages(encoder: DummyEncoderModel, numeric: Sequence[str]) -> list:
+    """The stages before the forest: encoder, imputer, assembler and variance filter.
 
-    The encoder's levels are learned once from all training rows, so every
-    cross-validation fold assembles the same columns; a level absent from a
-    fold is simply a zero column there.
+    None of them depends on the forest's parameters, so a search fits them
+    once per fold and shares the result between parameter combinations.
     """
     stages = [encoder]
     if numeric:
@@ -100,11 +100,32 @@ def build_pipeline(encoder: DummyEncoderModel, numeric: Sequence[str], seed: int
         inputCols=[f"{c}{IMPUTED}" for c in numeric] + encoder.output_columns(),
         outputCol="features", handleInvalid="keep")
     selector = variance_selector(0.0, features="features", output="selected")
+    return stages + [assembler, selector]
+
+
+def forest_stage(seed: int = SEED, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
+                 params: dict | None = None) -> RandomForestClassifier:
+    """The forest on the selected features; ``params`` overrides any of its options by name."""
     # More node statistics per pass means fewer passes over the data per tree level.
     forest = RandomForestClassifier(featuresCol="selected", labelCol="label_index", seed=seed,
                                     numTrees=num_trees, maxDepth=max_depth,
                                     maxMemoryInMB=FOREST_NODE_MEMORY_MB)
-    return Pipeline(stages=stages + [assembler, selector, forest])
+    if params:
+        forest = forest.copy({forest.getParam(k): v for k, v in params.items()})
+    return forest
+
+
+def build_pipeline(encoder: DummyEncoderModel, numeric: Sequence[str], seed: int = SEED,
+                   num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
+                   forest_params: dict | None = None) -> Pipeline:
+    """Encoder (levels fixed from the training rows), imputer, assembler, variance filter, forest.
+
+    The encoder's levels are learned once from all training rows, so every
+    cross-validation fold assembles the same columns; a level absent from a
+    fold is simply a zero column there.
+    """
+    forest = forest_stage(seed, num_trees, max_depth, forest_params)
+    return Pipeline(stages=preparation_stages(encoder, numeric) + [forest])
 
 
 def _training_frame(df, label, classes, numeric):
@@ -173,8 +194,6 @@ def score_classes(model: FittedChurnModel, df: DataFrame,
 def feature_importances(model: FittedChurnModel, top_n: int | None = None,
                         spark: SparkSession | None = None) -> DataFrame:
     """Impurity importance per used feature, its population std over trees, and its rank."""
-    import numpy as np
-
     forest = model.forest
     overall = forest.featureImportances.toArray()
     per_tree = np.array([t.featureImportances.toArray() for t in forest.trees])
@@ -193,30 +212,55 @@ def grid_search(train: DataFrame, grid: dict[str, dict[str, list]], label: str =
 
     ``grid`` is {step: {option: values}}; only the ``forest`` step exists, and
     entries for other steps are ignored.  Folds are stratified by the label.
-    Returns the refitted model and (params, mean_auc, std_auc, rank).
+    In each fold the preparation stages are fitted on the other folds only,
+    once, and every combination's forest is fitted on their output; fold
+    preparations and forest fits run as concurrent Spark jobs, ``parallelism``
+    at a time.  A combination scores the mean of its fold ROC AUCs (spread:
+    their population standard deviation).  Returns the best combination
+    refitted on all rows and (params, mean_auc, std_auc, rank).
     """
     categorical, numeric, encoder, classes = _roles(train, label, keys)
     data = stratified_folds(_training_frame(train, label, classes, numeric), keys,
                             "label_index", folds, seed).cache()
-    pipeline = build_pipeline(encoder, numeric, seed)
-    forest = pipeline.getStages()[-1]
+    forest = forest_stage(seed)
     options = {k: v for k, v in grid.get("forest", {}).items() if forest.hasParam(k)}
-    builder = ParamGridBuilder()
-    for name, values in options.items():
-        builder = builder.addGrid(forest.getParam(name), list(values))
-    maps = builder.build()
     combos = [dict(zip(options, vals)) for vals in itertools.product(*options.values())] or [{}]
     evaluator = BinaryClassificationEvaluator(labelCol="label_index", metricName="areaUnderROC",
                                               rawPredictionCol="probability", numBins=0)
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator,
-                        foldCol="fold", numFolds=folds, seed=seed, parallelism=parallelism)
-    fitted = cv.fit(data)
-    order = sorted(range(len(combos)), key=lambda i: (-fitted.avgMetrics[i], i))
+    preparation = Pipeline(stages=preparation_stages(encoder, numeric))
+
+    def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
+        fit_rows = data.where(F.col("fold") != fold)
+        held_out = data.where(F.col("fold") == fold)
+        stages = preparation.fit(fit_rows)
+        out = []
+        for rows in (fit_rows, held_out):
+            ready = stages.transform(rows).select("selected", "label_index").cache()
+            ready.count()
+            out.append(ready)
+        return out[0], out[1]
+
+    def fold_auc(task: tuple[int, int]) -> float:
+        fold, combo = task
+        fit_rows, held_out = prepared[fold]
+        model = forest_stage(seed, params=combos[combo]).fit(fit_rows)
+        return evaluator.evaluate(model.transform(held_out))
+
+    with ThreadPoolExecutor(max(1, parallelism)) as pool:
+        prepared = list(pool.map(prepare, range(folds)))
+        tasks = [(f, c) for f in range(folds) for c in range(len(combos))]
+        aucs = np.array(list(pool.map(fold_auc, tasks))).reshape(folds, len(combos))
+    for fit_rows, held_out in prepared:
+        fit_rows.unpersist()
+        held_out.unpersist()
+    mean_auc, std_auc = aucs.mean(axis=0), aucs.std(axis=0)
+    order = sorted(range(len(combos)), key=lambda i: (-mean_auc[i], i))
     ranks = {i: r + 1 for r, i in enumerate(order)}
     rows = [(json.dumps({f"forest.{k}": v for k, v in combos[i].items()}, sort_keys=True),
-             float(fitted.avgMetrics[i]), float(fitted.stdMetrics[i]), ranks[i])
+             float(mean_auc[i]), float(std_auc[i]), ranks[i])
             for i in range(len(combos))]
     metrics = train.sparkSession.createDataFrame(
         rows, "params STRING, mean_auc DOUBLE, std_auc DOUBLE, rank INT")
+    best = build_pipeline(encoder, numeric, seed, forest_params=combos[order[0]]).fit(data)
     data.unpersist()
-    return _wrap(fitted.bestModel, classes, label, categorical, numeric), metrics
+    return _wrap(best, classes, label, categorical, numeric), metrics

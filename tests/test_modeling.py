@@ -165,3 +165,37 @@ def test_two_value_rule_matches_distinct_counts(spark):
     df = spark.createDataFrame(rows, "p INT, q DOUBLE, r INT, s_B INT, b BOOLEAN, t STRING")
     full = {r.column_name for r in infer_categoricals(df).collect() if r.is_categorical}
     assert set(categorical_columns(df, df.columns)) == full == {"p", "b", "t"}
+
+
+def test_grid_search_equals_whole_pipeline_fitted_per_fold(spark):
+    import numpy as np
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from churnlens.modeling import forest as fo
+    from churnlens.modeling.split import stratified_folds
+
+    # A noisy label, so that the fold scores differ and stay below 1.
+    df = _planted(spark, 240).withColumn("outcome", F.col("x") + 0.8 * F.col("noise") > 0.9)
+    # Unsampled single trees are the same whatever the row order, so the
+    # search and the plain loop below must agree exactly.
+    fixed = {"bootstrap": [False], "featureSubsetStrategy": ["all"], "numTrees": [1]}
+    _, metrics = grid_search(df, {"forest": {"maxDepth": [1, 3], **fixed}}, folds=3)
+    keys = ("internal_user_id", "input_date")
+    categorical, numeric, encoder, classes = fo._roles(df, "outcome", keys)
+    data = stratified_folds(fo._training_frame(df, "outcome", classes, numeric), keys,
+                            "label_index", 3, fo.SEED)
+    evaluator = BinaryClassificationEvaluator(labelCol="label_index", numBins=0,
+                                              rawPredictionCol="probability")
+    for depth in (1, 3):
+        params = {"maxDepth": depth, "bootstrap": False, "featureSubsetStrategy": "all",
+                  "numTrees": 1}
+        aucs = []
+        for fold in range(3):
+            model = fo.build_pipeline(encoder, numeric, forest_params=params).fit(
+                data.where(F.col("fold") != fold))
+            aucs.append(evaluator.evaluate(model.transform(data.where(F.col("fold") == fold))))
+        name = json.dumps({f"forest.{k}": v for k, v in params.items()}, sort_keys=True)
+        row = metrics.where(F.col("params") == name).first()
+        assert row.mean_auc == pytest.approx(np.mean(aucs), abs=1e-12)
+        assert row.std_auc == pytest.approx(np.std(aucs), abs=1e-12)
+        assert 0.5 < min(aucs) and max(aucs) < 1
