@@ -122,19 +122,34 @@ def fit_models(t: SourceTables, specs: list[ModelSpec], root: str,
 
 def predict_models(t: SourceTables, root: str, algorithm_ids: list[int],
                    scoring_date: dt.date = SCORING_DATE) -> DataFrame:
-    """Reload each saved model and score the snapshot members not yet scored by it."""
+    """Reload each saved model and score the snapshot members not yet scored by it.
+
+    Candidates are checked against the current predictions before any feature
+    is built: the feature rows to score are a subset of the unscored
+    candidates, so when no model has one, no snapshot is extracted and
+    nothing is written.
+    """
+    spark = t.spark
     cal = Calendar([scoring_date])
-    store = SnapshotStore(f"{root}/store")
-    features = as_model_keys(extract_snapshots(t, cal, store).withColumnRenamed(
-        "input_date", "cutoff"))
+    models = {alg_id: registry.load_model(spark, root, alg_id) for alg_id in algorithm_ids}
     cohort = as_model_keys(snapshot_members(t.members, t.subscription_events, t.menu_boxes,
-                                            t.member_discounts, cal))
-    appended = []
-    for alg_id in algorithm_ids:
-        model = registry.load_model(t.spark, root, alg_id)
-        scored = registry.current_predictions(t.spark)
-        matrix = scoring_matrix(cohort, [features], scored, alg_id)
-        appended.append(registry.score_incremental(model, matrix, alg_id, f"{root}/warehouse"))
+                                            t.member_discounts, cal)).persist()
+    try:
+        pending = [alg_id for alg_id in algorithm_ids
+                   if not scoring_matrix(cohort, [cohort], registry.current_predictions(spark),
+                                         alg_id).isEmpty()]
+        appended = [spark.createDataFrame([], registry.CURRENT_SCHEMA)]
+        if pending:
+            store = SnapshotStore(f"{root}/store")
+            features = as_model_keys(extract_snapshots(t, cal, store).withColumnRenamed(
+                "input_date", "cutoff"))
+            for alg_id in pending:
+                matrix = scoring_matrix(cohort, [features], registry.current_predictions(spark),
+                                        alg_id)
+                appended.append(registry.score_incremental(models[alg_id], matrix, alg_id,
+                                                           f"{root}/warehouse"))
+    finally:
+        cohort.unpersist()
     out = appended[0]
     for more in appended[1:]:
         out = out.unionByName(more)

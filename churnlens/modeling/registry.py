@@ -7,6 +7,7 @@ assumes a single writer at a time.  Prediction tables are append-only.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
@@ -22,6 +23,9 @@ REGISTRY_TABLE = "analytics.algorithm"
 PREDICTIONS_TABLE = "analytics.predictions"
 CURRENT_TABLE = "analytics.current_predictions"
 GRID_TABLE = "analytics.grid_metrics"
+# Columns of the current predictions table.
+CURRENT_SCHEMA = ("internal_user_id BIGINT, input_date DATE, predicted_true DOUBLE, "
+                  "algorithm_id BIGINT, score DOUBLE")
 
 
 def used_features(spec: ModelSpec, tables: Mapping[str, DataFrame],
@@ -85,8 +89,7 @@ def current_predictions(spark: SparkSession, table: str = CURRENT_TABLE) -> Data
     """The current predictions table, or an empty one with its columns."""
     if spark.catalog.tableExists(table):
         return spark.table(table)
-    return spark.createDataFrame([], "internal_user_id BIGINT, input_date DATE, "
-                                     "predicted_true DOUBLE, algorithm_id BIGINT, score DOUBLE")
+    return spark.createDataFrame([], CURRENT_SCHEMA)
 
 
 def score_incremental(model: FittedChurnModel, matrix: DataFrame, algorithm_id: int, root: str,
@@ -107,7 +110,7 @@ def score_incremental(model: FittedChurnModel, matrix: DataFrame, algorithm_id:
     empty = spark.createDataFrame([], scored.schema)
     if matrix.isEmpty():
         return empty
-    path = f"{root.rstrip('/')}/staging/{algorithm_id}/{__import__('uuid').uuid4().hex}"
+    path = f"{root.rstrip('/')}/staging/{algorithm_id}/{uuid.uuid4().hex}"
     scored.write.parquet(path)
     appended = spark.read.parquet(path)
     append_table(appended, table, root)

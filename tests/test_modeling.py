@@ -199,3 +199,32 @@ def test_grid_search_equals_whole_pipeline_fitted_per_fold(spark):
         assert row.mean_auc == pytest.approx(np.mean(aucs), abs=1e-12)
         assert row.std_auc == pytest.approx(np.std(aucs), abs=1e-12)
         assert 0.5 < min(aucs) and max(aucs) < 1
+
+
+def test_predict_models_scores_each_candidate_once(spark, sf001):
+    from churnlens.modeling.churn_models import (
+        LAST_OUTCOME_DATE, SCORING_DATE, STANDARD_SPEC, fit_models, predict_models)
+    from churnlens.plans.calendar import weekly_input_dates
+    from churnlens.operators.asof import Calendar
+    from churnlens.plans.cohorts import snapshot_members
+    from churnlens.sources.tables import SourceTables
+
+    t = SourceTables(spark, sf001)
+    root = run_folder(spark, "predict-test")
+    ids = fit_models(t, [STANDARD_SPEC], root, weekly_input_dates(LAST_OUTCOME_DATE, 2),
+                     grid={"forest": {"numTrees": [3], "maxDepth": [2]}}).algorithm_ids
+    first = predict_models(t, root, ids)
+    candidates = snapshot_members(t.members, t.subscription_events, t.menu_boxes,
+                                  t.member_discounts, Calendar([SCORING_DATE]))
+
+    def stored():
+        return registry.current_predictions(spark).where(F.col("algorithm_id") == ids[0]).count()
+
+    n = first.count()
+    assert n == candidates.select("internal_user_id").distinct().count() > 0
+    assert first.select("internal_user_id").distinct().count() == n
+    assert first.where(~F.col("predicted_true").between(0, 1)).count() == 0
+    assert stored() == n
+    # A rerun with the same id finds every candidate scored and appends nothing.
+    assert predict_models(t, root, ids).count() == 0
+    assert stored() == n
