@@ -9,6 +9,7 @@ the map-side combine, and then carried across cutoffs by
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -262,12 +263,15 @@ def service_issue_features(service_logs: DataFrame, issue_groups: DataFrame, cal
 # --------------------------------------------------------------------------- app and web use
 
 def member_events(track_events: DataFrame, members: DataFrame, keep: Column,
-                  columns: list[Column]) -> DataFrame:
+                  columns: list[Column],
+                  reduce: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Clickstream rows credited to members: web rows by user id, app rows by external id.
 
     ``keep`` filters rows and ``columns`` are reduced to distinct values per
     platform before the app rows' external ids are mapped, so the id join
-    moves distinct (id, day, ...) rows, not raw events.
+    moves distinct (id, day, ...) rows, not raw events.  ``reduce``, if given,
+    aggregates those distinct rows further before the join; it must keep the
+    ``platform``, ``_uid`` and ``_xid`` columns.
     """
     web = F.col("platform") == "web"
     app = F.col("platform").isin("ios", "android")
@@ -278,6 +282,8 @@ def member_events(track_events: DataFrame, members: DataFrame, keep: Column,
         F.when(web, F.col("user_id")).alias("_uid"),
         F.when(app, F.col("external_user_id")).alias("_xid"),
         *columns).distinct()
+    if reduce is not None:
+        reduced = reduce(reduced)
     ids = members.select(F.col("external_id").alias("_xid"), F.col(USER).alias("_mapped"))
     web_part = (reduced.where(F.col("_uid").isNotNull())
                 .withColumn(USER, F.col("_uid")).drop("_uid", "_xid"))
@@ -318,15 +324,21 @@ def action_activity(track_events: DataFrame, members: DataFrame, cal: Calendar,
                     floor: dt.date = ACTIVITY_FLOOR) -> DataFrame:
     """Skips, unskips and recipe changes per member and platform, as distinct event instants."""
     action = _action_of()
-    acts = member_events(track_events, members,
-                         action.isNotNull() & _since("client_timestamp", floor),
-                         [action.alias("action"), F.col("client_timestamp")])
     a = F.col("action")
-    facts = acts.select(USER, "platform", F.to_date("client_timestamp").alias("day"),
-                        _one_if(a == "skip").alias("num_skips"),
-                        _one_if(a == "unskip").alias("num_unskips"),
-                        _one_if(a == "change").alias("num_recipe_changes"))
+
+    def per_day(instants: DataFrame) -> DataFrame:
+        # Counting the distinct instants per account and day before the id
+        # join keeps a very active account from sending one row per event.
+        return (instants.groupBy("platform", "_uid", "_xid",
+                                 F.to_date("client_timestamp").alias("day"))
+                .agg(F.count_if(a == "skip").alias("num_skips"),
+                     F.count_if(a == "unskip").alias("num_unskips"),
+                     F.count_if(a == "change").alias("num_recipe_changes")))
+
     names = ["num_skips", "num_unskips", "num_recipe_changes"]
+    facts = member_events(track_events, members,
+                          action.isNotNull() & _since("client_timestamp", floor),
+                          [action.alias("action"), F.col("client_timestamp")], per_day)
     out = lifetime_totals(facts, [USER, "platform"], "day", cal, sums=names)
     return out.select(CUTOFF, USER, "platform",
                       *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in names])
