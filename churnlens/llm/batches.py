@@ -25,7 +25,7 @@ def annotate(docs: DataFrame, schema: str, scorer: Callable[[], Scorer],
     """Add what a function finds in each text.
 
     ``scorer`` is called once in each task and returns a function from a list of texts (None
-    for null) to one list of values for each field of ``schema``.  The result has a struct
+    for null) to one list of values, or Arrow array, for each field of ``schema``.  The result has a struct
     column ``document`` with the columns ``keep`` of the input row (all by default), then the
     fields of ``schema``; extra input columns therefore never clash with them.  Every input
     row gives one row.
@@ -50,7 +50,8 @@ def annotate(docs: DataFrame, schema: str, scorer: Callable[[], Scorer],
                 texts = rows.field(text) if text in keep else part.column(1)
                 found = score(texts.to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [rows, *(pa.array(v, t) for v, t in zip(found, types))],
+                    [rows, *(v if isinstance(v, pa.Array) else pa.array(v, t)
+                             for v, t in zip(found, types))],
                     names=["document", *fields.names])
 
     return source.mapInArrow(run, out)
