@@ -63,7 +63,7 @@ def text_measures(docs: DataFrame, text: str = "text", keep: list[str] | None =
         "if(size(array_distinct(windows)) = size(windows), null, "
         "sort_array(transform(windows, (h, i) -> struct(h, i))))"))
     known = ordered.withColumn("common", common[F.col("lang")]).withColumn(
-        "found", F.expr("filter(transform(words, w -> lower(rtrim('.,', w))), "
+        "found", F.expr("filter(transform(words, w -> lower(trim(TRAILING '.,' FROM w))), "
                         "w -> array_contains(common, w))"))
     return known.select(
         "document", "lang", F.size("words").cast("long").alias("n_words"),
