@@ -18,7 +18,7 @@ from churnlens.session import run_folder
 # Rounds in which the members of each signature are compared with one of them.
 PIVOT_ROUNDS = 2
 # Bits of the sketch that rules out most pairs without their sets.
-SKETCH_BITS = 2048
+SKETCH_BITS = 1024
 # Sketches compared with each other at once.
 BLOCK = 512
 
@@ -48,20 +48,53 @@ def _numbers(shingles: bytes) -> np.ndarray:
     return np.frombuffer(shingles, np.uint32).astype(np.uint64)
 
 
-def node_signatures(sets: DataFrame) -> DataFrame:
-    """(signature, node) of all sets."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes = batch.column(0).to_numpy(zero_copy_only=False)
-            for at in range(0, len(nodes), 2000):
-                found = [signatures(_numbers(s.as_py())) for s in batch.column(1)[at:at + 2000]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)),
-                     pa.array(np.repeat(nodes[at:at + 2000], list(map(len, found))))],
-                    names=["signature", "node"])
+def shared_signatures(sets: DataFrame) -> DataFrame:
+    """(signature, node) of all signatures that at least two different sets have.
 
-    return sets.where("node is not null").select("node", "shingles").mapInArrow(
-        run, "signature long, node long")
+    Copies of a set give rows once in a task.  The rows are shuffled and sorted once, and a task
+    then only compares neighbours, however many rows a signature has.
+    """
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2000):
+                nodes, found = [], []
+                for node, shingles in zip(batch.column(0)[at:at + 2000].to_pylist(),
+                                          batch.column(1)[at:at + 2000]):
+                    if node not in seen:
+                        seen.add(node)
+                        nodes.append(node)
+                        found.append(signatures(_numbers(shingles.as_py())))
+                if len(seen) > 1_000_000:
+                    seen.clear()
+                if nodes:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(found).view(np.int64)),
+                         pa.array(np.repeat(np.array(nodes), list(map(len, found))))],
+                        names=["signature", "node"])
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last row so far, and whether it has been passed on.
+        last, passed = np.empty((0, 2), np.int64), False
+        for batch in batches:
+            rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            rows = np.concatenate([last, rows])
+            new = np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])
+            first_passed = passed and bool(len(last))
+            rows = rows[new]
+            same = rows[1:, 0] == rows[:-1, 0]
+            keep = np.concatenate([same, [False]]) | np.concatenate([[False], same])
+            if len(rows):
+                last, passed = rows[-1:], bool(keep[-1]) or (first_passed and len(rows) == 1)
+                keep[0] &= not first_passed
+            rows = rows[keep]
+            yield pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(rows[:, 1])],
+                                             names=["signature", "node"])
+
+    schema = "signature long, node long"
+    return (sets.where("node is not null").select("node", "shingles").mapInArrow(sign, schema)
+            .repartition("signature").sortWithinPartitions("signature", "node")
+            .mapInArrow(neighbours, schema))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -120,19 +153,37 @@ def _labelled(members: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def pivot_pairs(labelled: DataFrame, turn: int) -> DataFrame:
-    """Each member with one of its signature's members, another in every turn, if they are in
-    different components."""
+    """Compare each signature's members with one of them, another in every turn.
+
+    Of the pairs of one member that join different components, the one with most common
+    signatures stays: the other pairs are left to later turns.
+    """
     pivots = labelled.groupBy("signature").agg(F.min(F.struct(
         F.xxhash64("node", F.lit(turn)).alias("order"), "node", "component")).alias("pivot"))
-    return (labelled.join(pivots, "signature").where(F.col("component") != F.col("pivot.component"))
-            .select(F.least("node", "pivot.node").alias("a"),
-                    F.greatest("node", "pivot.node").alias("b")).distinct())
+    pairs = (labelled.join(pivots, "signature")
+             .where(F.col("component") != F.col("pivot.component"))
+             .groupBy("node", F.col("pivot.node").alias("other")).agg(F.count("*").alias("n")))
+    return (pairs.groupBy("node").agg(F.max(F.struct("n", "other")).alias("best"))
+            .select(F.least("node", "best.other").alias("a"),
+                    F.greatest("node", "best.other").alias("b")).distinct())
+
 
+def with_sketches(sets: DataFrame) -> DataFrame:
+    """Add each set's size and a sketch of SKETCH_BITS bits: those its shingles point to."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = [_numbers(s.as_py()) for s in batch.column(1)]
+            sketches = []
+            for shingles in numbers:
+                bits = np.zeros(SKETCH_BITS, np.uint8)
+                bits[shingles % np.uint64(SKETCH_BITS)] = 1
+                sketches.append(np.packbits(bits).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(map(len, numbers), pa.int64()), pa.array(sketches)],
+                names=["node", "shingles", "size", "sketch"])
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    bits = np.zeros(SKETCH_BITS, np.uint8)
-    bits[shingles % np.uint64(SKETCH_BITS)] = 1
-    return np.packbits(bits).view(np.uint64)
+    return sets.select("node", "shingles").mapInArrow(
+        run, "node long, shingles binary, size long, sketch binary")
 
 
 def remaining_pairs(labelled: DataFrame, sets: DataFrame) -> DataFrame:
@@ -141,11 +192,13 @@ def remaining_pairs(labelled: DataFrame, sets: DataFrame) -> DataFrame:
     Similar sets of m and n elements differ in at most (m + n) / 7, and their sketches in no more
     bits.  Pairs are compared in blocks inside a task, and only the few that pass become rows.
     """
-    sketched = labelled.join(sets, "node").repartition("signature").sortWithinPartitions(
-        "signature").select("signature", "node", "component", "shingles")
+    sketched = (labelled.join(sets.select("node", "size", "sketch"), "node")
+                .repartition("signature").sortWithinPartitions("signature")
+                .select("signature", "node", "component", "size", "sketch"))
 
     def compared(rows: list[tuple], seen: set[tuple[int, int]]) -> None:
-        nodes, groups, sizes, sketches = (np.array(x) for x in zip(*rows))
+        nodes, groups, sizes = (np.array(x) for x in list(zip(*rows))[:3])
+        sketches = np.frombuffer(b"".join(r[3] for r in rows), np.uint64).reshape(len(rows), -1)
         for i in range(0, len(rows), BLOCK):
             for j in range(i, len(rows), BLOCK):
                 a, b = slice(i, i + BLOCK), slice(j, j + BLOCK)
@@ -153,11 +206,9 @@ def remaining_pairs(labelled: DataFrame, sets: DataFrame) -> DataFrame:
                 for word in range(sketches.shape[1]):
                     apart += np.bitwise_count(sketches[a, None, word] ^ sketches[None, b, word])
                 most = (sizes[a, None] + sizes[None, b]) * (SIMILAR[1] - SIMILAR[0]) / sum(SIMILAR)
-                near = (apart <= most) & (groups[a, None] != groups[None, b])
-                x, y = np.nonzero(near)
-                low, high = np.minimum(nodes[a][x], nodes[b][y]), np.maximum(nodes[a][x],
-                                                                            nodes[b][y])
-                seen.update(zip(low.tolist(), high.tolist()))
+                x, y = np.nonzero((apart <= most) & (groups[a, None] != groups[None, b]))
+                low, high = (f(nodes[a][x], nodes[b][y]).tolist() for f in (np.minimum, np.maximum))
+                seen.update(zip(low, high))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, rows, seen = None, [], set()
@@ -167,17 +218,16 @@ def remaining_pairs(labelled: DataFrame, sets: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
                                               names=["a", "b"])
         for batch in batches:
-            for signature, node, component, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+            for signature, *row in zip(*(c.to_pylist() for c in batch.columns)):
                 if signature != current:
-                    if rows:
+                    if len(rows) > 1:
                         compared(rows, seen)
                     current, rows = signature, []
-                numbers = _numbers(shingles)
-                rows.append((node, component, len(numbers), _sketch(numbers)))
+                rows.append(row)
             if len(seen) > 500_000:
                 yield flush()
                 seen.clear()
-        if rows:
+        if len(rows) > 1:
             compared(rows, seen)
         yield flush()
 
@@ -201,16 +251,12 @@ def link_similar(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
     write_sets(docs, f"{folder}/sets", id_column)
     every = spark.read.parquet(f"{folder}/sets")
-    signed = node_signatures(every)
-    shared = stored("shared", signed.groupBy("signature")
-                    .agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                    .where("low <> high").select("signature"))
-    members = stored("members", signed.join(shared, "signature").distinct())
+    members = stored("members", shared_signatures(every))
     # The sets of nodes that share a signature, each once.
     rows = (every.select("node", "row").join(members.select("node").distinct(), "node", "left_semi")
             .groupBy("node").agg(F.min("row").alias("row")))
-    sets = stored("candidates", every.select("row", "shingles").join(rows, "row")
-                  .select("node", "shingles"))
+    sets = stored("candidates", with_sketches(
+        every.select("row", "shingles").join(rows, "row")))
     links = stored("links-0", spark.createDataFrame([], "a long, b long"))
     found = components(links)
     for turn in range(1, PIVOT_ROUNDS + 2):
