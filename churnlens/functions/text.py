@@ -25,8 +25,14 @@ def not_staff_email(email: Column | str, domain: str) -> Column:
 
 
 def json_text(s: Column | str, key: str) -> Column:
-    """Value of a top-level JSON key as JSON text ('' when absent or unparsable)."""
-    return F.coalesce(F.get_json_object(_col(s), f"$.{key}"), F.lit(""))
+    """Value of a top-level JSON key as JSON text: '' when absent, or when ``s`` is no JSON object.
+
+    Text values keep their quotes.  The parser stops after the first value, so text that doesn't
+    end with the object's brace is ruled out first.
+    """
+    whole = F.when(_col(s).rlike(r"^\s*\{[\s\S]*\}\s*$"), _col(s))
+    value = F.try_variant_get(F.try_parse_json(whole), f"$.{key}", "variant")
+    return F.coalesce(F.to_json(value), F.lit(""))
 
 
 def quoted_token(s: Column | str, token: str) -> Column:

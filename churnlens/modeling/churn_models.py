@@ -46,11 +46,7 @@ SCORING_DATE = LAST_OUTCOME_DATE
 # Boxes placed before this date are the fitting rows of the box-level encoders.
 BOX_FIT_BEFORE = dt.date(2017, 7, 1)
 DEFAULT_GRID = {"forest": {"numTrees": [20, 50], "maxDepth": [5, 8]}}
-# Text columns with open-ended values are not one-hot encoded by the standard spec.
-OPEN_TEXT_COLUMNS = ["city", "email_domain", "prospect_source_domain",
-                     "first_hit_utm_medium", "last_hit_utm_medium"]
-STANDARD_SPEC = ModelSpec("churn_forest", "churn_labels",
-                          {"feature_snapshot": OPEN_TEXT_COLUMNS})
+STANDARD_SPEC = ModelSpec("churn_forest", "churn_labels", {"feature_snapshot": []})
 SMALL_SPEC = ModelSpec("churn_forest", "churn_labels",
                        {"tenure_features": [], "referral_features": []})
 

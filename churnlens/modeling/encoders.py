@@ -145,6 +145,8 @@ def mean_imputer(columns: Sequence[str], suffix: str = "") -> MeanImputer:
 
 def fitted_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Exact means of non-null values (one aggregation; None for all-null columns)."""
+    if not columns:
+        return {}
     row = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]).first()
     return {c: row[c] for c in columns}
 

@@ -76,7 +76,7 @@ def explain_rows(model: FittedChurnModel, train: DataFrame, rows: DataFrame,
     means = {c: stats[f"m_{c}"] or 0.0 for c in numeric}
     stds = {c: stats[f"s_{c}"] or 1.0 for c in numeric}
     stds = {c: s if s > 0 else 1.0 for c, s in stds.items()}
-    levels = model.encoder.level_map()
+    levels = model.levels
     shares = {}
     for c in categorical:
         counts = (train.groupBy(F.col(c).cast("string").alias("v")).count()
@@ -124,7 +124,7 @@ def explain_rows(model: FittedChurnModel, train: DataFrame, rows: DataFrame,
                               *[original[c].alias(f"_orig_{c}") for c in features])
     design = design.withColumn("_kernel", F.sqrt(F.exp(-(distance ** 2) / F.lit(width ** 2))))
     positive = len(model.classes) - 1
-    scored = model.pipeline.transform(prepared(design, numeric))
+    scored = model.pipeline.transform(prepared(design, numeric, categorical))
     payload = scored.select(*keys, vector_to_array("probability")[positive].alias("_target"),
                             "_kernel",
                             *[f"_z_{i}" for i in range(len(features))],

@@ -18,14 +18,16 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VarianceThresholdSelectorModel, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder, StringIndexer, StringIndexerModel, VarianceThresholdSelectorModel,
+    VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.modeling.encoders import (
-    DummyEncoder, DummyEncoderModel, fitted_means, mean_imputer, variance_selector)
+    MISSING_LEVEL, fitted_means, mean_imputer, variance_selector)
 from churnlens.modeling.split import sorted_classes, stratified_folds
 from churnlens.operators.profile import categorical_columns
 
@@ -34,6 +36,7 @@ NUM_TREES = 50
 MAX_DEPTH = 8
 FOREST_NODE_MEMORY_MB = 1024
 IMPUTED = "__imputed"
+LEVEL, INDEX, INDICATORS = "__level", "__index", "__indicators"
 
 
 @dataclass
@@ -51,8 +54,10 @@ class FittedChurnModel:
         return self.pipeline.stages[-1]
 
     @property
-    def encoder(self) -> DummyEncoderModel:
-        return self.pipeline.stages[0]
+    def levels(self) -> dict[str, list[str]]:
+        """The levels of each categorical column that the fit has seen, nulls left out."""
+        found = _levels(self.pipeline.stages[0])
+        return {c: [v for v in values if v is not None] for c, values in found.items()}
 
     def metadata(self) -> str:
         return json.dumps({"classes": self.classes, "label": self.label,
@@ -82,22 +87,43 @@ def label_index(label: str, classes: Sequence) -> F.Column:
     return expr
 
 
-def prepared(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    """Numeric features as double (booleans and decimals included), so the imputer can read them."""
-    return df.withColumns({c: F.col(c).cast("double") for c in numeric})
+def prepared(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """The columns that the pipeline reads.
 
+    Numeric features become double (booleans and decimals included).  Categories become text
+    with a sign before it, and null another sign, so that no text can be taken for null.
+    """
+    return df.withColumns({
+        **{c: F.col(c).cast("double") for c in numeric},
+        **{f"{c}{LEVEL}": F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-"))
+           for c in categorical}})
+
+
+def _levels(stage) -> dict[str, list[str | None]]:
+    if not isinstance(stage, StringIndexerModel):
+        return {}
+    return {c.removesuffix(LEVEL): [v[1:] if v.startswith("=") else None for v in values]
+            for c, values in zip(stage.getInputCols(), stage.labelsArray)}
+
+
+def preparation_stages(indexer: StringIndexerModel | None, numeric: Sequence[str]) -> list:
+    """The stages before the forest: indicators, imputer, assembler and variance filter.
 
-def preparation_stages(encoder: DummyEncoderModel, numeric: Sequence[str]) -> list:
-    """The stages before the forest: encoder, imputer, assembler and variance filter.
+    Indicators are one sparse vector per column, with a place for every level and for null; a
+    level not seen at fit time is all zeros.
 
     None of them depends on the forest's parameters, so a search fits them
     once per fold and shares the result between parameter combinations.
     """
-    stages = [encoder]
+    stages, indicators = [], []
+    if indexer:
+        indexes = indexer.getOutputCols()
+        indicators = [c.removesuffix(INDEX) + INDICATORS for c in indexes]
+        stages += [indexer, OneHotEncoder(inputCols=indexes, outputCols=indicators)]
     if numeric:
         stages.append(mean_imputer(numeric, IMPUTED))
     assembler = VectorAssembler(
-        inputCols=[f"{c}{IMPUTED}" for c in numeric] + encoder.output_columns(),
+        inputCols=[f"{c}{IMPUTED}" for c in numeric] + indicators,
         outputCol="features", handleInvalid="keep")
     selector = variance_selector(0.0, features="features", output="selected")
     return stages + [assembler, selector]
@@ -115,29 +141,46 @@ def forest_stage(seed: int = SEED, num_trees: int = NUM_TREES, max_depth: int =
     return forest
 
 
-def build_pipeline(encoder: DummyEncoderModel, numeric: Sequence[str], seed: int = SEED,
+def build_pipeline(indexer: StringIndexerModel | None, numeric: Sequence[str], seed: int = SEED,
                    num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
                    forest_params: dict | None = None) -> Pipeline:
-    """Encoder (levels fixed from the training rows), imputer, assembler, variance filter, forest.
+    """Indicators (levels fixed from the training rows), imputer, assembler, variance filter, forest.
 
-    The encoder's levels are learned once from all training rows, so every
+    The levels are learned once from all training rows, so every
     cross-validation fold assembles the same columns; a level absent from a
     fold is simply a zero column there.
     """
     forest = forest_stage(seed, num_trees, max_depth, forest_params)
-    return Pipeline(stages=preparation_stages(encoder, numeric) + [forest])
+    return Pipeline(stages=preparation_stages(indexer, numeric) + [forest])
 
 
-def _training_frame(df, label, classes, numeric):
-    return prepared(df, numeric).withColumn("label_index", label_index(label, classes))
+def _training_frame(df, label, classes, numeric, categorical, keys):
+    """Labelled rows as the pipeline reads them, in an order that depends on their keys alone."""
+    rows = prepared(df, numeric, categorical).withColumn("label_index", label_index(label, classes))
+    return _dealt(rows, keys)
+
+
+def _dealt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out by key, over as many partitions as the session sets for shuffles.
+
+    A forest draws its samples by partition, so equal rows then give equal trees however they
+    were stored.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def _roles(train: DataFrame, label: str, keys: Sequence[str]):
     categorical, numeric = feature_roles(train, [*keys, label])
     means = fitted_means(train, numeric)
     numeric = [c for c in numeric if means[c] is not None]
-    encoder = DummyEncoder(inputCols=categorical).fit(train)
-    return categorical, numeric, encoder, sorted_classes(train, label)
+    indexer = None
+    if categorical:
+        indexer = StringIndexer(
+            inputCols=[f"{c}{LEVEL}" for c in categorical], handleInvalid="keep",
+            outputCols=[f"{c}{INDEX}" for c in categorical], stringOrderType="alphabetAsc"
+        ).fit(prepared(train, [], categorical))
+    return categorical, numeric, indexer, sorted_classes(train, label)
 
 
 def fit_forest(train: DataFrame, label: str = "outcome",
@@ -150,9 +193,9 @@ def fit_forest(train: DataFrame, label: str = "outcome",
     """
     train = train.persist()
     try:
-        categorical, numeric, encoder, classes = _roles(train, label, keys)
-        data = _training_frame(train, label, classes, numeric)
-        model = build_pipeline(encoder, numeric, seed, num_trees, max_depth).fit(data)
+        categorical, numeric, indexer, classes = _roles(train, label, keys)
+        data = _training_frame(train, label, classes, numeric, categorical, keys)
+        model = build_pipeline(indexer, numeric, seed, num_trees, max_depth).fit(data)
     finally:
         train.unpersist()
     return _wrap(model, classes, label, categorical, numeric)
@@ -163,9 +206,10 @@ def _stage(model: PipelineModel, kind):
 
 
 def _wrap(model: PipelineModel, classes, label, categorical, numeric) -> FittedChurnModel:
-    assembled = _stage(model, VectorAssembler).getInputCols()
+    assembled = [*numeric, *(f"{c}_{MISSING_LEVEL if v is None else v}"
+                             for c, values in _levels(model.stages[0]).items() for v in values)]
     selected = _stage(model, VarianceThresholdSelectorModel).selectedFeatures
-    names = [assembled[i].replace(IMPUTED, "") for i in selected]
+    names = [assembled[i] for i in selected]
     return FittedChurnModel(model, list(classes), label, names, list(categorical), list(numeric))
 
 
@@ -175,11 +219,9 @@ def score_classes(model: FittedChurnModel, df: DataFrame,
 
     Two classes give one ``predicted_{second class}`` column; more give one per class.
     """
-    data = prepared(df, model.numeric)
-    for c in model.categorical + model.numeric:
-        if c not in data.columns:
-            data = data.withColumn(c, F.lit(None).cast("double"))
-    scored = model.pipeline.transform(data)
+    missing = [c for c in model.categorical + model.numeric if c not in df.columns]
+    data = df.withColumns({c: F.lit(None).cast("string") for c in missing})
+    scored = model.pipeline.transform(prepared(data, model.numeric, model.categorical))
     probs = vector_to_array("probability")
     names = [str(c).lower() if isinstance(c, bool) else str(c) for c in model.classes]
     outcome = (F.col(model.label) if model.label in df.columns
@@ -219,15 +261,17 @@ def grid_search(train: DataFrame, grid: dict[str, dict[str, list]], label: str =
     their population standard deviation).  Returns the best combination
     refitted on all rows and (params, mean_auc, std_auc, rank).
     """
-    categorical, numeric, encoder, classes = _roles(train, label, keys)
-    data = stratified_folds(_training_frame(train, label, classes, numeric), keys,
-                            "label_index", folds, seed).cache()
+    train = train.persist()
+    categorical, numeric, indexer, classes = _roles(train, label, keys)
+    data = stratified_folds(_training_frame(train, label, classes, numeric, categorical, keys),
+                            keys, "label_index", folds, seed)
+    data = _dealt(data, keys).cache()
     forest = forest_stage(seed)
     options = {k: v for k, v in grid.get("forest", {}).items() if forest.hasParam(k)}
     combos = [dict(zip(options, vals)) for vals in itertools.product(*options.values())] or [{}]
     evaluator = BinaryClassificationEvaluator(labelCol="label_index", metricName="areaUnderROC",
                                               rawPredictionCol="probability", numBins=0)
-    preparation = Pipeline(stages=preparation_stages(encoder, numeric))
+    preparation = Pipeline(stages=preparation_stages(indexer, numeric))
 
     def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
         fit_rows = data.where(F.col("fold") != fold)
@@ -261,6 +305,7 @@ def grid_search(train: DataFrame, grid: dict[str, dict[str, list]], label: str =
             for i in range(len(combos))]
     metrics = train.sparkSession.createDataFrame(
         rows, "params STRING, mean_auc DOUBLE, std_auc DOUBLE, rank INT")
-    best = build_pipeline(encoder, numeric, seed, forest_params=combos[order[0]]).fit(data)
+    best = build_pipeline(indexer, numeric, seed, forest_params=combos[order[0]]).fit(data)
     data.unpersist()
+    train.unpersist()
     return _wrap(best, classes, label, categorical, numeric), metrics

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.operators.joins import bounded_broadcast
+from churnlens.operators.joins import null_safe_join
 from churnlens.operators.ranking import rank_within_groups
 
 # Label classes are parameters of the model; more than this many is refused.
@@ -24,13 +24,13 @@ def stratified_split(df: DataFrame, keys: Sequence[str], label: str, test_size:
 
     Rows are ordered within their class by a hash of (seed, keys), so the
     split depends on the seed and the keys alone, never on partitioning or
-    row order.  Rounding is half to even.
+    row order.  Rounding is half to even.  Rows without a label are a class of their own.
     """
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_class_n"))
     quota = counts.select(label, F.bround(F.col("_class_n") * F.lit(test_size), 0)
                           .cast("bigint").alias("_quota"))
     ranked = rank_within_groups(df, [label], _hash_order(seed, keys), list(keys))
-    return (ranked.join(bounded_broadcast(quota, MAX_CLASSES), label)
+    return (null_safe_join(ranked, quota, [label])
             .withColumn("set", F.when(F.col("_rank") < F.col("_quota"), "test").otherwise("train"))
             .drop("_rank", "_quota"))
 

@@ -1,23 +1,17 @@
-"""Join helpers: size-checked broadcast and folds of left joins onto a spine."""
+"""Join helpers: null-safe keys and folds of left joins onto a spine."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Above the bound the frame
-    is returned unchanged and Spark plans a shuffle join (adaptive execution
-    may still broadcast it if it turns out small at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` in which a null key matches a null key; keys come from the left."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys]
+    return left.join(renamed, same).drop(*(f"_right_{k}" for k in keys))
 
 
 def left_join_all(spine: DataFrame, blocks: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

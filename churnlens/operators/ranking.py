@@ -15,12 +15,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.operators.joins import bounded_broadcast
+from churnlens.operators.joins import null_safe_join
 
 DEFAULT_BINS = 1024
 HASH_BITS = 16
-# Offset tables are one row per (group, bucket); this bounds them for broadcast.
-MAX_OFFSET_ROWS = 2_000_000
 
 
 def value_buckets(df: DataFrame, column: str, bins: int = DEFAULT_BINS) -> DataFrame:
@@ -74,7 +72,7 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Column,
 
     ``order`` should be spread evenly (a hash), so that the ``2**bits``
     ordered buckets taken from its high bits are balanced; ties are broken
-    by ``tiebreak``.  A group holding most rows is still split over all
+    by ``tiebreak``; a null group is a group.  A group holding most rows is still split over all
     buckets, so no task sees a whole group.
     """
     staged = (df.withColumn("_order", order.cast("long"))
@@ -84,8 +82,7 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Column,
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*groups, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    offsets = bounded_broadcast(offsets, MAX_OFFSET_ROWS)
     inside = Window.partitionBy(*groups, "_bucket").orderBy("_order", *tiebreak)
-    ranked = staged.join(offsets, [*groups, "_bucket"])
+    ranked = null_safe_join(staged, offsets, [*groups, "_bucket"])
     return (ranked.withColumn("_rank", F.col("_offset") + F.row_number().over(inside) - 1)
             .drop("_order", "_bucket", "_offset"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators.asof import Calendar
@@ -24,7 +24,7 @@ USER = "internal_user_id"
 # Input dates of the recency-scored evaluation rows.
 EVALUATION_DATES = Calendar([dt.date(2017, 12, 31), dt.date(2018, 1, 7),
                              dt.date(2018, 1, 14), dt.date(2018, 1, 21)])
-DEFAULT_BINS = 100_000
+DEFAULT_BINS = 2000
 
 
 def recency_scored_rows(t: SourceTables, dates: Calendar = EVALUATION_DATES,
@@ -71,12 +71,12 @@ def binary_at_k(df: DataFrame, score: str, k: float) -> DataFrame:
     with that score get 0, so fewer than k percent may be flagged; when the
     position is past the end (k = 100) every row is flagged.
     """
-    share = k / 100.0 if k >= 1 else k
     summary = totals_above(score_summary(df, score), score, ["n"])
     total = summary.agg(F.sum("n").alias("_total"))
     # The cutoff score covers the position: n_above <= p < n_above + n.
     located = summary.crossJoin(F.broadcast(total))
-    position = F.floor(F.col("_total") * F.lit(share))
+    # Multiplied before it is divided: 100 * 0.29 would fall short of 29.
+    position = F.floor(F.col("_total") * k / 100 if k >= 1 else F.col("_total") * k)
     cut = (located.where((F.col("n_above") <= position) & (position < F.col("n_above") + F.col("n")))
            .select(F.col(score).alias("_cut")))
     flagged = df.join(F.broadcast(cut), how="left")  # at most one cutoff row
@@ -130,17 +130,32 @@ def _auc_row(pairs: DataFrame) -> DataFrame:
         F.coalesce(F.col("_N"), F.lit(0)).cast("bigint").alias("n_neg"))
 
 
+def _bin_of(score: Column) -> Column:
+    """How many of the sorted ``_cuts`` lie at or below the score, by halving the range."""
+    cuts = F.col("_cuts")
+    steps = F.sequence(F.lit(1), F.ceil(F.log2(F.size(cuts) + 1)).cast("int") + 1)
+    start = F.struct(F.lit(0).alias("low"), F.size(cuts).alias("high"))
+
+    def halve(range_: Column, _: Column) -> Column:
+        low, high = range_["low"], range_["high"]
+        middle = F.floor((low + high) / 2).cast("int")
+        below = (low < high) & (F.get(cuts, middle) <= score)
+        return F.struct(F.when(below, middle + 1).otherwise(low).alias("low"),
+                        F.when(below | (low >= high), high).otherwise(middle).alias("high"))
+
+    return F.aggregate(steps, start, halve, lambda r: r["low"])
+
+
 def roc_auc_binned(df: DataFrame, label: str, score: str, bins: int = DEFAULT_BINS) -> DataFrame:
-    """ROC AUC from ``bins`` equal-width score bins: scores in one bin count as ties.
+    """ROC AUC from ``bins`` score bins of about equal counts: scores in one bin count as ties.
 
-    One pass to find the range and one aggregation to at most ``bins`` rows;
-    the cumulative sums run over that bounded table.
+    One pass finds the quantiles, whatever the range of the scores, and one aggregation leaves
+    at most ``bins`` rows; the cumulative sums run over that bounded table.
     """
-    rng = df.agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
-    binned = df.crossJoin(F.broadcast(rng)).select(
-        F.when(width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width), F.lit(bins - 1)))
-        .otherwise(F.lit(0)).alias("_bin"),
+    shares = [i / bins for i in range(1, bins)]
+    cuts = df.agg(F.array_distinct(F.percentile_approx(score, shares, 10 * bins)).alias("_cuts"))
+    binned = df.crossJoin(F.broadcast(cuts)).select(
+        _bin_of(F.col(score)).alias("_bin"),
         F.col(label).alias("_label"))
     per_bin = binned.groupBy("_bin").agg(F.count_if("_label").alias("n_pos"),
                                          F.count_if(~F.col("_label")).alias("n_neg"))

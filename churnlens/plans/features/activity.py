@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from churnlens.functions import json_text, quoted_token
 from churnlens.operators.asof import (
     CUTOFF, Calendar, latest_values, lifetime_totals, trailing_totals)
-from churnlens.operators.joins import bounded_broadcast
 from churnlens.plans.calendar import ACTIVITY_FLOOR, WEEKLY_CUTOFFS, WEEKLY_CUTOFFS_SQL
 from churnlens.sources.tables import SourceTables
 
@@ -40,8 +39,6 @@ ISSUE_STEMS = ("delivery_not_received", "delivery_late", "box_damaged", "box_cha
                "product_help", "payment_error", "food_safety", "nutrition_ingredient",
                "spoiled_ingredient", "missing_ingredient", "missing_meal",
                "culinary_confusion", "poor_value", "culinary_taste")
-# Service-issue lookups hold one row per reported issue text; this bounds them for broadcast.
-MAX_ISSUE_LOOKUP_ROWS = 100_000
 
 # Page visits per platform: (platform, event name).
 VISIT_EVENTS = (("web", "Page Viewed"), ("ios", "Screen Viewed"), ("android", "Screen Viewed"))
@@ -221,9 +218,7 @@ def credit_features(credit_events: DataFrame, cal: Calendar,
 def service_issue_features(service_logs: DataFrame, issue_groups: DataFrame, cal: Calendar,
                            floor: dt.date = ACTIVITY_FLOOR) -> DataFrame:
     """Boxes with issues and fourteen issue-group counts since ``floor``: lifetime, month, week."""
-    lookup = bounded_broadcast(
-        issue_groups.select(F.col("reported_issue").alias("_issue"), "issue_feature"),
-        MAX_ISSUE_LOOKUP_ROWS)
+    lookup = issue_groups.select(F.col("reported_issue").alias("_issue"), "issue_feature")
     logs = (service_logs.where(_since("logged_at", floor))
             .join(lookup, F.lower("reported_issue") == F.col("_issue"))
             .select(USER, "internal_menu_order_id", "issue_feature",

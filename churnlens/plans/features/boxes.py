@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from churnlens.functions import day_diff, week_diff, weekday_name
 from churnlens.operators.asof import (
     CUTOFF, Calendar, lifetime_totals, on_cutoffs_from, trailing_totals)
-from churnlens.operators.joins import bounded_broadcast
 from churnlens.plans.calendar import ACTIVITY_FLOOR
 
 USER = "internal_user_id"
@@ -30,8 +29,6 @@ def _normal() -> F.Column:
     return F.col("delivery_schedule_type") == "normal"
 
 MONTH_DAYS = 28
-# Zip lookups are keyed by five characters, so they never exceed this many rows.
-MAX_ZIP_ROWS = 100_000
 
 
 def _one_if(cond) -> F.Column:
@@ -251,7 +248,7 @@ def zip_demographics(menu_boxes: DataFrame, zip_census: DataFrame, cal: Calendar
     defaults = delivery_defaults(menu_boxes, cal).select(CUTOFF, USER, "zip_code")
     census = census_by_zip(zip_census)
     values = [c for c in census.columns if c != "zip_code"]
-    census = bounded_broadcast(census.withColumnRenamed("zip_code", "_zip5"), MAX_ZIP_ROWS)
+    census = census.withColumnRenamed("zip_code", "_zip5")
     joined = defaults.join(census, F.substring("zip_code", 1, 5) == F.col("_zip5"), "left")
     return joined.select(CUTOFF, USER, "zip_code", *values)
 

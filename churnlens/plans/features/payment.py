@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators.asof import CUTOFF, Calendar, latest_values
+from churnlens.plans.calendar import WEEKLY_CUTOFFS
+from churnlens.sources.tables import SourceTables
 
 USER = "internal_user_id"
 
@@ -21,3 +23,8 @@ def payment_card(payment_profiles: DataFrame, cal: Calendar) -> DataFrame:
              .agg(F.min("card_type").alias("card_type")))
     return (latest_values(typed, [USER], "updated_at", cal, ["card_type"])
             .select(CUTOFF, USER, "card_type"))
+
+
+def run_payment_card(spark: SparkSession, root: str) -> DataFrame:
+    """Card types at the weekly cutoffs."""
+    return payment_card(SourceTables(spark, root).payment_profiles, WEEKLY_CUTOFFS)

@@ -162,8 +162,8 @@ def extract_snapshots(t: SourceTables, cal: Calendar, store: SnapshotStore) -> D
 
     A rerun replaces exactly the dates it builds.  Returns the stored rows.
     """
-    snap = feature_snapshot(t, cal).withColumnRenamed(CUTOFF, "input_date")
-    write_snapshots(snap, store.snapshots)
+    snap = feature_snapshot(t, cal, t.payment_profiles).withColumnRenamed(CUTOFF, "input_date")
+    write_snapshots(snap, store.snapshots, dates=cal.dates)
     return read_snapshots(t.spark, store.snapshots, cal.dates)
 
 
@@ -172,7 +172,7 @@ def label_snapshots(t: SourceTables, input_dates: Calendar, store: SnapshotStore
     """Churn labels at each input date, stored per date under ``canceled_within_{offset}_days``."""
     labels = cohorts.churn_labels(t.members, t.subscription_events, t.menu_boxes,
                                   t.member_discounts, input_dates, offset)
-    write_snapshots(labels, store.labels(offset))
+    write_snapshots(labels, store.labels(offset), dates=input_dates.dates)
     return read_snapshots(t.spark, store.labels(offset), input_dates.dates)
 
 
@@ -190,7 +190,8 @@ PANEL_DATES = weekly_input_dates(LAST_OUTCOME_DATE, 5)
 
 def run_feature_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot at the newest weekly input date."""
-    return feature_snapshot(SourceTables(spark, root), Calendar([WEEKLY_CUTOFFS.last]))
+    t = SourceTables(spark, root)
+    return feature_snapshot(t, Calendar([WEEKLY_CUTOFFS.last]), t.payment_profiles)
 
 
 def run_extract_snapshots(spark: SparkSession, root: str) -> DataFrame:

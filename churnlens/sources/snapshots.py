@@ -14,15 +14,33 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.sources.files import path_exists
+
 DATE_COLUMN = "input_date"
 
 
-def write_snapshots(df: DataFrame, location: str, date_column: str = DATE_COLUMN) -> str:
-    """Store ``df`` partitioned by ``date_column``, replacing only the dates present in it."""
+def _files(spark: SparkSession, path: str) -> set[str]:
+    return set(spark.read.parquet(path).inputFiles()) if path_exists(spark, path) else set()
+
+
+def write_snapshots(df: DataFrame, location: str, date_column: str = DATE_COLUMN,
+                    dates: Iterable[dt.date] = ()) -> str:
+    """Store ``df`` partitioned by ``date_column``, replacing only the dates present in it.
+
+    Each of ``dates`` that ``df`` has no rows for is stored as an empty snapshot.
+    """
+    expected = sorted(set(dates))
+    places = {d: f"{location.rstrip('/')}/{date_column}={d.isoformat()}" for d in expected}
+    before = {d: _files(df.sparkSession, place) for d, place in places.items()}
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(date_column)
        .parquet(location))
+    for date, place in places.items():
+        # A date that got no new files has no rows.
+        if _files(df.sparkSession, place) == before[date]:
+            empty = df.sparkSession.createDataFrame([], df.drop(date_column).schema)
+            empty.write.mode("overwrite").parquet(place)
     return location
 
 

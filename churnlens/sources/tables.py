@@ -51,6 +51,9 @@ SCHEMAS: dict[str, str] = {
     "member_discounts": (
         "user_id BIGINT, discount_id BIGINT, discount_category STRING, "
         "discount_created_at TIMESTAMP_NTZ"),
+    "payment_profiles": "user_id BIGINT, updated_at TIMESTAMP_NTZ, card_type STRING",
+    "member_dislikes": "user_id BIGINT, tag_id BIGINT",
+    "recipe_tags": "tag_id BIGINT, slug STRING, updated_at TIMESTAMP_NTZ",
 }
 
 
@@ -124,3 +127,15 @@ class SourceTables:
     @cached_property
     def member_discounts(self) -> DataFrame:
         return self.table("member_discounts")
+
+    @cached_property
+    def payment_profiles(self) -> DataFrame:
+        return self.table("payment_profiles")
+
+    @cached_property
+    def member_dislikes(self) -> DataFrame:
+        return self.table("member_dislikes")
+
+    @cached_property
+    def recipe_tags(self) -> DataFrame:
+        return self.table("recipe_tags")

@@ -182,7 +182,7 @@ def test_grid_search_equals_whole_pipeline_fitted_per_fold(spark):
     _, metrics = grid_search(df, {"forest": {"maxDepth": [1, 3], **fixed}}, folds=3)
     keys = ("internal_user_id", "input_date")
     categorical, numeric, encoder, classes = fo._roles(df, "outcome", keys)
-    data = stratified_folds(fo._training_frame(df, "outcome", classes, numeric), keys,
+    data = stratified_folds(fo._training_frame(df, "outcome", classes, numeric, categorical, keys), keys,
                             "label_index", 3, fo.SEED)
     evaluator = BinaryClassificationEvaluator(labelCol="label_index", numBins=0,
                                               rawPredictionCol="probability")
