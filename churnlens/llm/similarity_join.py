@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.batches import annotate
@@ -118,28 +119,37 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: each node ties its larger neighbours, then its
     smaller ones, to the smallest of them.  The number of steps grows with the logarithm of the
-    longest chain.
+    longest chain.  Every step is written to the shared folder, which keeps plans short and
+    survives lost executors.
     """
+    spark = links.sparkSession
+    folder = run_folder(spark, "components")
+
     def tied(edges: DataFrame, larger: bool) -> DataFrame:
         # u is the node at work, v a neighbour.
         seen = edges.union(edges.select("v", "u")) if larger else edges
         least = seen.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("least"))
         joined = seen.join(least, "u")
         if larger:
-            return joined.where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+            return (joined.where("v > u and v <> least")
+                    .select(F.col("v").alias("u"), F.col("least").alias("v")))
         return (joined.select("v", "least").union(least.select("u", "least"))
                 .where("v <> least").toDF("u", "v"))
 
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"),
-                                         F.least("a", "b").alias("v")).distinct().checkpoint()
+                                         F.least("a", "b").alias("v"))
     before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.hash("u", "v").cast("long"))).first()
-        if state == before:
+    for step in itertools.count():
+        # Counted while it is written, so that a step is one job.
+        state = Observation()
+        (edges.distinct().observe(state, F.count("*").alias("edges"),
+                                  F.sum(F.hash("u", "v").cast("long")).alias("hashes"))
+         .write.parquet(f"{folder}/{step}"))
+        edges = spark.read.parquet(f"{folder}/{step}")
+        if state.get == before or not state.get["edges"]:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before = state
-        edges = tied(tied(edges, larger=True).where("u <> v").distinct(), larger=False)
-        edges = edges.distinct().checkpoint()
+        before = state.get
+        edges = tied(tied(edges, larger=True), larger=False)
 
 
 def _labelled(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -257,14 +267,14 @@ def link_similar(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
             .groupBy("node").agg(F.min("row").alias("row")))
     sets = stored("candidates", with_sketches(
         every.select("row", "shingles").join(rows, "row")))
-    links = stored("links-0", spark.createDataFrame([], "a long, b long"))
-    found = components(links)
+    found = spark.createDataFrame([], "node long, component long")
     for turn in range(1, PIVOT_ROUNDS + 2):
         labelled = stored(f"labelled-{turn}", _labelled(members, found))
         pairs = (pivot_pairs(labelled, turn) if turn <= PIVOT_ROUNDS
                  else remaining_pairs(labelled, sets))
-        links = links.union(stored(f"links-{turn}", confirmed(pairs, sets)))
-        found = components(links)
+        # What is known ties each node to its component already; only new links are added.
+        found = components(found.toDF("a", "b").union(
+            stored(f"links-{turn}", confirmed(pairs, sets))))
     groups = stored("groups", every.where("node is not null").groupBy("node")
                     .agg(F.min("doc_id").alias("first")).join(found, "node", "left")
                     .withColumn("component", F.coalesce("component", "node")))
