@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import day_diff, week_diff, weekday_name
 from churnlens.operators.asof import (
     CUTOFF, Calendar, lifetime_totals, on_cutoffs_from, trailing_totals)
-from churnlens.plans.calendar import ACTIVITY_FLOOR
+from churnlens.plans.calendar import ACTIVITY_FLOOR, WEEKLY_CUTOFFS, WEEKLY_CUTOFFS_SQL
+from churnlens.sources.tables import SourceTables
 
 USER = "internal_user_id"
 
@@ -243,14 +244,16 @@ def census_by_zip(zip_census: DataFrame) -> DataFrame:
     return picked.select("zip_code", *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def with_demographics(defaults: DataFrame, zip_census: DataFrame) -> DataFrame:
+    """Add the census columns of each row's ``zip_code`` (first five characters)."""
+    census = census_by_zip(zip_census).withColumnRenamed("zip_code", "_zip5")
+    return defaults.join(census, F.substring("zip_code", 1, 5) == F.col("_zip5"), "left").drop("_zip5")
+
+
 def zip_demographics(menu_boxes: DataFrame, zip_census: DataFrame, cal: Calendar) -> DataFrame:
-    """Census demographics of each member's default delivery zip (first five characters)."""
+    """Census demographics of each member's default delivery zip."""
     defaults = delivery_defaults(menu_boxes, cal).select(CUTOFF, USER, "zip_code")
-    census = census_by_zip(zip_census)
-    values = [c for c in census.columns if c != "zip_code"]
-    census = census.withColumnRenamed("zip_code", "_zip5")
-    joined = defaults.join(census, F.substring("zip_code", 1, 5) == F.col("_zip5"), "left")
-    return joined.select(CUTOFF, USER, "zip_code", *values)
+    return with_demographics(defaults, zip_census)
 
 
 def split_and_aggregate(menu_boxes: DataFrame, cutoff: dt.date,
@@ -278,11 +281,6 @@ def split_and_aggregate(menu_boxes: DataFrame, cutoff: dt.date,
 
 # --------------------------------------------------------------------------- runnable queries
 
-from pyspark.sql import SparkSession  # noqa: E402
-
-from churnlens.plans.calendar import WEEKLY_CUTOFFS, WEEKLY_CUTOFFS_SQL  # noqa: E402
-from churnlens.sources.tables import SourceTables  # noqa: E402
-
 # Single cutoff of the per-member roll-up: the newest weekly input date.
 ROLLUP_CUTOFF = WEEKLY_CUTOFFS.last
 

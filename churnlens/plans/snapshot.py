@@ -2,8 +2,8 @@
 
 ``feature_snapshot`` joins every feature block onto the snapshot members.
 All blocks are keyed by (cutoff, internal_user_id) and computed for the whole
-calendar at once, so a weekly panel of many cutoffs costs one pass over the
-sources rather than one query per date.
+calendar at once, so a weekly panel of many cutoffs reads the sources no more
+often than a single date does.
 """
 
 from __future__ import annotations
@@ -96,17 +96,12 @@ def feature_snapshot(t: SourceTables, cal: Calendar,
     spine = cohorts.snapshot_members(t.members, t.subscription_events, t.menu_boxes,
                                      t.member_discounts, cal)
     traits = activity.acquisition_traits(t.members)
-    defaults = boxes.delivery_defaults(t.menu_boxes, cal)
-    census = (boxes.zip_demographics(t.menu_boxes, t.zip_census, cal)
-              .drop("zip_code", "fips"))
+    places = boxes.with_demographics(boxes.delivery_defaults(t.menu_boxes, cal), t.zip_census)
     browse = activity.browse_activity(t.track_events, t.members, cal)
     actions = activity.action_activity(t.track_events, t.members, cal)
-    card = (payment_card(payment_profiles, cal) if payment_profiles is not None
-            else spine.select(*KEYS, F.lit(None).cast("string").alias("card_type")))
     blocks = [
         ("inner", boxes.tenure_features(t.members, t.menu_boxes, cal)),
-        ("left", defaults.drop("zip_code")),
-        ("left", card),
+        ("left", places.drop("zip_code", "fips")),
         ("inner", boxes.early_order_rate(t.menu_boxes, cal)),
         ("left", boxes.order_features(t.menu_boxes, cal)),
         ("left", boxes.recipe_features(t.menu_boxes, t.box_recipes, cal)),
@@ -124,11 +119,14 @@ def feature_snapshot(t: SourceTables, cal: Calendar,
         ("left", _platform(actions, "ios", {
             "num_recipe_changes": "num_recipe_changes_on_ios",
             "num_skips": "num_skips_on_ios", "num_unskips": "num_unskips_on_ios"})),
-        ("left", census),
     ]
+    if payment_profiles is not None:
+        blocks.append(("left", payment_card(payment_profiles, cal)))
     out = spine.join(traits, USER)
     for how, block in blocks:
         out = out.join(block, KEYS, how)
+    if payment_profiles is None:
+        out = out.withColumn("card_type", F.lit(None).cast("string"))
     defaulted = set(DEFAULTED)
     names = feature_columns(t.zip_census)
     types = dict(out.dtypes)

@@ -4,11 +4,12 @@ Clickstream files are read as they arrive.  Visits are reduced to distinct
 (member, platform, day) with streaming deduplication, whose state is one
 row per active day, so repeated deliveries of a message change nothing and
 late uploads still count: nothing is dropped for lateness, which is why no
-watermark bounds the state.  A complete-mode aggregate then keeps the
-per-member totals, and each micro-batch replaces the result table through
-``foreachBatch`` (idempotent per batch).  Progress and state live in the
-checkpoint folder, so a stopped job resumes where it left off and ends with
-the same result as an uninterrupted run.
+watermark bounds the state.  An aggregate keeps the per-member totals, and
+each micro-batch writes only the totals that it changed, into a folder of its
+own that a repeated batch replaces.  ``read_activity_days`` takes the newest
+totals of each member, so readers always find a complete result.  Progress
+and state live in the checkpoint folder, so a stopped job resumes where it
+left off and ends with the same result as an uninterrupted run.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def stream_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Clickstream Parquet files under ``path`` as a stream with the declared schema."""
     return (spark.readStream.schema(SCHEMAS["track_events"])
             .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -71,20 +72,27 @@ def activity_days(visit_days: DataFrame) -> DataFrame:
 
 def start_activity_days_stream(spark: SparkSession, events_path: str, members: DataFrame,
                                output: str, checkpoint: str,
-                               max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Start the job; each micro-batch rewrites ``output`` with the current totals."""
+                               max_files_per_trigger: int = 1000) -> StreamingQuery:
+    """Start the job; each micro-batch adds the totals that it changed to ``output``."""
     totals = activity_days(member_visit_days(
         read_event_stream(spark, events_path, max_files_per_trigger), members))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
-    return (totals.writeStream.outputMode("complete")
+    return (totals.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(publish)
             .start())
 
 
+def read_activity_days(spark: SparkSession, output: str) -> DataFrame:
+    """The current totals: the newest that any batch wrote for each member and platform."""
+    newest = F.max_by(F.struct("num_days_active", "last_visit_date"), "batch").alias("newest")
+    return (spark.read.parquet(output).groupBy(USER, "platform").agg(newest)
+            .select(USER, "platform", "newest.*"))
+
+
 def run_activity_days_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the clickstream table to completion and return the final totals."""
     folder = run_folder(spark, "activity_days_stream")
@@ -95,7 +103,7 @@ def run_activity_days_stream(spark: SparkSession, root: str) -> DataFrame:
         query.processAllAvailable()
     finally:
         query.stop()
-    return spark.read.parquet(f"{folder}/totals")
+    return read_activity_days(spark, f"{folder}/totals")
 
 
 ACTIVITY_DAYS_STREAM_SQL = """

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from churnlens.session import run_folder
-from churnlens.streaming.activity_stream import start_activity_days_stream
+from churnlens.streaming.activity_stream import read_activity_days, start_activity_days_stream
 
 T = dt.datetime
 SCHEMA = ("message_id STRING, platform STRING, user_id BIGINT, external_user_id STRING, "
@@ -29,12 +29,12 @@ def test_restart_gives_the_uninterrupted_result(spark):
     q.processAllAvailable()
     q.stop()
     first = {(r.internal_user_id, r.platform): (r.num_days_active, r.last_visit_date)
-             for r in spark.read.parquet(f"{root}/out").collect()}
+             for r in read_activity_days(spark, f"{root}/out").collect()}
     assert first == {(1, "web"): (1, dt.date(2018, 1, 1)), (2, "ios"): (1, dt.date(2018, 1, 2))}
     spark.createDataFrame(BATCH_2, SCHEMA).coalesce(1).write.parquet(f"{events}/part=2")
     q = start_activity_days_stream(spark, f"{events}/", members, f"{root}/out", f"{root}/ck")
     q.processAllAvailable()
     q.stop()
     final = {(r.internal_user_id, r.platform): (r.num_days_active, r.last_visit_date)
-             for r in spark.read.parquet(f"{root}/out").collect()}
+             for r in read_activity_days(spark, f"{root}/out").collect()}
     assert final == {(1, "web"): (2, dt.date(2018, 1, 1)), (2, "ios"): (1, dt.date(2018, 1, 2))}
