@@ -75,6 +75,15 @@ def test_similarity_groups(docs, empty):
     assert similarity_join.link_similar(empty).count() == 0
 
 
+def test_components_of_chains_and_stars(spark):
+    # A chain, a star around its largest node, a link of a node to itself and repeated links.
+    links = [(i, i + 1) for i in range(20)] + [(99, i) for i in range(50, 60)] + [(70, 70), (3, 2), (3, 2)]
+    found = similarity_join.components(spark.createDataFrame(links, "a long, b long"))
+    assert {r["node"]: r["component"] for r in found.collect()} == (
+        dict.fromkeys(range(1, 21), 0) | dict.fromkeys([*range(51, 60), 99], 50))
+    assert similarity_join.components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_packing_is_whole_and_gapless(docs, empty, vocabulary):
     from tokenizers import Tokenizer
 
