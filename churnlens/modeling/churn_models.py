@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from churnlens.modeling import registry
 from churnlens.modeling.encoders import (
-    MAX_LEVELS, DummyEncoder, fitted_means, impute_missing, population_variances)
+    DummyEncoder, fitted_means, impute_missing, population_variances)
 from churnlens.modeling.forest import (
     FittedChurnModel, feature_importances, fit_forest, grid_search, score_classes)
 from churnlens.modeling.matrix import (
@@ -265,17 +265,9 @@ def impute_encode(df: DataFrame, means: dict[str, float | None], dictionary: Dat
     """
     out = df.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(m)).alias(c)
                            for c, m in means.items()], *categorical)
-    # One small aggregate (a row per column) proves each code table's size;
-    # only tables within the encoder's level bound are broadcast.
-    sizes = {}
-    if categorical:
-        sizes = dict(dictionary.where(F.col("column_name").isin(categorical))
-                     .groupBy("column_name").count().collect())
     for c in categorical:
         codes = dictionary.where(F.col("column_name") == c).select(
             F.col("level").alias(f"_{c}_level"), F.col("code").cast("double").alias(f"_{c}_code"))
-        if sizes.get(c, 0) <= MAX_LEVELS:
-            codes = F.broadcast(codes)
         out = (out.join(codes,
                         F.coalesce(F.col(c).cast("string"), F.lit("nan")) == F.col(f"_{c}_level"),
                         "left")
@@ -587,9 +579,8 @@ LEFT JOIN d t ON t.column_name = 'delivery_schedule_type'
 
 
 def run_explain_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Five strongest local weights for every test row of the standard small model."""
+    """Five strongest local weights for every scored row of the standard small model."""
     from churnlens.modeling.explain import explain_rows
     model, split = fitted_churn_forest(SourceTables(spark, root))
     train = split.where(F.col("set") == "train")
-    test = split.where(F.col("set") == "test")
-    return explain_rows(model, train, test, KEYS, n_features=5, n_samples=200, seed=SEED)
+    return explain_rows(model, train, split, KEYS, n_features=5, seed=SEED)

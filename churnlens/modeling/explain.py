@@ -5,15 +5,15 @@ Spark: numeric features are drawn from a normal with the training mean and
 standard deviation, categorical features from the training level shares.
 The copies are scored by the fitted pipeline, weighted by an exponential
 kernel of their distance to the row, and a weighted ridge regression per
-row (one small grouped pandas function per row key) gives each feature's
-local weight.  Random draws come from hashes of (seed, key, sample,
+row gives each feature's local weight.  A row's copies stay in its task and
+are summed up there as they come, so nothing is shuffled.  Random draws come from hashes of (seed, key, sample,
 feature), so explanations do not depend on partitioning.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,6 @@ from pyspark.ml.functions import vector_to_array
 from churnlens.modeling.forest import FittedChurnModel, prepared
 from churnlens.session import ship_package
 
-MAX_SAMPLES = 5000
 TWO_53 = float(2 ** 53)
 
 
@@ -40,39 +39,43 @@ def _normal(seed: int, keys: Sequence[str], sample: Column, salt: str) -> Column
     return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
 
 
-def _ridge_weights(pdf: pd.DataFrame, features: list[str], keys: list[str],
-                   n_features: int, alpha: float = 1.0) -> pd.DataFrame:
-    x = pdf[[f"_z_{i}" for i in range(len(features))]].to_numpy(dtype=float)
-    y = pdf["_target"].to_numpy(dtype=float)
-    w = pdf["_kernel"].to_numpy(dtype=float)
-    sw = np.sqrt(w)[:, None]
-    xm = np.average(x, axis=0, weights=w)
-    ym = np.average(y, weights=w)
-    xc, yc = (x - xm) * sw, (y - ym) * sw[:, 0]
-    coef = np.linalg.solve(xc.T @ xc + alpha * np.eye(x.shape[1]), xc.T @ yc)
-    order = sorted(range(len(features)), key=lambda i: (-abs(coef[i]), features[i]))[:n_features]
-    first = pdf.iloc[0]
-    return pd.DataFrame({
-        **{k: [first[k]] * len(order) for k in keys},
-        "rank": list(range(1, len(order) + 1)),
-        "feature": [features[i] for i in order],
-        "condition": [first[f"_cond_{i}"] for i in order],
-        "weight": [float(coef[i]) for i in order]})
+def _ridge_weights(moments: np.ndarray, alpha: float = 1.0) -> np.ndarray:
+    """Slopes of the weighted ridge regression, from the weighted sums of products of (1, x, y)."""
+    total, means = moments[0, 0], moments[0, 1:] / moments[0, 0]
+    centred = moments[1:, 1:] - total * np.outer(means, means)
+    return np.linalg.solve(centred[:-1, :-1] + alpha * np.eye(len(means) - 1), centred[:-1, -1])
+
+
+def _quartile_condition(c: str, value: Column, quartiles: Sequence[float] | None) -> Column:
+    """Between which training quartiles a numeric value lies."""
+    text = F.when(value.isNull(), f"{c} = nan")
+    if quartiles is None:
+        return text.otherwise(F.concat(F.lit(f"{c} = "), value.cast("string")))
+    below = ""
+    for q in quartiles:
+        text = text.when(value <= q, f"{below}{c} <= {q:.6g}")
+        below = f"{q:.6g} < "
+    return text.otherwise(f"{c} > {quartiles[-1]:.6g}")
 
 
 def explain_rows(model: FittedChurnModel, train: DataFrame, rows: DataFrame,
                  keys: Sequence[str] = ("internal_user_id", "input_date"), n_features: int = 5,
                  n_samples: int = 500, kernel_width: float | None = None,
                  seed: int = 1100) -> DataFrame:
-    """Top ``n_features`` local weights per row: (keys, rank, feature, condition, weight)."""
-    if not 1 <= n_samples <= MAX_SAMPLES:
-        raise ValueError(f"n_samples must be within 1..{MAX_SAMPLES}")
+    """Top ``n_features`` local weights per row: (keys, rank, feature, condition, weight).
+
+    The condition says which level the row has or, for a number, between which quartiles of the
+    training rows it lies.  Repeated rows are explained each.
+    """
+    if n_samples < 1:
+        raise ValueError("n_samples must be at least 1")
     keys = list(keys)
     numeric, categorical = list(model.numeric), list(model.categorical)
     features = numeric + categorical
     stats = train.agg(*[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in numeric],
-                      *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in numeric]
-                      ).first()
+                      *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in numeric],
+                      *[F.percentile_approx(F.col(c).cast("double"), [0.25, 0.5, 0.75])
+                        .alias(f"q_{c}") for c in numeric]).first()
     means = {c: stats[f"m_{c}"] or 0.0 for c in numeric}
     stds = {c: stats[f"s_{c}"] or 1.0 for c in numeric}
     stds = {c: s if s > 0 else 1.0 for c, s in stds.items()}
@@ -87,7 +90,9 @@ def explain_rows(model: FittedChurnModel, train: DataFrame, rows: DataFrame,
                            key=lambda kv: (kv[0] is None, kv[0] or ""))
     width = kernel_width or 0.75 * math.sqrt(len(features))
 
-    base = rows.select(*keys, *[F.col(c) for c in features])
+    # Few rows give many copies, so the rows are spread over all tasks first.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = rows.repartition(tasks, *keys).select(F.monotonically_increasing_id().alias("_row"), *keys, *features)
     sample = F.col("_sample")
     perturbed = base.withColumn("_sample", F.explode(F.sequence(F.lit(0), F.lit(n_samples - 1))))
     cols, z = {}, []
@@ -118,23 +123,49 @@ def explain_rows(model: FittedChurnModel, train: DataFrame, rows: DataFrame,
              + [F.lit(1.0) for _ in categorical])
     distance = F.sqrt(sum(((zc - rz) ** 2 for zc, rz in zip(
         [F.col(f"_z_{i}") for i in range(len(features))], row_z)), F.lit(0.0)))
-    conditions = [F.concat(F.lit(f"{c} = "), F.coalesce(original[c].cast("string"), F.lit("nan")))
-                  .alias(f"_cond_{i}") for i, c in enumerate(features)]
-    design = perturbed.select(*keys, "_sample", *features, *z, *conditions,
+    conditions = F.array(
+        *[_quartile_condition(c, original[c].cast("double"), stats[f"q_{c}"]) for c in numeric],
+        *[F.concat(F.lit(f"{c} = "), F.coalesce(original[c].cast("string"), F.lit("nan")))
+          for c in categorical])
+    design = perturbed.select("_row", *keys, *features, *z,
+                              F.when(sample == 0, conditions).alias("_conditions"),
                               *[original[c].alias(f"_orig_{c}") for c in features])
     design = design.withColumn("_kernel", F.sqrt(F.exp(-(distance ** 2) / F.lit(width ** 2))))
     positive = len(model.classes) - 1
     scored = model.pipeline.transform(prepared(design, numeric, categorical))
-    payload = scored.select(*keys, vector_to_array("probability")[positive].alias("_target"),
-                            "_kernel",
-                            *[f"_z_{i}" for i in range(len(features))],
-                            *[f"_cond_{i}" for i in range(len(features))])
+    x = [f"_z_{i}" for i in range(len(features))]
+    payload = scored.select("_row", *keys, "_conditions", "_kernel", *x,
+                            vector_to_array("probability")[positive].alias("_target"))
     key_schema = ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{key_schema}, rank INT, feature STRING, condition STRING, weight DOUBLE"
-    names = list(features)
     ship_package(rows.sparkSession)
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _ridge_weights(pdf, names, keys, n_features)
-
-    return payload.groupBy(*keys).applyInPandas(fit, schema)
+    def explained(row: dict, moments: np.ndarray) -> pd.DataFrame:
+        weights = _ridge_weights(moments)
+        order = sorted(range(len(features)), key=lambda i: (-abs(weights[i]), features[i]))
+        return pd.DataFrame([
+            {**{k: row[k] for k in keys}, "rank": rank, "feature": features[i],
+             "condition": row["_conditions"][i], "weight": float(weights[i])}
+            for rank, i in enumerate(order[:n_features], 1)])
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The copies of a row follow each other, perhaps over several batches.
+        row, moments = None, None
+        for batch in batches:
+            if batch.empty:
+                continue
+            terms = np.column_stack([np.ones(len(batch)), batch[[*x, "_target"]].to_numpy(float)])
+            weighted = terms * batch["_kernel"].to_numpy(float)[:, None]
+            ids = batch["_row"].to_numpy()
+            edges = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(ids)]
+            for start, end in zip(edges, edges[1:]):
+                if row is None or ids[start] != row["_row"]:
+                    if row is not None:
+                        yield explained(row, moments)
+                    row = {c: batch[c].iloc[start] for c in ("_row", "_conditions", *keys)}
+                    moments = 0.0
+                moments = moments + weighted[start:end].T @ terms[start:end]
+        if row is not None:
+            yield explained(row, moments)
+
+    return payload.mapInPandas(fit, schema)

@@ -56,8 +56,7 @@ def confusion_matrix(df: DataFrame, true_col: str, pred_col: str,
                                   ["true_class", "predicted_class"])
     cells = cells.select(F.col("true_class").cast(counts.schema["true_class"].dataType),
                          F.col("predicted_class").cast(counts.schema["predicted_class"].dataType))
-    full = cells.join(F.broadcast(counts) if len(classes) ** 2 <= 10_000 else counts,
-                      ["true_class", "predicted_class"], "left")
+    full = cells.join(counts, ["true_class", "predicted_class"], "left")
     by_true = Window.partitionBy("true_class")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return full.select("true_class", "predicted_class", n.alias("count"),
