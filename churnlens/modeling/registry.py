@@ -53,21 +53,21 @@ def register_model(spec: ModelSpec, tables: Mapping[str, DataFrame], root: str,
     return new_id, row
 
 
-def model_path(root: str, algorithm_id: int) -> str:
+def model_path(root: str, algorithm_id: int | str) -> str:
     return f"{root.rstrip('/')}/models/{algorithm_id}"
 
 
-def save_model(model: FittedChurnModel, root: str, algorithm_id: int) -> str:
-    """Store the fitted pipeline and its class labels under the algorithm id."""
+def save_model(model: FittedChurnModel, root: str, algorithm_id: int | str) -> str:
+    """Store the fitted pipeline and its class labels under the algorithm id, or a name."""
     path = model_path(root, algorithm_id)
-    model.pipeline.write().overwrite().save(f"{path}/pipeline")
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()
+    model.pipeline.write().session(spark).overwrite().save(f"{path}/pipeline")
     (spark.createDataFrame([(model.metadata(),)], "value STRING")
      .write.mode("overwrite").text(f"{path}/labels"))
     return path
 
 
-def load_model(spark: SparkSession, root: str, algorithm_id: int) -> FittedChurnModel:
+def load_model(spark: SparkSession, root: str, algorithm_id: int | str) -> FittedChurnModel:
     """Reload the model stored under ``algorithm_id``; an unknown id raises an error."""
     path = model_path(root, algorithm_id)
     meta = json.loads(spark.read.text(f"{path}/labels").first()[0])

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,37 +20,60 @@ DEFAULT_BINS = 1024
 HASH_BITS = 16
 
 
-def value_buckets(df: DataFrame, column: str, bins: int = DEFAULT_BINS) -> DataFrame:
-    """Add ``_bucket``: ascending bucket index of ``column`` from approximate quantile splits.
+def cuts_below(cuts: Column, value: Column) -> Column:
+    """How many of the sorted ``cuts`` lie at or below the value, by halving the range."""
+    steps = F.sequence(F.lit(1), F.ceil(F.log2(F.size(cuts) + 1)).cast("int") + 1)
+    start = F.struct(F.lit(0).alias("low"), F.size(cuts).alias("high"))
 
-    The splits only need to be monotone, not exact, so approximate quantiles
-    (a bounded sketch) are enough.  Nulls and NaNs go to their own bucket.
+    def halve(range_: Column, _: Column) -> Column:
+        low, high = range_["low"], range_["high"]
+        middle = F.floor((low + high) / 2).cast("int")
+        below = (low < high) & (F.get(cuts, middle) <= value)
+        return F.struct(F.when(below, middle + 1).otherwise(low).alias("low"),
+                        F.when(below | (low >= high), high).otherwise(middle).alias("high"))
+
+    return F.aggregate(steps, start, halve, lambda r: r["low"])
+
+
+def value_buckets(df: DataFrame, column: str, bins: int = DEFAULT_BINS,
+                  groups: Sequence[str] = ()) -> DataFrame:
+    """Add ``_bucket``: ascending bucket index of ``column`` between approximate quantiles.
+
+    The cuts only need to be sorted, not exact, so approximate quantiles (a bounded sketch) are
+    enough.  They are part of the plan: nothing runs before the result is asked for.  Nulls come
+    first and NaNs last.  ``groups`` have cuts of their own; they must be few, never null, and
+    known from the query, as their cuts are broadcast.
     """
-    probs = [i / bins for i in range(1, bins)]
-    cuts = df.approxQuantile(column, probs, 1.0 / (4 * bins)) if bins > 1 else []
-    splits = [float("-inf")] + sorted({c for c in cuts if c == c}) + [float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol=column, outputCol="_bucket",
-                            handleInvalid="keep")
-    return bucketizer.transform(df.withColumn(column, F.col(column).cast("double")))
+    value = F.col(column).cast("double")
+    shares = [i / bins for i in range(1, bins)]
+    cuts = df.groupBy(*groups).agg(F.array_distinct(F.percentile_approx(
+        F.when(~F.isnan(value), value), shares, 4 * bins)).alias("_cuts"))
+    joined = (df.join(F.broadcast(cuts), list(groups)) if groups
+              else df.crossJoin(F.broadcast(cuts)))
+    bucket = F.when(value.isNotNull(), cuts_below(F.col("_cuts"), value))
+    return joined.withColumn("_bucket", F.coalesce(bucket, F.lit(-1))).drop("_cuts")
 
 
 def totals_above(summary: DataFrame, column: str, sums: Sequence[str],
-                 bins: int = DEFAULT_BINS) -> DataFrame:
+                 bins: int = DEFAULT_BINS, groups: Sequence[str] = ()) -> DataFrame:
     """For a table with one row per distinct value of ``column``, add ``{s}_above`` per sum.
 
     ``{s}_above`` is the total of ``s`` over rows whose value is strictly
-    greater.  Buckets are totalled and their offsets accumulated over at most
-    ``bins`` rows; the exact running total is finished inside each bucket.
+    greater, within the same of the few ``groups`` if any are given.  Buckets are totalled and
+    their offsets accumulated over at most ``bins`` rows; the exact running total is finished
+    inside each bucket.
     """
-    b = value_buckets(summary, column, bins)
-    per_bucket = b.groupBy("_bucket").agg(*[F.sum(s).alias(f"_b_{s}") for s in sums])
-    over_buckets = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    b = value_buckets(summary, column, bins, groups)
+    per_bucket = b.groupBy(*groups, "_bucket").agg(*[F.sum(s).alias(f"_b_{s}") for s in sums])
+    over_buckets = (Window.partitionBy(*groups).orderBy(F.desc("_bucket"))
+                    .rowsBetween(Window.unboundedPreceding, -1))
     offsets = per_bucket.select(
-        "_bucket", *[F.coalesce(F.sum(f"_b_{s}").over(over_buckets), F.lit(0)).alias(f"_o_{s}")
-                     for s in sums])
-    inside = (Window.partitionBy("_bucket").orderBy(F.desc(column))
+        *groups, "_bucket",
+        *[F.coalesce(F.sum(f"_b_{s}").over(over_buckets), F.lit(0)).alias(f"_o_{s}")
+          for s in sums])
+    inside = (Window.partitionBy(*groups, "_bucket").orderBy(F.desc(column))
               .rowsBetween(Window.unboundedPreceding, -1))
-    joined = b.join(F.broadcast(offsets), "_bucket")
+    joined = b.join(F.broadcast(offsets), [*groups, "_bucket"])
     return joined.select(
         *summary.columns,
         *[(F.col(f"_o_{s}") + F.coalesce(F.sum(s).over(inside), F.lit(0))).alias(f"{s}_above")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators.asof import Calendar
-from churnlens.operators.ranking import score_summary, totals_above
+from churnlens.operators.ranking import cuts_below, score_summary, totals_above
 from churnlens.plans.cohorts import churn_labels
 from churnlens.plans.features.boxes import tenure_features
 from churnlens.plans.calendar import WEEKLY_CUTOFFS_SQL
@@ -129,22 +129,6 @@ def _auc_row(pairs: DataFrame) -> DataFrame:
         F.coalesce(F.col("_N"), F.lit(0)).cast("bigint").alias("n_neg"))
 
 
-def _bin_of(score: Column) -> Column:
-    """How many of the sorted ``_cuts`` lie at or below the score, by halving the range."""
-    cuts = F.col("_cuts")
-    steps = F.sequence(F.lit(1), F.ceil(F.log2(F.size(cuts) + 1)).cast("int") + 1)
-    start = F.struct(F.lit(0).alias("low"), F.size(cuts).alias("high"))
-
-    def halve(range_: Column, _: Column) -> Column:
-        low, high = range_["low"], range_["high"]
-        middle = F.floor((low + high) / 2).cast("int")
-        below = (low < high) & (F.get(cuts, middle) <= score)
-        return F.struct(F.when(below, middle + 1).otherwise(low).alias("low"),
-                        F.when(below | (low >= high), high).otherwise(middle).alias("high"))
-
-    return F.aggregate(steps, start, halve, lambda r: r["low"])
-
-
 def roc_auc_binned(df: DataFrame, label: str, score: str, bins: int = DEFAULT_BINS) -> DataFrame:
     """ROC AUC from ``bins`` score bins of about equal counts: scores in one bin count as ties.
 
@@ -154,7 +138,7 @@ def roc_auc_binned(df: DataFrame, label: str, score: str, bins: int = DEFAULT_BI
     shares = [i / bins for i in range(1, bins)]
     cuts = df.agg(F.array_distinct(F.percentile_approx(score, shares, 10 * bins)).alias("_cuts"))
     binned = df.crossJoin(F.broadcast(cuts)).select(
-        _bin_of(F.col(score)).alias("_bin"),
+        cuts_below(F.col("_cuts"), F.col(score)).alias("_bin"),
         F.col(label).alias("_label"))
     per_bin = binned.groupBy("_bin").agg(F.count_if("_label").alias("n_pos"),
                                          F.count_if(~F.col("_label")).alias("n_neg"))

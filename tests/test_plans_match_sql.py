@@ -26,6 +26,7 @@ PLANS = {
     "churnlens.plans.evaluation": [
         "confusion_matrix", "binary_at_k", "precision_recall_by_population", "roc_auc",
         "roc_auc_binned"],
+    "churnlens.plans.folds": ["extract_fold_features", "extract_fold_outcomes", "feature_drift"],
     "churnlens.plans.exchange": ["write_csv_dataset", "read_csv_dataset"],
     "churnlens.modeling.churn_models": [
         "select_cohort", "load_feature_tables", "training_matrix", "column_profile",
