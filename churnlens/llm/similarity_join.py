@@ -270,11 +270,14 @@ def link_similar(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     found = spark.createDataFrame([], "node long, component long")
     for turn in range(1, PIVOT_ROUNDS + 2):
         labelled = stored(f"labelled-{turn}", _labelled(members, found))
+        if labelled.isEmpty():
+            break
         pairs = (pivot_pairs(labelled, turn) if turn <= PIVOT_ROUNDS
                  else remaining_pairs(labelled, sets))
+        links = stored(f"links-{turn}", confirmed(pairs, sets))
         # What is known ties each node to its component already; only new links are added.
-        found = components(found.toDF("a", "b").union(
-            stored(f"links-{turn}", confirmed(pairs, sets))))
+        if not links.isEmpty():
+            found = components(found.toDF("a", "b").union(links))
     groups = stored("groups", every.where("node is not null").groupBy("node")
                     .agg(F.min("doc_id").alias("first")).join(found, "node", "left")
                     .withColumn("component", F.coalesce("component", "node")))
