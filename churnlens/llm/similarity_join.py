@@ -196,52 +196,76 @@ def with_sketches(sets: DataFrame) -> DataFrame:
         run, "node long, shingles binary, size long, sketch binary")
 
 
-def remaining_pairs(labelled: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs of different components that share a signature, unless sketches tell them apart.
+def remaining_links(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that join all components with similar members under a common signature.
 
     Similar sets of m and n elements differ in at most (m + n) / 7, and their sketches in no more
-    bits.  Pairs are compared in blocks inside a task, and only the few that pass become rows.
+    bits.  Pairs are compared in blocks inside a task: sketches first, then the sets of those that
+    pass, unless links of the same task join their components already.  A task thus gives fewer
+    links than it has components, however many members a signature has.
     """
-    sketched = (labelled.join(sets.select("node", "size", "sketch"), "node")
+    sketched = (labelled.join(sets, "node")
                 .repartition("signature").sortWithinPartitions("signature")
-                .select("signature", "node", "component", "size", "sketch"))
-
-    def compared(rows: list[tuple], seen: set[tuple[int, int]]) -> None:
-        nodes, groups, sizes = (np.array(x) for x in list(zip(*rows))[:3])
-        sketches = np.frombuffer(b"".join(r[3] for r in rows), np.uint64).reshape(len(rows), -1)
-        for i in range(0, len(rows), BLOCK):
-            for j in range(i, len(rows), BLOCK):
-                a, b = slice(i, i + BLOCK), slice(j, j + BLOCK)
-                apart = np.zeros((len(nodes[a]), len(nodes[b])), np.int64)
-                for word in range(sketches.shape[1]):
-                    apart += np.bitwise_count(sketches[a, None, word] ^ sketches[None, b, word])
-                most = (sizes[a, None] + sizes[None, b]) * (SIMILAR[1] - SIMILAR[0]) / sum(SIMILAR)
-                x, y = np.nonzero((apart <= most) & (groups[a, None] != groups[None, b]))
-                low, high = (f(nodes[a][x], nodes[b][y]).tolist() for f in (np.minimum, np.maximum))
-                seen.update(zip(low, high))
+                .select("signature", "node", "component", "size", "sketch", "shingles"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, rows, seen = None, [], set()
-
-        def flush() -> pa.RecordBatch:
-            a, b = zip(*seen) if seen else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
-                                              names=["a", "b"])
+        above: dict[int, int] = {}
+        different: set[tuple[int, int]] = set()
+
+        def top(component: int) -> int:
+            while component in above:
+                if above[component] in above:
+                    above[component] = above[above[component]]
+                component = above[component]
+            return component
+
+        def linked(rows: list[tuple]) -> Iterator[tuple[int, int]]:
+            nodes, groups, sizes, sketches, shingles = zip(*rows)
+            sizes = np.array(sizes)
+            sketches = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(rows), -1)
+            for i in range(0, len(rows), BLOCK):
+                for j in range(i, len(rows), BLOCK):
+                    tops = np.array([top(g) for g in groups[i:i + BLOCK]])
+                    others = np.array([top(g) for g in groups[j:j + BLOCK]])
+                    near = tops[:, None] != others[None]
+                    if not near.any():
+                        continue
+                    a, b = slice(i, i + BLOCK), slice(j, j + BLOCK)
+                    apart = np.zeros(near.shape, np.int64)
+                    for word in range(sketches.shape[1]):
+                        apart += np.bitwise_count(sketches[a, None, word] ^ sketches[None, b, word])
+                    most = (sizes[a, None] + sizes[None, b]) * (SIMILAR[1] - SIMILAR[0]) / sum(SIMILAR)
+                    for x, y in zip(*(k.tolist() for k in np.nonzero(near & (apart <= most)))):
+                        x, y = x + i, y + j
+                        one, other = top(groups[x]), top(groups[y])
+                        pair = (min(nodes[x], nodes[y]), max(nodes[x], nodes[y]))
+                        if one == other or pair in different:
+                            continue
+                        if similar(_numbers(shingles[x]), _numbers(shingles[y])):
+                            above[one] = other
+                            yield pair
+                        else:
+                            if len(different) > 1_000_000:
+                                different.clear()
+                            different.add(pair)
+
+        def found(rows: list[tuple]) -> pa.RecordBatch:
+            pairs = list(linked(rows)) if len(rows) > 1 else []
+            return pa.RecordBatch.from_arrays(
+                [pa.array([p[side] for p in pairs], pa.int64()) for side in (0, 1)],
+                names=["a", "b"])
+
+        current, rows = None, []
         for batch in batches:
             for signature, *row in zip(*(c.to_pylist() for c in batch.columns)):
                 if signature != current:
                     if len(rows) > 1:
-                        compared(rows, seen)
+                        yield found(rows)
                     current, rows = signature, []
                 rows.append(row)
-            if len(seen) > 500_000:
-                yield flush()
-                seen.clear()
-        if len(rows) > 1:
-            compared(rows, seen)
-        yield flush()
+        yield found(rows)
 
-    return sketched.mapInArrow(run, "a long, b long").distinct()
+    return sketched.mapInArrow(run, "a long, b long")
 
 
 def link_similar(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -272,9 +296,8 @@ def link_similar(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         labelled = stored(f"labelled-{turn}", _labelled(members, found))
         if labelled.isEmpty():
             break
-        pairs = (pivot_pairs(labelled, turn) if turn <= PIVOT_ROUNDS
-                 else remaining_pairs(labelled, sets))
-        links = stored(f"links-{turn}", confirmed(pairs, sets))
+        links = stored(f"links-{turn}", confirmed(pivot_pairs(labelled, turn), sets)
+                       if turn <= PIVOT_ROUNDS else remaining_links(labelled, sets))
         # What is known ties each node to its component already; only new links are added.
         if not links.isEmpty():
             found = components(found.toDF("a", "b").union(links))
