@@ -147,7 +147,8 @@ def scan_benchmark(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None
             # Each further set reads what the one before has written, and adds its finds.
             path = f"{run_folder(spark, 'benchmark-scan')}/found"
             found.write.parquet(path)
-            before = spark.read.parquet(path).select("document.*", "runs", "items")
+            before = spark.read.parquet(path).select("document.row", "document.text", "runs",
+                                                     "items")
             found = annotate(before, SCAN_SCHEMA, lambda s=shared: _score_with(s.value)).select(
                 "document", "n_words",
                 F.concat("document.runs", "runs").alias("runs"),

@@ -129,7 +129,7 @@ def test_benchmark_windows(spark, docs, empty):
                     hit |= set(range(k, k + size))
                     ids |= {str(item)} if item else set()
         wanted[i] = (len(own), len(hit), sorted(ids))
-    for set_chars in (decontamination.SET_CHARS, 200):
+    for set_chars in (decontamination.SET_CHARS, 200, 80):  # one set, two and at least four
         found = decontamination.scan_benchmark(docs, items, set_chars=set_chars).select(
             "document.n_words", F.col("n_words").alias("n"), decontamination.hit_words().alias("hit"), "items")
         assert {r[0]: (r[1], r[2], r[3]) for r in found.collect()} == wanted
