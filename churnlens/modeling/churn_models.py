@@ -164,7 +164,7 @@ def run_predict_models(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the standard model, then score the newest snapshot incrementally."""
     t = SourceTables(spark, root)
     folder = run_folder(spark, "predict_models")
-    ids = fit_models(t, [STANDARD_SPEC], folder, grid={"forest": {"numTrees": [20]}}).algorithm_ids
+    ids = fit_models(t, [STANDARD_SPEC], folder).algorithm_ids
     first = predict_models(t, folder, ids)
     predict_models(t, folder, ids)  # a rerun appends nothing
     return first

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.modeling import registry
+from churnlens.modeling import churn_models, registry
 from churnlens.modeling.encoders import DummyEncoder, MeanImputer, impute_missing
 from churnlens.modeling.explain import explain_rows
 from churnlens.modeling.forest import feature_importances, fit_forest, grid_search, score_classes
@@ -27,6 +27,19 @@ def test_dummy_encoder_keeps_levels_and_zeroes_unseen(spark):
     assert [(r.c_a, r.c_b, r.c_nan) for r in out] == [(1, 0, 0), (0, 0, 0), (0, 0, 1)]
 
 
+def test_predictions_come_from_the_standard_search(spark, monkeypatch):
+    searched = []
+
+    def fit(t, specs, root, panel_dates=None, grid=None):
+        searched.append(grid or churn_models.DEFAULT_GRID)
+        return churn_models.FittedSpecs(None, [1])
+
+    monkeypatch.setattr(churn_models, "fit_models", fit)
+    monkeypatch.setattr(churn_models, "predict_models", lambda t, root, ids: ids)
+    assert churn_models.run_predict_models(spark, "unread") == [1]
+    assert searched == [churn_models.DEFAULT_GRID]
+
+
 def test_imputers_use_exact_means(spark):
     df = spark.createDataFrame([(1,), (2,), (None,)], "x INT")
     assert sorted(r.x for r in impute_missing(df, df, ["x"]).collect()) == [1.0, 1.5, 2.0]
