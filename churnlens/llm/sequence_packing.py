@@ -8,7 +8,9 @@ gaps shrink, and what is left goes into the next round.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from array import array
 from base64 import b64decode
@@ -37,15 +39,22 @@ PIECES_SCHEMA = "pieces array<struct<start:long,length:long,ids_crc32:long>>"
 
 
 class WordTokens(dict):
-    """Token ids of a blank-led word, as little-endian 32-bit numbers, worked out on first use."""
+    """Token ids of a blank-led word, as little-endian 32-bit numbers, worked out on first use.
 
-    def __init__(self, ranks: bytes):
+    ``added`` has the ids of tokens that stand for a whole string, such as an end-of-text mark.
+    """
+
+    def __init__(self, ranks: bytes, added: dict[str, int] | None = None):
         import tiktoken
 
         pairs = (line.split() for line in ranks.splitlines() if line)
         self._encode = tiktoken.Encoding(
             "vocabulary", pat_str=PIECE_PATTERN, special_tokens={},
             mergeable_ranks={b64decode(token): int(rank) for token, rank in pairs}).encode_ordinary
+        self._added = {token: array("I", [i]).tobytes() for token, i in (added or {}).items()}
+        # Of two that start at one place, the longer counts.
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._marks = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
@@ -54,14 +63,28 @@ class WordTokens(dict):
         return ids
 
     def text_ids(self, text: str) -> bytes:
-        """The text's ids.  No token spans the place before a single blank, so words stand alone;
-        where blanks follow each other that does not hold, and the text is encoded as a whole."""
+        """The text's ids.  Added tokens are taken out first; what stands between them is encoded as
+        if each part were a text of its own."""
+        if not any(token in text for token in self._added):
+            return self._plain_ids(text)
+        return b"".join([self._added[part] if i % 2 else self._plain_ids(part)
+                         for i, part in enumerate(self._marks.split(text))])
+
+    def _plain_ids(self, text: str) -> bytes:
+        """No token spans the place before a single blank, so words stand alone; where blanks follow
+        each other that does not hold, and the text is encoded as a whole."""
         if "  " in text:
             return array("I", self._encode(text)).tobytes()
         first, *rest = text.split(" ")
         return self[first] + b"".join([self[" " + w] for w in rest]) if text else b""
 
 
+def added_tokens(vocabulary: str) -> dict[str, int]:
+    """The added tokens in the tokenizer file (.json) beside a file of byte-pair ranks."""
+    with open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def cut_pieces(ids: bytes, size: int) -> list[dict[str, int]]:
     """Pieces of at most ``size`` ids, all but the first exactly as long."""
     n = len(ids) // 4
@@ -75,15 +98,16 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKEN
     """Each document's token ids and an end mark, cut into pieces that fit a sequence.
 
     Returns ``document`` (the columns ``keep``) and ``pieces``, in order.  ``vocabulary`` names a
-    local file of byte-pair ranks, read once by the driver.  A null or empty text has one piece:
-    the end mark.
+    local file of byte-pair ranks, read once by the driver, as is the tokenizer file beside it.  A
+    null or empty text has one piece: the end mark.
     """
     with open(vocabulary, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    added = added_tokens(vocabulary)
     end = array("I", [END_OF_DOCUMENT]).tobytes()
 
     def scorer():
-        words = WordTokens(ranks.value)
+        words = WordTokens(ranks.value, added)
         return lambda texts: [[cut_pieces(words.text_ids(t or "") + end, size) for t in texts]]
 
     return annotate(docs, PIECES_SCHEMA, scorer, keep=keep)

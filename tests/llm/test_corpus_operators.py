@@ -109,6 +109,25 @@ def test_packing_is_whole_and_gapless(docs, empty, vocabulary):
     assert sequence_packing.pack_documents(empty, vocabulary).count() == 0
 
 
+def test_added_tokens_keep_their_ids(vocabulary):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words = sequence_packing.WordTokens(open(vocabulary, "rb").read(),
+                                        sequence_packing.added_tokens(vocabulary))
+    mark = "<|endoftext|>"
+    for text in (mark, f"one {mark} two", f"one{mark}two", f" {mark}{mark}  two  \n{mark} ", f"a  {mark}\n b",
+                 f"<|endoftext|{mark}|>", "<|endoftext| >"):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert list(memoryview(words.text_ids(text)).cast("I")) == ids
+    parts = [mark, " ", "  ", "\n", "one", "<|", "|>", "'s", "7", "é"]
+    draw = random.Random(5)
+    for _ in range(2000):
+        text = "".join(draw.choices(parts, k=8))
+        assert list(memoryview(words.text_ids(text)).cast("I")) == tokenizer.encode(
+            text, add_special_tokens=False).ids
+
+
 def test_benchmark_windows(spark, docs, empty):
     items = spark.createDataFrame([(1, PASSAGE), (2, "A, b! c"), (3, None), (4, "..."), (None, "one"),
                                    (5, prose(11))], "item_id long, text string")
