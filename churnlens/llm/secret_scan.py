@@ -7,6 +7,7 @@ import binascii
 import hashlib
 import json
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,15 @@ PLAIN_KINDS = (("assign", _ASSIGN, 2, 6),
                ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
                ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24))
 # Candidates that count only if what they encode has the structure of a key or token.
-_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+# In JSON and source strings, line breaks are written as a backslash and a letter.
+_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nrt])+)"
+                  r"-----END \1-----")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{64,}={0,2}")
+_BREAK = r"[ \t]*(?:(?:\\+r)?\\+n|\r?\n)[ \t]*"
+_WRAPPED = re.compile(r"(?:(?<=\\n)|(?<![A-Za-z0-9+/\\]))[A-Za-z0-9+/]{16,}+"
+                      rf"(?:{_BREAK}[A-Za-z0-9+/]++)*={{0,2}}")
+_LINE = re.compile(rf"([A-Za-z0-9+/]+=*)(?:{_BREAK})?")
+_BLANK = re.compile(r"\\+[nrt]|\s+")
 _HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 KINDS = ("assign", "access", "hex", "private_key", "encoded_key", "signed_token")
@@ -92,7 +100,7 @@ def is_signed_token(text: str) -> bool:
 
 
 def _is_base64_key(text: str) -> bool:
-    body = "".join(text.split()).rstrip("=")
+    body = _BLANK.sub("", text).rstrip("=")
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
     except binascii.Error:
@@ -100,6 +108,30 @@ def _is_base64_key(text: str) -> bool:
     return is_der_key(data) or is_ssh_key(data)
 
 
+def _wrapped_keys(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of encoded keys whose lines are wrapped, or follow an escaped line break.
+
+    All lines of a key but the first and the last are equally long, and the last is no longer.  What
+    follows a key on the next line may look like its last line, so a key is also tried without it.
+    """
+    for found in _WRAPPED.finditer(text):
+        lines = [m.span(1) for m in _LINE.finditer(text, *found.span())]
+        sizes, at = [end - start for start, end in lines], 0
+        while at < len(lines):
+            last = min(at + 1, len(lines) - 1)
+            while last + 1 < len(lines) and sizes[last] == sizes[at + 1] >= sizes[last + 1]:
+                last += 1
+            for end in range(last, max(at, last - 2) - 1, -1):
+                start, stop = lines[at][0], lines[end][1]
+                if stop - start >= 64 and _is_base64_key(text[start:stop]):
+                    yield start, stop
+                    at = end + 1
+                    break
+            else:
+                # A first line of another length may not belong to the lines after it.
+                at = at + 1 if last == at or sizes[at] != sizes[at + 1] else last + 1
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret, in the order of start, then of ``KINDS``."""
     if not text:
@@ -108,7 +140,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     if "-----BEGIN " in text:
         found += [("private_key", *m.span()) for m in _PEM.finditer(text) if _is_base64_key(m[2])]
-    found += [("encoded_key", *m.span()) for m in _BASE64.finditer(text) if _is_base64_key(m[0])]
+    whole = [s[1:] for s in found if s[0] == "private_key"]
+    single = [m.span() for m in _BASE64.finditer(text) if _is_base64_key(m[0])]
+    found += [("encoded_key", *span) for span in single]
+    found += [("encoded_key", a, b) for a, b in _wrapped_keys(text)
+              if not any(start <= a and b <= end for start, end in whole + single)]
     found += [("encoded_key", *m.span()) for m in _HEX.finditer(text)
               if is_der_key(bytes.fromhex(m[0]))]
     if "eyJ" in text:

@@ -172,6 +172,26 @@ def test_secrets_are_confirmed_by_structure():
     assert "hunter22" not in clean and key not in clean and "abcdefgh" in clean
 
 
+def test_keys_in_wrapped_and_escaped_lines():
+    # Made-up bytes in the form of a key.
+    body = bytes(random.Random(1).randbytes(300))
+    inner = b"\x02\x01\x00" + b"\x04\x82" + len(body).to_bytes(2, "big") + body
+    for extra in range(60):  # last lines of all lengths, with and without padding
+        data = inner + b"\x04" + bytes([extra]) + bytes(extra)
+        key = base64.b64encode(b"\x30\x82" + len(data).to_bytes(2, "big") + data).decode()
+        for width, line_break in itertools.product((64, 76), ("\n", "\r\n", "\n    ", "\\n", "\\r\\n", "\\\\n")):
+            lines = line_break.join(key[i:i + width] for i in range(0, len(key), width))
+            for before, after in (('key: "', '"'), (f"Here{line_break}", f"{line_break}Hello world"),
+                                  (f"is:{line_break}{line_break}", f"{line_break}{line_break}end")):
+                text = before + lines + after
+                assert secret_scan.find_secrets(text) == [
+                    ("encoded_key", len(before), len(before) + len(lines))]
+            pem = f"-----BEGIN PRIVATE KEY-----{line_break}{lines}{line_break}-----END PRIVATE KEY-----"
+            assert secret_scan.find_secrets(f'"{pem}{line_break}"') == [("private_key", 1, 1 + len(pem))]
+    other = base64.encodebytes(random.Random(2).randbytes(3000)).decode()
+    assert secret_scan.find_secrets(other + other.replace("\n", "\\n")) == []
+
+
 def test_redaction_keeps_columns(docs, empty):
     clean = secret_scan.redact_secrets(docs)
     assert sorted(map(str, clean.collect())) == sorted(map(str, docs.collect()))
