@@ -2,15 +2,19 @@
 
 Texts are cut where a rolling gear hash of the last bytes has a certain form.  Cuts depend on
 nearby content alone, so a passage gives the same chunks wherever it stands, and an insertion
-changes only the chunks it touches.  Chunks with equal digests are repeats.
+changes only the chunks it touches.  Chunks with equal digests are repeats, and what they have in
+common with another place beyond their cuts is found by comparing the texts there.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.batches import annotate
@@ -19,7 +23,7 @@ from churnlens.session import run_folder
 
 # Bytes that decide on a cut; one byte in CUT_ODDS is a cut on average.
 HASH_BYTES = 16
-CUT_ODDS = 32
+CUT_ODDS = 16
 LONGEST_CHUNK = 256
 # Repeated characters in a row that make a passage; single short chunks repeat by chance.
 PASSAGE_CHARS = 120
@@ -27,7 +31,8 @@ PASSAGE_CHARS = 120
 # One random 32-bit number for each byte value, the same in every run.
 GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 32, 256, dtype=np.uint32)
 
-CHUNKS_SCHEMA = "chunks array<struct<digest:long,start:int,length:int>>"
+# ``before`` and ``after`` are the lengths of the neighbouring chunks.
+CHUNKS_SCHEMA = "chunks array<struct<digest:long,start:int,length:int,before:int,after:int>>"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -70,49 +75,163 @@ def cut_texts(texts: list[str | None]) -> pa.Array:
     digests = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b])
                            for a, b in zip(left.tolist(), right.tolist())), np.uint64, len(left))
     first = characters[left] - characters[starts[owner]]
+    sizes = characters[right] - characters[left]
+    joined = owner[1:] == owner[:-1]
+    before, after = np.zeros_like(sizes), np.zeros_like(sizes)
+    before[1:], after[:-1] = sizes[:-1] * joined, sizes[1:] * joined
     chunks = pa.StructArray.from_arrays(
-        [pa.array(digests.view(np.int64)), pa.array(first.astype(np.int32)),
-         pa.array((characters[right] - characters[left]).astype(np.int32))],
-        names=["digest", "start", "length"])
+        [pa.array(digests.view(np.int64)),
+         *(pa.array(v.astype(np.int32)) for v in (first, sizes, before, after))],
+        names=["digest", "start", "length", "before", "after"])
     offsets = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), chunks)
 
 
+def _contexts(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text next to each place (row, after, at): what follows it, or backwards what precedes it."""
+    reach = LONGEST_CHUNK + HASH_BYTES
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text, asked in zip(*(c.to_pylist() for c in batch.columns)):
+                found = [text[p["at"]:p["at"] + reach] if p["after"] else
+                         text[max(0, p["at"] - reach):p["at"]][::-1] for p in asked]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row] * len(asked), pa.int64()),
+                     pa.array([p["after"] for p in asked], pa.bool_()),
+                     pa.array([p["at"] for p in asked], pa.int32()), pa.array(found, pa.string())],
+                    names=["row", "after", "at", "context"])
+
+    asked = places.distinct().groupBy("row").agg(F.collect_list(F.struct("after", "at")).alias("asked"))
+    return texts.select("row", "text").join(asked, "row").select("row", "text", "asked").mapInArrow(
+        run, "row long, after boolean, at int, context string")
+
+
+def extended(runs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """Move start and end of each run outwards as far as its text equals that at its other place.
+
+    ``runs`` has id, row, start, end, other_row and shift, the way from here to the other place.
+    """
+    spark = runs.sparkSession
+    ends = runs.select("id", "row", "other_row", "shift", F.explode(F.array(
+        F.struct(F.lit(False).alias("after"), F.col("start").alias("at")),
+        F.struct(F.lit(True).alias("after"), F.col("end").alias("at")))).alias("place")).select(
+        "id", "row", "place.*", "other_row", (F.col("place.at") + F.col("shift")).alias("other_at"))
+    ends = ends.where("other_at >= 0")
+    _contexts(ends.select("row", "after", "at").union(ends.select("other_row", "after", "other_at")),
+              texts).write.parquet(f"{folder}/contexts")
+    here = spark.read.parquet(f"{folder}/contexts")
+    there = here.toDF("other_row", "after", "other_at", "other_context")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common = [len(os.path.commonprefix(pair)) for pair in zip(
+                batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(common, pa.int32())],
+                                             names=["id", "after", "common"])
+
+    more = (ends.join(here, ["row", "after", "at"]).join(there, ["other_row", "after", "other_at"])
+            .select("id", "after", "context", "other_context")
+            .mapInArrow(compare, "id long, after boolean, common int").groupBy("id")
+            .agg(*(F.sum(F.when(F.col("after") == side, F.col("common")).otherwise(0)).cast("int")
+                   .alias(name) for side, name in ((False, "left"), (True, "right")))))
+    return (runs.join(more, "id", "left")
+            .withColumn("start", F.col("start") - F.coalesce("left", F.lit(0)))
+            .withColumn("end", F.col("end") + F.coalesce("right", F.lit(0))).drop("left", "right"))
+
+
+def _verdicts(whole: Column, seen: Column, passage_chars: int) -> Column:
+    """The stretches seen earlier, and the parts of the whole run between them that stand here first."""
+    def between(i: Column) -> Column:
+        return F.struct(
+            F.when(i == 0, whole["start"]).otherwise(F.get(seen, i - 1)["end"]).alias("start"),
+            F.coalesce(F.get(seen, i)["start"], whole["end"]).alias("end"),
+            whole["first_row"].alias("first_row"), F.lit(False).alias("repeats"))
+
+    first = F.filter(F.transform(F.sequence(F.lit(0), F.size(seen)), between),
+                     lambda p: p["end"] - p["start"] >= passage_chars)
+    return F.concat(F.transform(seen, lambda p: F.struct(
+        p["start"].alias("start"), p["end"].alias("end"), p["first_row"].alias("first_row"),
+        F.lit(True).alias("repeats"))), first)
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id",
                       passage_chars: int = PASSAGE_CHARS) -> DataFrame:
-    """Every passage made of repeated chunks, one row each.
+    """Every passage that stands in several places, one row each.
 
     Returns doc_id, start and length in code points, first_doc_id (the document in which the
-    passage's first chunk stands first) and ``repeats``: whether most of it stands earlier, too.
-    A deduplicated corpus drops those and keeps the others, the first places.  The chunks are
-    written once, and so are the repeated digests, so that Spark can split the many places of a
+    passage's longest chunk stands first) and ``repeats``: whether it stands earlier, too.  A
+    deduplicated corpus drops those and keeps the others, the first places.  Where a passage seen
+    earlier touches one that stands here first, each has its own row; rows may overlap at their
+    ends.  Texts and repeated digests are written once, so that Spark can split the many places of a
     very frequent chunk over tasks.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "passages")
-    (annotate(docs, CHUNKS_SCHEMA, lambda: lambda texts: [cut_texts(texts)], keep=[id_column])
+    (annotate(docs, CHUNKS_SCHEMA, lambda: lambda texts: [cut_texts(texts)], keep=[id_column, "text"])
      .select(F.monotonically_increasing_id().alias("row"),
-             F.col(f"document.{id_column}").alias("doc_id"), "chunks")
-     .select("row", "doc_id", F.explode("chunks").alias("chunk"))
-     .select("row", "doc_id", "chunk.*").write.parquet(f"{folder}/chunks"))
-    chunks = spark.read.parquet(f"{folder}/chunks")
-    place = F.struct("row", "start", "doc_id")
-    (chunks.groupBy("digest").agg(F.count("*").alias("places"), F.min(place).alias("first"))
-     .where("places > 1").select("digest", "first").write.parquet(f"{folder}/repeated"))
-    found = chunks.join(spark.read.parquet(f"{folder}/repeated"), "digest")
+             F.col(f"document.{id_column}").alias("doc_id"), "document.text", "chunks")
+     .write.parquet(f"{folder}/texts", compression="zstd"))
+    texts = spark.read.parquet(f"{folder}/texts")
+    chunks = texts.select("row", F.explode("chunks").alias("chunk")).select("row", "chunk.*")
+    place = F.struct("row", "start")
+    (chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+     .where("first <> last").write.parquet(f"{folder}/repeated"))
     in_text = Window.partitionBy("row").orderBy("start")
-    is_first = (F.col("row") == F.col("first.row")) & (F.col("start") == F.col("first.start"))
     touches = F.lag(F.col("start") + F.col("length")).over(in_text) == F.col("start")
-    return (found.withColumn("new", F.when(touches, 0).otherwise(1))
-            .withColumn("passage", F.sum("new").over(in_text))
-            .groupBy("row", "passage")
-            .agg(F.first("doc_id").alias("doc_id"), F.min("start").alias("start"),
-                 F.sum("length").alias("length"),
-                 F.min_by("first.doc_id", "start").alias("first_doc_id"),
-                 F.sum(F.when(is_first, 0).otherwise(F.col("length"))).alias("seen"))
-            .where(F.col("length") >= passage_chars)
-            .select("doc_id", "start", "length", "first_doc_id",
-                    (F.col("seen") * 2 > F.col("length")).alias("repeats")))
+    seen = (F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start"))
+    other = F.when(seen, F.col("first")).otherwise(F.col("last"))
+    # The longest chunk is the least likely to repeat by chance, so it names the other place.
+    longest = F.max(F.struct("length", "other_row", "shift"))
+    stretches = (chunks.join(spark.read.parquet(f"{folder}/repeated"), "digest")
+                 .select("row", "start", "length", "before", "after", seen.alias("seen"),
+                         other["row"].alias("other_row"),
+                         (other["start"] - F.col("start")).alias("shift"))
+                 .withColumn("apart", F.when(touches, 0).otherwise(1))
+                 .withColumn("turn", F.when(touches & (F.lag("seen").over(in_text) == F.col("seen")), 0)
+                             .otherwise(1))
+                 .withColumn("run", F.sum("apart").over(in_text))
+                 .withColumn("stretch", F.sum("turn").over(in_text))
+                 .groupBy("row", "run", "stretch")
+                 .agg(F.first("seen").alias("seen"),
+                      F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"),
+                      F.min_by("before", "start").alias("before"),
+                      F.max_by("after", "start").alias("after"), longest.alias("longest")))
+
+    # The text in common goes on for less than the next chunk, and on the left for less than the
+    # bytes of a hash more.
+    def long_enough(start: str, end: str, before: Column, after: Column) -> Column:
+        return F.col(end) - F.col(start) + before + after + HASH_BYTES >= passage_chars
+
+    run = Window.partitionBy("row", "run")
+    (stretches.withColumn("run_start", F.min("start").over(run))
+     .withColumn("run_end", F.max("end").over(run))
+     .withColumn("run_before", F.min(F.struct("start", "before")).over(run)["before"])
+     .withColumn("run_after", F.max(F.struct("start", "after")).over(run)["after"])
+     .withColumn("run_longest", F.max(F.when(~F.col("seen"), F.col("longest"))).over(run))
+     .where(F.when(F.col("seen"), long_enough("start", "end", F.col("before"), F.col("after")))
+            # One stretch speaks for all of the run that stands here first.
+            .otherwise((F.col("longest") == F.col("run_longest")) & long_enough(
+                "run_start", "run_end", F.col("run_before"), F.col("run_after"))))
+     .select(F.monotonically_increasing_id().alias("id"), "row", "run", "seen",
+             F.when(F.col("seen"), F.col("start")).otherwise(F.col("run_start")).alias("start"),
+             F.when(F.col("seen"), F.col("end")).otherwise(F.col("run_end")).alias("end"),
+             "longest.other_row", "longest.shift")
+     .write.parquet(f"{folder}/runs"))
+    found = extended(spark.read.parquet(f"{folder}/runs"), texts, folder).where(
+        F.col("end") - F.col("start") >= passage_chars)
+    part = F.struct("start", "end", F.when(F.col("seen"), F.col("other_row")).otherwise(F.col("row"))
+                    .alias("first_row"))
+    names = texts.select("row", "doc_id")
+    return (found.groupBy("row", "run")
+            .agg(F.max(F.when(~F.col("seen"), part)).alias("whole"),
+                 F.array_sort(F.collect_list(F.when(F.col("seen"), part))).alias("earlier"))
+            .select("row", F.explode(_verdicts(F.col("whole"), F.col("earlier"), passage_chars))
+                    .alias("p"))
+            .select("row", "p.*").join(names, "row")
+            .join(names.toDF("first_row", "first_doc_id"), "first_row")
+            .select("doc_id", "start", (F.col("end") - F.col("start")).alias("length"),
+                    "first_doc_id", "repeats"))
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

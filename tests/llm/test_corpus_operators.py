@@ -231,6 +231,20 @@ def test_repeated_passages(docs, empty):
     assert passage_dedup.repeated_passages(empty).count() == 0
 
 
+def test_passages_of_51_words_are_found_to_their_ends(spark):
+    draw = random.Random(11)
+
+    def fresh(n):
+        return " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(n))
+
+    passages = [fresh(51) for _ in range(300)]
+    rows = [(2 * i + k, f"{fresh(20)}{'<('[k]}{p}{'>)'[k]}{fresh(20)}") for i, p in enumerate(passages)
+            for k in (0, 1)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {tuple(r) for r in passage_dedup.repeated_passages(frame).collect()}
+    assert found == {(2 * i + k, 120, 305, 2 * i, k == 1) for i in range(300) for k in (0, 1)}
+
+
 def test_surrogates_are_consistent_and_distinct(spark, empty):
     texts = ["Mrs. Jane Smith wrote to jo.b1@mail.com from 10.1.2.3, then Mr. Smith called.",
              "jo.b1@mail.com, (499) 555-6503; version 4.0.", None, "", "Госпожа Анна Иванова"]
