@@ -245,6 +245,21 @@ def test_passages_of_51_words_are_found_to_their_ends(spark):
     assert found == {(2 * i + k, 120, 305, 2 * i, k == 1) for i in range(300) for k in (0, 1)}
 
 
+def test_each_stretch_has_its_own_verdict(spark):
+    draw = random.Random(12)
+    licence, own, other = (" ".join("".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(n))
+                           for n in (90, 40, 30))
+    rows = [(0, f"{other} {licence}"), (1, f"{licence}|{own}"), (2, f"{licence}|{own}")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = sorted(map(tuple, passage_dedup.repeated_passages(frame).collect()))
+    size = len(licence)
+    assert found[0] == (0, len(other) + 1, size, 0, False)
+    assert found[1] == (1, 0, size, 0, True)
+    assert found[2] == (1, size, len(own) + 1, 1, False)
+    assert {r[0] for r in found[3:]} == {2} and all(r[4] for r in found[3:])
+    assert found[3][1] == 0 and max(r[1] + r[2] for r in found[3:]) == len(rows[2][1])
+
+
 def test_surrogates_are_consistent_and_distinct(spark, empty):
     texts = ["Mrs. Jane Smith wrote to jo.b1@mail.com from 10.1.2.3, then Mr. Smith called.",
              "jo.b1@mail.com, (499) 555-6503; version 4.0.", None, "", "Госпожа Анна Иванова"]
