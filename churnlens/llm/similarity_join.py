@@ -22,6 +22,8 @@ PIVOT_ROUNDS = 2
 SKETCH_BITS = 1024
 # Sketches compared with each other at once.
 BLOCK = 512
+# About as many members of a signature are in one part; a task compares two parts at once.
+PART_MEMBERS = 2048
 
 
 def write_sets(docs: DataFrame, path: str, id_column: str = "doc_id") -> None:
@@ -196,17 +198,45 @@ def with_sketches(sets: DataFrame) -> DataFrame:
         run, "node long, shingles binary, size long, sketch binary")
 
 
+def part_pairs(labelled: DataFrame, part_members: int) -> DataFrame:
+    """Deal each signature's members into parts, and give each a row for every pair of parts to compare.
+
+    Adds ``part``, and ``low`` and ``high``, the pair.  Members of the largest component have parts of
+    their own, which are compared with those of the others only: they are linked already.
+    """
+    sizes = (labelled.groupBy("signature", "component").agg(F.count("*").alias("n"))
+             .groupBy("signature").agg(F.sum("n").alias("members"),
+                                       F.max(F.struct("n", "component")).alias("main")))
+    few = F.col("members") <= part_members
+    # Parts 0 to mains - 1 are the largest component's, the others follow.
+    mains = F.when(few, 0).otherwise(F.ceil(F.col("main.n") / part_members)).cast("int")
+    others = F.when(few, 1).otherwise(
+        F.ceil((F.col("members") - F.col("main.n")) / part_members)).cast("int")
+    is_main = (F.col("mains") > 0) & (F.col("component") == F.col("main.component"))
+    dealt = F.xxhash64("node", F.lit("part"))
+    part = F.when(is_main, F.pmod(dealt, F.greatest("mains", F.lit(1)))).otherwise(
+        F.col("mains") + F.pmod(dealt, F.col("others")))
+    first = F.when(is_main, F.col("mains")).otherwise(0)
+    return (labelled.join(sizes.withColumn("mains", mains).withColumn("others", others), "signature")
+            .withColumn("part", part.cast("int"))
+            .withColumn("with", F.explode(F.sequence(first, F.col("mains") + F.col("others") - 1)))
+            .select(*labelled.columns, "part", F.least("part", "with").alias("low"),
+                    F.greatest("part", "with").alias("high")))
+
+
 def remaining_links(labelled: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) that join all components with similar members under a common signature.
 
     Similar sets of m and n elements differ in at most (m + n) / 7, and their sketches in no more
-    bits.  Pairs are compared in blocks inside a task: sketches first, then the sets of those that
-    pass, unless links of the same task join their components already.  A task thus gives fewer
-    links than it has components, however many members a signature has.
+    bits.  Members are dealt into parts, and each pair of parts is compared in blocks inside a task:
+    sketches first, then the sets of those that pass, unless links of the same task join their
+    components already.  A task thus gives fewer links than it has components, and holds two parts at
+    most, however many members a signature has.
     """
-    sketched = (labelled.join(sets, "node")
-                .repartition("signature").sortWithinPartitions("signature")
-                .select("signature", "node", "component", "size", "sketch", "shingles"))
+    pair = ["signature", "low", "high"]
+    sketched = (part_pairs(labelled, PART_MEMBERS).join(sets, "node")
+                .repartition(*pair).sortWithinPartitions(*pair)
+                .select(*pair, "part", "node", "component", "size", "sketch", "shingles"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         above: dict[int, int] = {}
@@ -220,17 +250,20 @@ def remaining_links(labelled: DataFrame, sets: DataFrame) -> DataFrame:
             return component
 
         def linked(rows: list[tuple]) -> Iterator[tuple[int, int]]:
-            nodes, groups, sizes, sketches, shingles = zip(*rows)
-            sizes = np.array(sizes)
+            parts, nodes, groups, sizes, sketches, shingles = zip(*rows)
+            parts, sizes = np.array(parts), np.array(sizes)
+            one_part = (parts == parts[0]).all()
             sketches = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(rows), -1)
             for i in range(0, len(rows), BLOCK):
                 for j in range(i, len(rows), BLOCK):
                     tops = np.array([top(g) for g in groups[i:i + BLOCK]])
                     others = np.array([top(g) for g in groups[j:j + BLOCK]])
+                    a, b = slice(i, i + BLOCK), slice(j, j + BLOCK)
                     near = tops[:, None] != others[None]
+                    if not one_part:  # pairs inside a part have a turn of their own
+                        near &= parts[a, None] != parts[None, b]
                     if not near.any():
                         continue
-                    a, b = slice(i, i + BLOCK), slice(j, j + BLOCK)
                     apart = np.zeros(near.shape, np.int64)
                     for word in range(sketches.shape[1]):
                         apart += np.bitwise_count(sketches[a, None, word] ^ sketches[None, b, word])
@@ -257,11 +290,11 @@ def remaining_links(labelled: DataFrame, sets: DataFrame) -> DataFrame:
 
         current, rows = None, []
         for batch in batches:
-            for signature, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if signature != current:
+            for signature, low, high, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if (signature, low, high) != current:
                     if len(rows) > 1:
                         yield found(rows)
-                    current, rows = signature, []
+                    current, rows = (signature, low, high), []
                 rows.append(row)
         yield found(rows)
 

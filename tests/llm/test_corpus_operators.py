@@ -84,6 +84,30 @@ def test_components_of_chains_and_stars(spark):
     assert similarity_join.components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_large_signature_groups_are_compared_in_parts(spark):
+    # One signature with a large component and many small ones, and one with few members.
+    members = ([(1, i, 0) for i in range(300)] + [(1, i, i // 2) for i in range(1000, 1150)]
+               + [(2, i, i) for i in range(5)])
+    rows = similarity_join.part_pairs(spark.createDataFrame(
+        members, "signature long, node long, component long"), part_members=50).collect()
+    tasks = {}
+    for r in rows:
+        tasks.setdefault((r["signature"], r["low"], r["high"]), []).append(r)
+    assert max(map(len, tasks.values())) < 200
+    met = Counter((s, *sorted((a["node"], b["node"]))) for (s, low, high), group in tasks.items()
+                  for a, b in itertools.combinations(group, 2)
+                  if a["component"] != b["component"] and (low == high or a["part"] != b["part"]))
+    assert met == Counter((s, *sorted((a, b))) for (s, a, c), (t, b, d) in itertools.combinations(members, 2)
+                          if s == t and c != d)
+
+
+def test_parts_give_the_same_groups(docs, monkeypatch):
+    wanted = sorted(map(str, similarity_join.link_similar(docs).collect()))
+    monkeypatch.setattr(similarity_join, "PIVOT_ROUNDS", 0)
+    monkeypatch.setattr(similarity_join, "PART_MEMBERS", 1)
+    assert sorted(map(str, similarity_join.link_similar(docs).collect())) == wanted
+
+
 def test_packing_is_whole_and_gapless(docs, empty, vocabulary):
     from tokenizers import Tokenizer
 
