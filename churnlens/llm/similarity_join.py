@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.batches import annotate
@@ -142,15 +142,12 @@ def components(links: DataFrame) -> DataFrame:
                                          F.least("a", "b").alias("v"))
     before = None
     for step in itertools.count():
-        # Counted while it is written, so that a step is one job.
-        state = Observation()
-        (edges.distinct().observe(state, F.count("*").alias("edges"),
-                                  F.sum(F.hash("u", "v").cast("long")).alias("hashes"))
-         .write.parquet(f"{folder}/{step}"))
+        edges.distinct().write.parquet(f"{folder}/{step}")
         edges = spark.read.parquet(f"{folder}/{step}")
-        if state.get == before or not state.get["edges"]:
+        state = edges.agg(F.count("*"), F.sum(F.hash("u", "v").cast("long"))).first()
+        if state == before or not state[0]:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before = state.get
+        before = state
         edges = tied(tied(edges, larger=True), larger=False)
 
 
