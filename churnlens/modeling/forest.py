@@ -201,11 +201,21 @@ def fit_forest(train: DataFrame, label: str = "outcome",
     return _wrap(model, classes, label, categorical, numeric)
 
 
+def without_summary(model):
+    """The same fitted model without its training summary.
+
+    Spark sends a model to its tasks.  A summary refers to the session, which may hold listeners
+    that can't be sent, such as those of an ``Observation``; copies leave it behind.
+    """
+    return model.copy()
+
+
 def _stage(model: PipelineModel, kind):
     return next(s for s in model.stages if isinstance(s, kind))
 
 
 def _wrap(model: PipelineModel, classes, label, categorical, numeric) -> FittedChurnModel:
+    model = without_summary(model)
     assembled = [*numeric, *(f"{c}_{MISSING_LEVEL if v is None else v}"
                              for c, values in _levels(model.stages[0]).items() for v in values)]
     selected = _stage(model, VarianceThresholdSelectorModel).selectedFeatures
@@ -287,7 +297,7 @@ def grid_search(train: DataFrame, grid: dict[str, dict[str, list]], label: str =
     def fold_auc(task: tuple[int, int]) -> float:
         fold, combo = task
         fit_rows, held_out = prepared[fold]
-        model = forest_stage(seed, params=combos[combo]).fit(fit_rows)
+        model = without_summary(forest_stage(seed, params=combos[combo]).fit(fit_rows))
         return evaluator.evaluate(model.transform(held_out))
 
     with ThreadPoolExecutor(max(1, parallelism)) as pool:

@@ -5,6 +5,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from churnlens.modeling import churn_models, registry
@@ -125,6 +126,15 @@ def test_forest_finds_planted_signal_and_round_trips(spark):
     assert all(r.feature == "x" for r in top if r.rank == 1)
 
 
+def test_forest_scores_after_an_observation(spark):
+    df = _planted(spark, 100)
+    model = fit_forest(df, num_trees=3, max_depth=2)
+    seen = Observation()
+    df.observe(seen, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get == {"n": 100}
+    assert len(score_classes(model, df).collect()) == 100
+
+
 def test_grid_search_ranks_every_combination(spark):
     df = _planted(spark, 300)
     model, metrics = grid_search(df, {"forest": {"numTrees": [5, 10], "maxDepth": [3]},
@@ -204,8 +214,8 @@ def test_grid_search_equals_whole_pipeline_fitted_per_fold(spark):
                   "numTrees": 1}
         aucs = []
         for fold in range(3):
-            model = fo.build_pipeline(encoder, numeric, forest_params=params).fit(
-                data.where(F.col("fold") != fold))
+            model = fo.without_summary(fo.build_pipeline(encoder, numeric, forest_params=params).fit(
+                data.where(F.col("fold") != fold)))
             aucs.append(evaluator.evaluate(model.transform(data.where(F.col("fold") == fold))))
         name = json.dumps({f"forest.{k}": v for k, v in params.items()}, sort_keys=True)
         row = metrics.where(F.col("params") == name).first()
