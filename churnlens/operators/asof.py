@@ -141,24 +141,27 @@ def on_cutoffs_from(df: DataFrame, date: Column | str, cal: Calendar) -> DataFra
 
 def running_totals(partials: DataFrame, keys: Sequence[str], cal: Calendar,
                    sums: Sequence[str] = (), mins: Sequence[str] = (),
-                   maxs: Sequence[str] = ()) -> DataFrame:
+                   maxs: Sequence[str] = (), own: Sequence[str] = ()) -> DataFrame:
     """Carry per-(key, cutoff) partial aggregates forward to every later cutoff.
 
     ``partials`` holds at most one row per (keys, cutoff), the aggregate of the
     rows assigned to that cutoff.  The result has one row per key and cutoff
     from the key's first cutoff on, with running sums, minima and maxima.  The
-    window sees at most ``len(cal)`` rows per key.
+    window sees at most ``len(cal)`` rows per key.  Columns named in ``own``
+    hold for their row's cutoff alone and are null where it is only carried on.
     """
     w = Window.partitionBy(*keys).orderBy(CUTOFF)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     values = ([F.sum(c).over(upto).alias(c) for c in sums]
               + [F.min(c).over(upto).alias(c) for c in mins]
               + [F.max(c).over(upto).alias(c) for c in maxs])
-    sparse = partials.select(*keys, CUTOFF, *values,
+    sparse = partials.select(*keys, F.col(CUTOFF).alias("_own_cutoff"), *values, *own,
                              F.lead(CUTOFF).over(w).alias("_next_cutoff"))
     hi = F.coalesce(F.date_sub(F.col("_next_cutoff"), 1), F.lit(cal.last))
-    return (sparse.withColumn(CUTOFF, F.explode(cal.between(F.col(CUTOFF), hi)))
-                  .drop("_next_cutoff"))
+    dense = sparse.withColumn(CUTOFF, F.explode(cal.between(F.col("_own_cutoff"), hi)))
+    return dense.select(*keys, CUTOFF, *sums, *mins, *maxs,
+                        *[F.when(F.col(CUTOFF) == F.col("_own_cutoff"), F.col(c)).alias(c)
+                          for c in own])
 
 
 def lifetime_totals(df: DataFrame, keys: Sequence[str], date: Column | str, cal: Calendar,
@@ -176,6 +179,42 @@ def lifetime_totals(df: DataFrame, keys: Sequence[str], date: Column | str, cal:
     return running_totals(partials, keys, cal, sums, mins, maxs)
 
 
+def horizon_totals(df: DataFrame, keys: Sequence[str], start: Column | str, cal: Calendar,
+                   trailing: dict[str, int], recent: Sequence[str] = (),
+                   distinct: dict[str, str] | None = None, anchor: Column | str | None = None,
+                   sums: Sequence[str] = (), mins: Sequence[str] = (),
+                   maxs: Sequence[str] = ()) -> DataFrame:
+    """:func:`lifetime_totals` and :func:`trailing_totals` of several windows in one pass.
+
+    ``trailing`` maps a suffix to a number of days.  For each, the sums of the columns ``recent`` and
+    the distinct values counted by ``distinct`` get columns of their names with the suffix.  They are
+    null at cutoffs whose window holds no row (a distinct count may be 0 instead).  The source is read
+    and shuffled once: a row is copied only to the cutoffs whose longest window holds it.
+    """
+    since, day = F.to_date(_col(start)), F.to_date(_col(start if anchor is None else anchor))
+    placed = (df.where(since <= F.lit(cal.last))
+              .withColumns({"_first": cal.first_on_or_after(since), "_day": day})
+              .withColumn(CUTOFF, F.explode(cal.between(F.col("_first"), F.greatest(
+                  F.col("_first"), F.date_add("_day", max(trailing.values())))))))
+    is_first = F.col(CUTOFF) == F.col("_first")
+    aggs = [f(F.when(is_first, F.col(c))).alias(c)
+            for f, columns in ((F.sum, sums), (F.min, mins), (F.max, maxs)) for c in columns]
+    own = []
+    for suffix, days in trailing.items():
+        inside = F.datediff(F.col(CUTOFF), F.col("_day")) <= days
+        aggs += [F.sum(F.when(inside, F.col(c))).alias(f"{c}{suffix}") for c in recent]
+        aggs += [F.count_distinct(F.when(inside, F.col(c))).alias(f"{name}{suffix}")
+                 for name, c in (distinct or {}).items()]
+        own += [f"{c}{suffix}" for c in (*recent, *(distinct or {}))]
+    return running_totals(placed.groupBy(*keys, CUTOFF).agg(*aggs), keys, cal, sums, mins, maxs, own)
+
+
+def first_of(keys: Sequence[str], wanted: Column, *order: Column | str) -> Column:
+    """Whether a row is the first wanted one of its keys; counting these counts distinct keys."""
+    among = Window.partitionBy(*keys).orderBy(F.when(wanted, 0).otherwise(1), *order)
+    return wanted & (F.row_number().over(among) == 1)
+
+
 def trailing_totals(df: DataFrame, keys: Sequence[str], start: Column | str,
                     anchor: Column | str, days: int, cal: Calendar,
                     sums: Sequence[str] = (), distinct: dict[str, str] | None = None) -> DataFrame:

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from churnlens.functions import json_text, quoted_token
 from churnlens.operators.asof import (
-    CUTOFF, Calendar, latest_values, lifetime_totals, trailing_totals)
+    CUTOFF, Calendar, first_of, horizon_totals, latest_values, lifetime_totals)
 from churnlens.plans.calendar import ACTIVITY_FLOOR, WEEKLY_CUTOFFS, WEEKLY_CUTOFFS_SQL
 from churnlens.sources.tables import SourceTables
 
 USER = "internal_user_id"
 WEEK_DAYS = 7
 MONTH_DAYS = 28
+HORIZONS = {"_week": WEEK_DAYS, "_month": MONTH_DAYS}
 
 # Taste tags that become dislike flags, as written in preference updates.
 DISLIKE_TOKENS = ("beef", "fish", "lamb", "pork", "poultry", "shellfish", "vegetarian")
@@ -67,11 +68,6 @@ def _since(ts: str, floor: dt.date | None) -> Column:
     return F.lit(True) if floor is None else F.to_date(ts) >= F.lit(floor)
 
 
-def _suffixed(df: DataFrame, names, suffix: str) -> DataFrame:
-    return df.select(CUTOFF, *[c for c in df.columns if c not in names and c != CUTOFF],
-                     *[F.col(n).alias(f"{n}{suffix}") for n in names])
-
-
 # --------------------------------------------------------------------------- preferences
 
 def preference_flags(track_events: DataFrame, cal: Calendar) -> DataFrame:
@@ -118,11 +114,7 @@ def referral_features(referral_invites: DataFrame, cal: Calendar) -> DataFrame:
                  none, none, one))).alias("f"))
     facts = facts.select(USER, "f.*").where(F.col("start").isNotNull())
     measures = ["earned", "sent", "redeemed"]
-    total = lifetime_totals(facts, [USER], "start", cal, sums=measures)
-    week = trailing_totals(facts, [USER], "start", "anchor", WEEK_DAYS, cal, sums=measures)
-    month = trailing_totals(facts, [USER], "start", "anchor", MONTH_DAYS, cal, sums=measures)
-    out = (total.join(_suffixed(week, measures, "_week"), [CUTOFF, USER], "left")
-           .join(_suffixed(month, measures, "_month"), [CUTOFF, USER], "left"))
+    out = horizon_totals(facts, [USER], "start", cal, HORIZONS, measures, anchor="anchor", sums=measures)
     cols = [F.coalesce(m, F.lit(0)).cast("bigint").alias(f"referrals_{m}_total")
             for m in measures]
     for h in ("week", "month"):
@@ -161,11 +153,7 @@ def rating_features(reviews: DataFrame, members: DataFrame, cal: Calendar,
     horizon = stars + ["total_rating_count", "total_review_count"]
     lifetime = horizon + ["total_star_ratings_on_website", "total_star_ratings_on_mobile",
                           "total_reviews_on_website", "total_reviews_on_mobile"]
-    total = lifetime_totals(facts, [USER], "day", cal, sums=lifetime)
-    week = trailing_totals(facts, [USER], "day", "day", WEEK_DAYS, cal, sums=horizon)
-    month = trailing_totals(facts, [USER], "day", "day", MONTH_DAYS, cal, sums=horizon)
-    out = (total.join(_suffixed(week, horizon, "_week"), [CUTOFF, USER], "left")
-           .join(_suffixed(month, horizon, "_month"), [CUTOFF, USER], "left"))
+    out = horizon_totals(facts, [USER], "day", cal, HORIZONS, horizon, sums=lifetime)
 
     def star(n):
         return F.when(F.col(n) > 0, F.col(n)).cast("bigint")
@@ -192,15 +180,9 @@ def credit_features(credit_events: DataFrame, cal: Calendar,
               "referral": REFERRAL_CREDIT_TYPES}
     daily = (credit_events.where(_since("created_at", floor) & (amount > 0))
              .groupBy(F.col("user_id").alias(USER), F.to_date("created_at").alias("day"))
-             .agg(F.count(F.lit(1)).alias("_rows"),
-                  *[F.sum(F.when(kind.isin(list(types)), amount)).alias(g)
+             .agg(*[F.sum(F.when(kind.isin(list(types)), amount)).alias(g)
                     for g, types in groups.items()]))
-    total = lifetime_totals(daily, [USER], "day", cal, sums=["_rows", *groups])
-    short = ["cx", "marketing"]
-    week = trailing_totals(daily, [USER], "day", "day", WEEK_DAYS, cal, sums=short)
-    month = trailing_totals(daily, [USER], "day", "day", MONTH_DAYS, cal, sums=short)
-    out = (total.join(_suffixed(week, short, "_week"), [CUTOFF, USER], "left")
-           .join(_suffixed(month, short, "_month"), [CUTOFF, USER], "left"))
+    out = horizon_totals(daily, [USER], "day", cal, HORIZONS, ["cx", "marketing"], sums=[*groups])
     money = "decimal(28,2)"
     return out.select(
         CUTOFF, USER,
@@ -223,25 +205,14 @@ def service_issue_features(service_logs: DataFrame, issue_groups: DataFrame, cal
             .join(lookup, F.lower("reported_issue") == F.col("_issue"))
             .select(USER, "internal_menu_order_id", "issue_feature",
                     F.to_date("logged_at").alias("day")))
-    feature = F.col("issue_feature")
+    feature, box = F.col("issue_feature"), F.col("internal_menu_order_id")
+    first_of_box = first_of([USER, "internal_menu_order_id"], box.isNotNull(), "day")
     facts = logs.select(USER, "day", "internal_menu_order_id",
-                        F.lit(1).cast("bigint").alias("_rows"),
+                        _one_if(first_of_box).alias("boxes_with_issues"),
                         *[_one_if(feature == s).alias(s) for s in ISSUE_STEMS])
-    first_box = (logs.where(F.col("internal_menu_order_id").isNotNull())
-                 .groupBy(USER, "internal_menu_order_id").agg(F.min("day").alias("day"))
-                 .select(USER, "day", F.lit(1).cast("bigint").alias("boxes_with_issues")))
-    stems = list(ISSUE_STEMS)
-    total = lifetime_totals(
-        facts.drop("internal_menu_order_id").unionByName(first_box, allowMissingColumns=True),
-        [USER], "day", cal, sums=["_rows", "boxes_with_issues", *stems])
-    horizons = {}
-    for h, days in (("month", MONTH_DAYS), ("week", WEEK_DAYS)):
-        t = trailing_totals(facts, [USER], "day", "day", days, cal, sums=stems,
-                            distinct={"boxes_with_issues": "internal_menu_order_id"})
-        horizons[h] = _suffixed(t, ["boxes_with_issues", *stems], f"_{h}")
-    out = (total.where(F.col("_rows").isNotNull())
-           .join(horizons["month"], [CUTOFF, USER], "left")
-           .join(horizons["week"], [CUTOFF, USER], "left"))
+    out = horizon_totals(facts, [USER], "day", cal, HORIZONS, ISSUE_STEMS,
+                         {"boxes_with_issues": "internal_menu_order_id"},
+                         sums=["boxes_with_issues", *ISSUE_STEMS])
 
     def count(name):
         return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
