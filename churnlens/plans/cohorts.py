@@ -131,31 +131,41 @@ def eligible_members_by_fold(members: DataFrame, subscription_events: DataFrame,
 
 # --------------------------------------------------------------------------- snapshot members
 
-def snapshot_members(members: DataFrame, subscription_events: DataFrame,
-                     menu_boxes: DataFrame, member_discounts: DataFrame,
-                     cal: Calendar, staff_domain: str = STAFF_DOMAIN) -> DataFrame:
-    """Members who get a feature-snapshot row at each cutoff.
+def snapshot_candidates(members: DataFrame, subscription_events: DataFrame,
+                        member_discounts: DataFrame, cal: Calendar,
+                        staff_domain: str = STAFF_DOMAIN) -> DataFrame:
+    """Members who get a feature-snapshot row at each cutoff if they had a delivery by then.
 
-    Active by change code, subscribed before the cutoff's midnight, with a
-    shipped normal box by the cutoff, no employee discount, not staff.
+    Active by change code, subscribed before the cutoff's midnight, no
+    employee discount, not staff.
     """
     active = active_members_by_code(subscription_events, cal)
-    delivered = first_time_on_cutoffs(
-        menu_boxes.where((F.col("status") == "shipped")
-                         & (F.col("delivery_schedule_type") == "normal")),
-        [USER], "delivery_date", cal)
     people = (members.where(not_staff_email("email", staff_domain)
                             & F.col("source_created_at").isNotNull())
               .select(USER, "source_created_at"))
     excluded = (discount_exclusions(member_discounts, cal, SNAPSHOT_EXCLUDED)
                 .withColumnRenamed("user_id", USER))
-    return (active.join(delivered, [CUTOFF, USER])
-            .join(people, USER)
+    return (active.join(people, USER)
             .where(F.col("source_created_at") <= F.col(CUTOFF).cast("timestamp_ntz"))
             .join(excluded, [CUTOFF, USER], "left_anti")
             .select(CUTOFF, USER))
 
 
+def snapshot_members(members: DataFrame, subscription_events: DataFrame,
+                     menu_boxes: DataFrame, member_discounts: DataFrame,
+                     cal: Calendar, staff_domain: str = STAFF_DOMAIN) -> DataFrame:
+    """Members who get a feature-snapshot row at each cutoff.
+
+    The candidates with a shipped normal box by the cutoff.
+    """
+    delivered = first_time_on_cutoffs(
+        menu_boxes.where((F.col("status") == "shipped")
+                         & (F.col("delivery_schedule_type") == "normal")),
+        [USER], "delivery_date", cal)
+    return snapshot_candidates(members, subscription_events, member_discounts, cal,
+                               staff_domain).join(delivered, [CUTOFF, USER])
+
+
 def _present_later(rows: DataFrame, key: str, offset: int) -> DataFrame:
     """Add ``_later``: whether the key also has a row exactly ``offset`` days after this one.
 

@@ -1,21 +1,21 @@
 """Feature blocks over weekly box slots: delivery history, order and recipe measures, defaults.
 
-Every block is a function of the boxes table and a calendar.  Lifetime
-measures are placed on the first cutoff on or after their date and carried
-forward (:mod:`churnlens.operators.asof`), so the boxes table is scanned once
-however many cutoffs are asked for.
+Every block is a function of the boxes table and a calendar.  Order, early
+order, tenure and default-address measures all come from one rollup,
+:func:`box_totals`, so a snapshot with every block scans the boxes for them
+once, however many cutoffs are asked for.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import day_diff, week_diff, weekday_name
 from churnlens.operators.asof import (
-    CUTOFF, Calendar, lifetime_totals, on_cutoffs_from, trailing_totals)
+    CUTOFF, Calendar, first_of, horizon_totals, lifetime_totals, on_cutoffs_from)
 from churnlens.plans.calendar import ACTIVITY_FLOOR, WEEKLY_CUTOFFS, WEEKLY_CUTOFFS_SQL
 from churnlens.sources.tables import SourceTables
 
@@ -29,6 +29,7 @@ def _shipped() -> F.Column:
 def _normal() -> F.Column:
     return F.col("delivery_schedule_type") == "normal"
 
+
 MONTH_DAYS = 28
 
 
@@ -36,13 +37,17 @@ def _one_if(cond) -> F.Column:
     return F.when(cond, F.lit(1).cast("bigint"))
 
 
+def _delivery_dates() -> dict[str, F.Column]:
+    """What a shipped normal box adds to the delivery history: two minima and a maximum."""
+    return {"first_delivery_date": F.col("delivery_date"),
+            "first_order_billed_date": F.to_date("menu_order_placed"),
+            "most_recent_delivery_date": F.col("delivery_date")}
+
+
 def delivery_cohorts(menu_boxes: DataFrame, cal: Calendar) -> DataFrame:
     """First and latest delivery date and first billing date of shipped normal boxes by T."""
     rows = menu_boxes.where(_shipped() & _normal()).select(
-        USER, "delivery_date",
-        F.col("delivery_date").alias("first_delivery_date"),
-        F.col("delivery_date").alias("most_recent_delivery_date"),
-        F.to_date("menu_order_placed").alias("first_order_billed_date"))
+        USER, "delivery_date", *[c.alias(n) for n, c in _delivery_dates().items()])
     out = lifetime_totals(rows, [USER], "delivery_date", cal,
                           mins=["first_delivery_date", "first_order_billed_date"],
                           maxs=["most_recent_delivery_date"])
@@ -50,190 +55,196 @@ def delivery_cohorts(menu_boxes: DataFrame, cal: Calendar) -> DataFrame:
                       "most_recent_delivery_date")
 
 
-def _slot_dates(menu_boxes: DataFrame, statuses: bool = True) -> DataFrame:
-    """Earliest normal box date per (member, schedule[, status]); it never changes with T."""
-    keys = [USER, "delivery_schedule_name"] + (["status"] if statuses else [])
-    return (menu_boxes.where(_normal()).groupBy(*keys)
-            .agg(F.min("delivery_date").alias("slot_date")))
-
-
 def box_slots(menu_boxes: DataFrame, cal: Calendar) -> DataFrame:
     """Per member, schedule name and status: the earliest normal box date on or before T.
 
     The earliest date of a group is fixed once it exists, so the group is
     computed once and placed on every cutoff from that date on.
     """
-    slots = _slot_dates(menu_boxes)
+    slots = (menu_boxes.where(_normal()).groupBy(USER, "delivery_schedule_name", "status")
+             .agg(F.min("delivery_date").alias("slot_date")))
     return (on_cutoffs_from(slots, "slot_date", cal)
             .select(CUTOFF, USER, "delivery_schedule_name", "status",
                     F.col("slot_date").alias("delivery_date")))
 
 
+def _earliest(wanted: F.Column, *keys: str) -> F.Column:
+    return F.min(F.when(wanted, F.col("delivery_date"))).over(Window.partitionBy(USER, *keys))
+
+
+def box_history(menu_boxes: DataFrame) -> DataFrame:
+    """The boxes with what follows from a member's other boxes; it never changes with T.
+
+    Boxes are dealt by member once; every window then works inside a task.  Columns that a caller
+    doesn't use cost nothing.
+    """
+    date, delivered = F.col("delivery_date"), _shipped() & _normal()
+    place = F.struct("shipping_city", "shipping_state", "shipping_zip_code")
+    schedule = "delivery_schedule_name"
+    return menu_boxes.repartition(USER).withColumns({
+        "_first_date": _earliest(delivered),
+        "_slot_date": _earliest(_normal(), schedule, "status"),
+        "_shipped_slot_date": _earliest(delivered, schedule),
+        # One box for each schedule that a member had delivered: the earliest.
+        "_opens_schedule": first_of([USER, schedule], delivered & date.isNotNull(), "delivery_date"),
+        # The first box (smallest id) of each member and date supplies the address.
+        "_place": F.min_by(place, "internal_menu_order_id").over(
+            Window.partitionBy(USER, "delivery_date"))})
+
+
+def _order_measures() -> dict[str, F.Column]:
+    """What a box on its schedule's first slot date adds to the order measures."""
+    plates = {k: F.col(f"num_{k}_portion_main_plates") > 0 for k in (2, 3, 4)}
+    of_shipped = {
+        "num_deliveries": F.lit(1).cast("bigint"),
+        "_transit_sum": F.col("transit_time").cast("bigint"),
+        "_transit_n": _one_if(F.col("transit_time").isNotNull()),
+        "total_gov": F.col("gov"),
+        "_gov_n": _one_if(F.col("gov").isNotNull()),
+        "total_subscription_plates": F.col("subscription_plates").cast("bigint"),
+        "_plates_n": _one_if(F.col("subscription_plates").isNotNull()),
+        "total_dessert_plates": F.col("dessert_plates").cast("bigint"),
+        **{f"num_{k}_serving_boxes": _one_if(some) for k, some in plates.items()},
+        "num_addresses_delivered": _one_if(F.col("_new_address"))}
+    return {"_rows": F.lit(1).cast("bigint"), "num_canceled_orders": _one_if(F.col("status") == "canceled"),
+            **{name: F.when(_shipped(), value) for name, value in of_shipped.items()}}
+
+
+def box_totals(menu_boxes: DataFrame, cal: Calendar, floor: dt.date = ACTIVITY_FLOOR,
+               dates: tuple[str, ...] = ("delivery_date", "locked_at")) -> DataFrame:
+    """Every lifetime and four-week total over boxes, one row per member and cutoff.
+
+    A box counts from its delivery date on, and for the default day and address from the date it was
+    locked; ``dates`` leaves out one of the two.  The features are read off with
+    :func:`tenure_days`, :func:`early_orders`, :func:`orders` and :func:`default_places`.
+    """
+    date, delivered = F.col("delivery_date"), _shipped() & _normal()
+    on_slot = ((date == F.col("_slot_date")) & (date >= F.lit(floor)) & F.col(USER).isNotNull()
+               & F.col("delivery_schedule_name").isNotNull() & F.col("status").isNotNull())
+    boxes = box_history(menu_boxes).withColumn("_on_slot", on_slot)
+    address = F.when(F.col("_on_slot") & _shipped(),
+                     F.concat("shipping_address_line_1", "shipping_zip_code"))
+    boxes = boxes.withColumn("_address", address)
+    boxes = boxes.withColumn("_new_address", first_of(
+        [USER, "_address"], F.col("_address").isNotNull(), "delivery_date"))
+    weeks = week_diff(F.col("_first_date"), date)
+    by_delivery = {
+        **{n: F.when(delivered, c) for n, c in _delivery_dates().items()},
+        "num_boxes_first_4_weeks": _one_if(F.col("_opens_schedule") & (weeks < 4)),
+        "ordered_week_4": _one_if(F.col("_opens_schedule") & (weeks == 3)),
+        **{n: F.when(F.col("_on_slot"), c) for n, c in _order_measures().items()},
+        "_address": F.col("_address")}
+    by_lock = {
+        "_locks": F.lit(1).cast("bigint"),
+        "_day_date": F.when(~F.col("has_overridden_delivery_date"), date),
+        "_default": F.when(~F.col("has_overridden_shipping_address") & date.isNotNull(),
+                           F.struct("delivery_date", "_place"))}
+    counts_from = F.col("_counts_from")
+    facts = boxes.withColumn("_counts_from", F.explode(F.array(*map(F.lit, dates)))).select(
+        USER, F.when(counts_from == "locked_at", F.to_date("locked_at")).otherwise(date).alias("_start"),
+        *[F.when(counts_from == "delivery_date", c).alias(n) for n, c in by_delivery.items()],
+        *[F.when(counts_from == "locked_at", c).alias(n) for n, c in by_lock.items()])
+    return horizon_totals(
+        facts, [USER], "_start", cal, {"_month": MONTH_DAYS},
+        ["num_deliveries", "num_canceled_orders", "total_gov", "_gov_n", "total_dessert_plates"],
+        {"num_addresses_delivered": "_address"},
+        sums=["num_boxes_first_4_weeks", "ordered_week_4", *_order_measures(), "_locks"],
+        mins=["first_delivery_date", "first_order_billed_date"],
+        maxs=["most_recent_delivery_date", "_day_date", "_default"])
+
+
+def _mean(total: str, n: str) -> F.Column:
+    return F.col(total).cast("double") / F.col(n)
+
+
+def early_orders() -> list[F.Column]:
+    return [F.col("num_boxes_first_4_weeks"), F.col("ordered_week_4")]
+
+
+def orders() -> list[F.Column]:
+    """The eighteen order measures of a row of :func:`box_totals`; null without a counted box."""
+    return [
+        F.col("num_deliveries"), F.col("num_canceled_orders"),
+        F.when(F.col("_rows") > 0, F.coalesce("num_addresses_delivered", F.lit(0)))
+        .cast("bigint").alias("num_addresses_delivered"),
+        _mean("_transit_sum", "_transit_n").alias("avg_transit_time"),
+        F.col("total_gov").cast("decimal(28,2)").alias("total_gov"),
+        _mean("total_gov", "_gov_n").alias("avg_gov"),
+        F.col("total_subscription_plates"), F.col("total_dessert_plates"),
+        _mean("total_subscription_plates", "_plates_n").alias("avg_plates_per_box"),
+        *[F.col(f"num_{k}_serving_boxes") for k in (2, 3, 4)],
+        F.col("num_deliveries_month"), F.col("num_canceled_orders_month"),
+        F.when(F.col("_rows") > 0, F.coalesce("num_addresses_delivered_month", F.lit(0)))
+        .cast("bigint").alias("num_addresses_delivered_month"),
+        F.col("total_gov_month").cast("decimal(28,2)").alias("total_gov_month"),
+        _mean("total_gov_month", "_gov_n_month").alias("avg_gov_month"),
+        F.col("total_dessert_plates_month")]
+
+
+def default_places() -> list[F.Column]:
+    """Weekday of the default delivery day, and the default address's city, state and zip."""
+    place = F.col("_default._place")
+    return [weekday_name(F.col("_day_date")).alias("preferred_delivery_day"),
+            place.shipping_city.alias("city"), place.shipping_state.alias("state"),
+            place.shipping_zip_code.alias("zip_code")]
+
+
+def tenure_days() -> list[F.Column]:
+    """Days between a member's milestones and the delivery dates of :func:`delivery_cohorts`."""
+    first = F.col("first_delivery_date")
+    return [
+        day_diff("prospect_created_at", first).alias("days_from_email_submission_to_first_delivery"),
+        day_diff("source_created_at", first).alias("days_from_account_creation_to_first_delivery"),
+        day_diff("accepted_terms", first).alias("days_from_accepting_terms_to_first_delivery"),
+        day_diff("first_order_billed_date", first).alias("days_from_conversion_to_first_delivery"),
+        day_diff("most_recent_delivery_date", CUTOFF).alias("days_from_most_recent_delivery")]
+
+
 def early_order_rate(menu_boxes: DataFrame, cal: Calendar) -> DataFrame:
     """Shipped slots within four Sunday weeks of the first delivery, and those in week four."""
-    slots = (menu_boxes.where(_normal() & _shipped())
-             .groupBy(USER, "delivery_schedule_name")
-             .agg(F.min("delivery_date").alias("slot_date")))
-    first = slots.groupBy(USER).agg(F.min("slot_date").alias("first_date"))
-    weeks = week_diff(F.col("first_date"), F.col("slot_date"))
-    facts = slots.join(first, USER).select(
-        USER, "slot_date",
-        _one_if(weeks < 4).alias("num_boxes_first_4_weeks"),
-        _one_if(weeks == 3).alias("ordered_week_4"))
-    out = lifetime_totals(facts, [USER], "slot_date", cal,
-                          sums=["num_boxes_first_4_weeks", "ordered_week_4"])
-    return (out.where(F.col("num_boxes_first_4_weeks").isNotNull())
-            .select(CUTOFF, USER, "num_boxes_first_4_weeks", "ordered_week_4"))
-
-
-def _slot_boxes(menu_boxes: DataFrame, floor: dt.date, shipped_only: bool) -> DataFrame:
-    """Boxes of any type on a schedule's first slot date (dated on or after ``floor``).
-
-    With ``shipped_only`` the slots and the boxes are both shipped ones and
-    status is not part of the match; otherwise status must match too.
-    """
-    if shipped_only:
-        slots = (menu_boxes.where(_normal() & _shipped())
-                 .groupBy(USER, "delivery_schedule_name")
-                 .agg(F.min("delivery_date").alias("delivery_date")))
-        keys = [USER, "delivery_schedule_name", "delivery_date"]
-        boxes = menu_boxes.where(_shipped())
-    else:
-        slots = _slot_dates(menu_boxes).withColumnRenamed("slot_date", "delivery_date")
-        keys = [USER, "delivery_schedule_name", "delivery_date", "status"]
-        boxes = menu_boxes
-    slots = slots.where(F.col("delivery_date") >= F.lit(floor))
-    return boxes.join(slots, keys, "left_semi")
+    totals = box_totals(menu_boxes.where(_normal() & _shipped()), cal, dates=("delivery_date",))
+    return (totals.where(F.col("num_boxes_first_4_weeks").isNotNull())
+            .select(CUTOFF, USER, *early_orders()))
 
 
 def order_features(menu_boxes: DataFrame, cal: Calendar,
                    floor: dt.date = ACTIVITY_FLOOR) -> DataFrame:
     """Eighteen order measures over the boxes on each schedule's first slot date since ``floor``."""
-    b = _slot_boxes(menu_boxes, floor, shipped_only=False)
-    address = F.concat("shipping_address_line_1", "shipping_zip_code")
-    facts = b.select(
-        USER, "delivery_date",
-        F.lit(1).cast("bigint").alias("_rows"),
-        _one_if(_shipped()).alias("num_deliveries"),
-        _one_if(F.col("status") == "canceled").alias("num_canceled_orders"),
-        F.when(_shipped(), F.col("transit_time").cast("bigint")).alias("_transit_sum"),
-        _one_if(_shipped() & F.col("transit_time").isNotNull()).alias("_transit_n"),
-        F.when(_shipped(), F.col("gov")).alias("total_gov"),
-        _one_if(_shipped() & F.col("gov").isNotNull()).alias("_gov_n"),
-        F.when(_shipped(), F.col("subscription_plates").cast("bigint")).alias("total_subscription_plates"),
-        _one_if(_shipped() & F.col("subscription_plates").isNotNull()).alias("_plates_n"),
-        F.when(_shipped(), F.col("dessert_plates").cast("bigint")).alias("total_dessert_plates"),
-        _one_if(_shipped() & (F.col("num_2_portion_main_plates") > 0)).alias("num_2_serving_boxes"),
-        _one_if(_shipped() & (F.col("num_3_portion_main_plates") > 0)).alias("num_3_serving_boxes"),
-        _one_if(_shipped() & (F.col("num_4_portion_main_plates") > 0)).alias("num_4_serving_boxes"),
-        F.when(_shipped(), address).alias("_address"),
-    )
-    # Distinct addresses over all time: count each address on its first shipped date.
-    first_address = (facts.where(F.col("_address").isNotNull())
-                     .groupBy(USER, "_address").agg(F.min("delivery_date").alias("delivery_date"))
-                     .select(USER, "delivery_date",
-                             F.lit(1).cast("bigint").alias("num_addresses_delivered")))
-    sums = ["_rows", "num_deliveries", "num_canceled_orders", "_transit_sum", "_transit_n",
-            "total_gov", "_gov_n", "total_subscription_plates", "_plates_n",
-            "total_dessert_plates", "num_2_serving_boxes", "num_3_serving_boxes",
-            "num_4_serving_boxes", "num_addresses_delivered"]
-    lifetime = lifetime_totals(
-        facts.drop("_address").unionByName(first_address, allowMissingColumns=True),
-        [USER], "delivery_date", cal, sums=sums)
-    month = trailing_totals(
-        facts, [USER], "delivery_date", "delivery_date", MONTH_DAYS, cal,
-        sums=["num_deliveries", "num_canceled_orders", "total_gov", "_gov_n",
-              "total_dessert_plates"],
-        distinct={"num_addresses_delivered_month": "_address"})
-    month = month.select(
-        CUTOFF, USER,
-        F.col("num_deliveries").alias("num_deliveries_month"),
-        F.col("num_canceled_orders").alias("num_canceled_orders_month"),
-        "num_addresses_delivered_month",
-        F.col("total_gov").alias("total_gov_month"),
-        F.col("_gov_n").alias("_gov_n_month"),
-        F.col("total_dessert_plates").alias("total_dessert_plates_month"))
-    out = lifetime.where(F.col("_rows").isNotNull()).join(month, [CUTOFF, USER], "left")
-
-    def mean(total, n):
-        return (F.col(total).cast("double") / F.col(n)).alias
-
-    return out.select(
-        CUTOFF, USER,
-        "num_deliveries", "num_canceled_orders",
-        F.coalesce("num_addresses_delivered", F.lit(0)).cast("bigint").alias("num_addresses_delivered"),
-        mean("_transit_sum", "_transit_n")("avg_transit_time"),
-        F.col("total_gov").cast("decimal(28,2)").alias("total_gov"),
-        mean("total_gov", "_gov_n")("avg_gov"),
-        "total_subscription_plates", "total_dessert_plates",
-        mean("total_subscription_plates", "_plates_n")("avg_plates_per_box"),
-        "num_2_serving_boxes", "num_3_serving_boxes", "num_4_serving_boxes",
-        "num_deliveries_month", "num_canceled_orders_month",
-        F.coalesce("num_addresses_delivered_month", F.lit(0)).cast("bigint")
-        .alias("num_addresses_delivered_month"),
-        F.col("total_gov_month").cast("decimal(28,2)").alias("total_gov_month"),
-        mean("total_gov_month", "_gov_n_month")("avg_gov_month"),
-        "total_dessert_plates_month",
-    )
+    totals = box_totals(menu_boxes, cal, floor, ("delivery_date",))
+    return totals.where(F.col("_rows").isNotNull()).select(CUTOFF, USER, *orders())
 
 
 def recipe_features(menu_boxes: DataFrame, box_recipes: DataFrame, cal: Calendar,
                     floor: dt.date = ACTIVITY_FLOOR) -> DataFrame:
     """Recipes ordered, distinct recipes and mean portion price in first-slot shipped boxes."""
-    b = _slot_boxes(menu_boxes, floor, shipped_only=True).select(
-        F.col("internal_menu_order_id").alias("menu_order_id"), USER, "delivery_date")
-    r = box_recipes.join(b, "menu_order_id")
-    facts = r.select(USER, "delivery_date",
-                     F.lit(1).cast("bigint").alias("total_recipes_ordered"),
-                     F.col("price_per_portion").alias("_price_sum"),
-                     _one_if(F.col("price_per_portion").isNotNull()).alias("_price_n"))
-    first_recipe = (r.groupBy(USER, "recipe_id").agg(F.min("delivery_date").alias("delivery_date"))
-                    .select(USER, "delivery_date",
-                            F.lit(1).cast("bigint").alias("distinct_recipes_ordered")))
-    out = lifetime_totals(facts.unionByName(first_recipe, allowMissingColumns=True),
-                          [USER], "delivery_date", cal,
+    date = F.col("delivery_date")
+    boxes = (box_history(menu_boxes.where(_shipped()))
+             .where((date == F.col("_shipped_slot_date")) & (date >= F.lit(floor))
+                    & F.col("delivery_schedule_name").isNotNull() & F.col(USER).isNotNull())
+             .select(F.col("internal_menu_order_id").alias("menu_order_id"), USER, "delivery_date"))
+    ordered = box_recipes.join(boxes, "menu_order_id")
+    facts = ordered.select(
+        USER, "delivery_date", F.lit(1).cast("bigint").alias("total_recipes_ordered"),
+        F.col("price_per_portion").alias("_price_sum"),
+        _one_if(F.col("price_per_portion").isNotNull()).alias("_price_n"),
+        _one_if(first_of([USER, "recipe_id"], F.lit(True), "delivery_date")).alias("distinct_recipes_ordered"))
+    out = lifetime_totals(facts, [USER], "delivery_date", cal,
                           sums=["total_recipes_ordered", "_price_sum", "_price_n",
                                 "distinct_recipes_ordered"])
-    return out.where(F.col("total_recipes_ordered").isNotNull()).select(
-        CUTOFF, USER, "total_recipes_ordered", "distinct_recipes_ordered",
-        (F.col("_price_sum").cast("double") / F.col("_price_n")).alias("avg_portion_price"))
+    return out.select(CUTOFF, USER, "total_recipes_ordered", "distinct_recipes_ordered",
+                      _mean("_price_sum", "_price_n").alias("avg_portion_price"))
 
 
 def tenure_features(members: DataFrame, menu_boxes: DataFrame, cal: Calendar) -> DataFrame:
     """Days from sign-up milestones to the first delivery, and days since the latest delivery."""
-    cohorts = delivery_cohorts(menu_boxes, cal)
     m = members.select(USER, "prospect_created_at", "source_created_at", "accepted_terms")
-    first = F.col("first_delivery_date")
-    return cohorts.join(m, USER).select(
-        CUTOFF, USER,
-        day_diff("prospect_created_at", first).alias("days_from_email_submission_to_first_delivery"),
-        day_diff("source_created_at", first).alias("days_from_account_creation_to_first_delivery"),
-        day_diff("accepted_terms", first).alias("days_from_accepting_terms_to_first_delivery"),
-        day_diff("first_order_billed_date", first).alias("days_from_conversion_to_first_delivery"),
-        day_diff("most_recent_delivery_date", CUTOFF).alias("days_from_most_recent_delivery"))
+    return delivery_cohorts(menu_boxes, cal).join(m, USER).select(CUTOFF, USER, *tenure_days())
 
 
 def delivery_defaults(menu_boxes: DataFrame, cal: Calendar) -> DataFrame:
     """Weekday of the latest locked box on its default day; city, state, zip at the default address."""
-    locked = menu_boxes.where(F.col("locked_at").isNotNull()).select(
-        USER, F.to_date("locked_at").alias("_locked"),
-        F.when(F.col("has_overridden_delivery_date") == F.lit(False), F.col("delivery_date"))
-        .alias("_day_date"),
-        F.when(F.col("has_overridden_shipping_address") == F.lit(False), F.col("delivery_date"))
-        .alias("_address_date"))
-    latest = lifetime_totals(locked, [USER], "_locked", cal, maxs=["_day_date", "_address_date"])
-    # The first box (smallest id) of each member and date supplies the address.
-    place = (menu_boxes.groupBy(USER, "delivery_date")
-             .agg(F.min_by(F.struct("shipping_city", "shipping_state", "shipping_zip_code"),
-                           "internal_menu_order_id").alias("_place")))
-    joined = latest.join(
-        place.withColumnRenamed("delivery_date", "_address_date"), [USER, "_address_date"], "left")
-    return joined.select(
-        CUTOFF, USER,
-        weekday_name(F.col("_day_date")).alias("preferred_delivery_day"),
-        F.col("_place.shipping_city").alias("city"),
-        F.col("_place.shipping_state").alias("state"),
-        F.col("_place.shipping_zip_code").alias("zip_code"))
+    totals = box_totals(menu_boxes, cal, dates=("locked_at",))
+    return totals.where(F.col("_locks").isNotNull()).select(CUTOFF, USER, *default_places())
 
 
 def census_by_zip(zip_census: DataFrame) -> DataFrame:

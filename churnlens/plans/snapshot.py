@@ -92,18 +92,24 @@ def feature_snapshot(t: SourceTables, cal: Calendar,
     Missing block rows leave nulls, except the columns in ``DEFAULTED``,
     which become 0 or false.  ``payment_profiles`` (user_id, updated_at,
     card_type) is optional; without it ``card_type`` is null.
+
+    One rollup of the boxes gives tenure, orders and default places, and says who had a delivery;
+    only the recipes need the boxes once more.
     """
-    spine = cohorts.snapshot_members(t.members, t.subscription_events, t.menu_boxes,
-                                     t.member_discounts, cal)
+    candidates = cohorts.snapshot_candidates(t.members, t.subscription_events, t.member_discounts, cal)
+    # Members with a shipped normal box have both.
+    delivered = F.col("first_delivery_date").isNotNull() & F.col("num_boxes_first_4_weeks").isNotNull()
+    milestones = t.members.select(USER, "prospect_created_at", "source_created_at", "accepted_terms")
+    history = (boxes.box_totals(t.menu_boxes, cal).where(delivered)
+               .join(milestones, USER)
+               .select(*KEYS, *boxes.tenure_days(), *boxes.early_orders(), *boxes.orders(),
+                       *boxes.default_places()))
+    history = boxes.with_demographics(history, t.zip_census).drop("zip_code", "fips")
     traits = activity.acquisition_traits(t.members)
-    places = boxes.with_demographics(boxes.delivery_defaults(t.menu_boxes, cal), t.zip_census)
     browse = activity.browse_activity(t.track_events, t.members, cal)
     actions = activity.action_activity(t.track_events, t.members, cal)
     blocks = [
-        ("inner", boxes.tenure_features(t.members, t.menu_boxes, cal)),
-        ("left", places.drop("zip_code", "fips")),
-        ("inner", boxes.early_order_rate(t.menu_boxes, cal)),
-        ("left", boxes.order_features(t.menu_boxes, cal)),
+        ("inner", history),
         ("left", boxes.recipe_features(t.menu_boxes, t.box_recipes, cal)),
         ("left", activity.preference_flags(t.track_events, cal)),
         ("left", activity.referral_features(t.referral_invites, cal)),
@@ -122,7 +128,7 @@ def feature_snapshot(t: SourceTables, cal: Calendar,
     ]
     if payment_profiles is not None:
         blocks.append(("left", payment_card(payment_profiles, cal)))
-    out = spine.join(traits, USER)
+    out = candidates.join(traits, USER)
     for how, block in blocks:
         out = out.join(block, KEYS, how)
     if payment_profiles is None:
