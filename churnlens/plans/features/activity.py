@@ -251,9 +251,9 @@ def member_events(track_events: DataFrame, members: DataFrame, keep: Column,
     if reduce is not None:
         reduced = reduce(reduced)
     ids = members.select(F.col("external_id").alias("_xid"), F.col(USER).alias("_mapped"))
-    web_part = (reduced.where(F.col("_uid").isNotNull())
+    web_part = (reduced.where(web)
                 .withColumn(USER, F.col("_uid")).drop("_uid", "_xid"))
-    app_part = (reduced.where(F.col("_xid").isNotNull()).join(ids, "_xid")
+    app_part = (reduced.where(app).join(ids, "_xid")
                 .withColumn(USER, F.col("_mapped")).drop("_uid", "_xid", "_mapped"))
     return web_part.unionByName(app_part)
 

@@ -80,9 +80,12 @@ def feature_columns(zip_census: DataFrame) -> list[str]:
             + CREDITS + ISSUES + APP_USE + census_columns(zip_census))
 
 
-def _platform(df: DataFrame, platform: str, renames: dict[str, str]) -> DataFrame:
-    return (df.where(F.col("platform") == platform)
-            .select(*KEYS, *[F.col(src).alias(dst) for src, dst in renames.items()]))
+def _by_platform(df: DataFrame, renames: dict[str, dict[str, str]]) -> DataFrame:
+    """One row per member and cutoff from one per platform; ``renames`` names each platform's columns."""
+    platform = F.col("platform")
+    return df.where(platform.isin(list(renames))).groupBy(*KEYS).agg(*[
+        F.max(F.when(platform == p, F.col(src))).alias(dst)
+        for p, columns in renames.items() for src, dst in columns.items()])
 
 
 def feature_snapshot(t: SourceTables, cal: Calendar,
@@ -106,8 +109,9 @@ def feature_snapshot(t: SourceTables, cal: Calendar,
                        *boxes.default_places()))
     history = boxes.with_demographics(history, t.zip_census).drop("zip_code", "fips")
     traits = activity.acquisition_traits(t.members)
-    browse = activity.browse_activity(t.track_events, t.members, cal)
-    actions = activity.action_activity(t.track_events, t.members, cal)
+    apps = t.track_events.where(F.col("platform") != "web")
+    browse = activity.browse_activity(apps, t.members, cal)
+    actions = activity.action_activity(apps, t.members, cal)
     blocks = [
         ("inner", history),
         ("left", boxes.recipe_features(t.menu_boxes, t.box_recipes, cal)),
@@ -116,15 +120,13 @@ def feature_snapshot(t: SourceTables, cal: Calendar,
         ("left", activity.rating_features(t.reviews, t.members, cal)),
         ("left", activity.credit_features(t.credit_events, cal)),
         ("left", activity.service_issue_features(t.service_logs, t.issue_groups, cal)),
-        ("left", _platform(browse, "android", {
+        ("left", _by_platform(browse, {"android": {
             "num_days_active": "num_days_using_android",
-            "days_since_last_visit": "num_days_since_last_android_visit"})),
-        ("left", _platform(actions, "android", {
-            "num_recipe_changes": "num_recipe_changes_on_android",
-            "num_skips": "num_skips_on_android", "num_unskips": "num_unskips_on_android"})),
-        ("left", _platform(actions, "ios", {
-            "num_recipe_changes": "num_recipe_changes_on_ios",
-            "num_skips": "num_skips_on_ios", "num_unskips": "num_unskips_on_ios"})),
+            "days_since_last_visit": "num_days_since_last_android_visit"}})),
+        ("left", _by_platform(actions, {p: {
+            "num_recipe_changes": f"num_recipe_changes_on_{p}",
+            "num_skips": f"num_skips_on_{p}", "num_unskips": f"num_unskips_on_{p}"}
+            for p in ("android", "ios")})),
     ]
     if payment_profiles is not None:
         blocks.append(("left", payment_card(payment_profiles, cal)))
