@@ -7,18 +7,36 @@ from collections.abc import Sequence
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import VarianceThresholdSelector
-from pyspark.ml.param.shared import HasInputCols, Param, Params, TypeConverters
+from pyspark.ml.feature import (
+    OneHotEncoder, StringIndexerModel, VarianceThresholdSelector, VectorAssembler)
+from pyspark.ml.param.shared import HasInputCols, HasOutputCol, Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MISSING_LEVEL = "nan"
-# Levels are kept as model parameters; more than this many per column is refused.
-MAX_LEVELS = 10_000
+# Suffix of a column that holds marked levels.
+LEVEL = "__level"
 
 
-class _DummyParams(HasInputCols):
+def marked_level(column: str) -> F.Column:
+    """A category's text with a sign before it, and another sign for null, so that neither can be
+    taken for the other."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("-"))
+
+
+def unmarked_level(marked: str) -> str | None:
+    return marked[1:] if marked.startswith("=") else None
+
+
+def indicator_name(column: str, level: str | None) -> str:
+    """``{column}_{level}``, and ``{column}_nan`` for null; the text ``nan`` itself gets quotes."""
+    if level is None:
+        return f"{column}_{MISSING_LEVEL}"
+    return f'{column}_"{level}"' if level == MISSING_LEVEL else f"{column}_{level}"
+
+
+class _DummyParams(HasInputCols, HasOutputCol):
     levels = Param(Params._dummy(), "levels",
                    "JSON object: column -> list of levels seen at fit time",
                    typeConverter=TypeConverters.toString)
@@ -27,18 +45,21 @@ class _DummyParams(HasInputCols):
 
     def __init__(self):
         super().__init__()
-        self._setDefault(levels="{}", dropInput=True)
+        self._setDefault(levels="{}", dropInput=True, outputCol="")
 
 
 class DummyEncoder(Estimator, _DummyParams, DefaultParamsReadable, DefaultParamsWritable):
-    """One 0/1 column per level seen at fit, plus ``{col}_nan`` for nulls.
+    """0/1 indicators of every level seen at fit, and of null.
 
-    Every level is kept (none is dropped as a baseline).  A level not seen at
-    fit gives all zeros.  Levels are compared as exact text.
+    Every level is kept (none is dropped as a baseline).  A level not seen at fit gives all zeros.
+    Levels are compared as exact text.  Each indicator is a column of its own (see
+    :func:`indicator_name`), or, with ``outputCol``, a place in one sparse vector, which suits columns
+    of very many levels; ``output_columns`` of the model names them in order.
     """
 
     @keyword_only
-    def __init__(self, *, inputCols: Sequence[str] | None = None, dropInput: bool = True):
+    def __init__(self, *, inputCols: Sequence[str] | None = None, dropInput: bool = True,
+                 outputCol: str = ""):
         super().__init__()
         kwargs = self._input_kwargs
         self._set(**kwargs)
@@ -47,25 +68,21 @@ class DummyEncoder(Estimator, _DummyParams, DefaultParamsReadable, DefaultParams
         cols = self.getInputCols()
         levels: dict[str, list[str]] = {c: [] for c in cols}
         if cols:
-            pairs = df.select(F.explode(F.array(*[
-                F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols
-            ])).alias("p")).select("p.*").where(F.col("v").isNotNull()).distinct()
-            counts = pairs.groupBy("c").count().collect()
-            too_many = [r["c"] for r in counts if r["count"] > MAX_LEVELS]
-            if too_many:
-                raise ValueError(f"more than {MAX_LEVELS} levels in {too_many}")
-            for r in pairs.collect():
+            # A model holds all its levels.
+            for r in df.select(F.explode(F.array(*[
+                    F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols
+                    ])).alias("p")).select("p.*").where(F.col("v").isNotNull()).distinct().collect():
                 levels[r["c"]].append(r["v"])
-        levels = {c: sorted(v) for c, v in levels.items()}
-        model = DummyEncoderModel(inputCols=cols, levels=json.dumps(levels),
-                                  dropInput=self.getOrDefault(self.dropInput))
+        model = DummyEncoderModel(inputCols=cols, dropInput=self.getOrDefault(self.dropInput),
+                                  levels=json.dumps({c: sorted(v) for c, v in levels.items()}),
+                                  outputCol=self.getOutputCol())
         return self._copyValues(model)
 
 
 class DummyEncoderModel(Model, _DummyParams, DefaultParamsReadable, DefaultParamsWritable):
     @keyword_only
     def __init__(self, *, inputCols: Sequence[str] | None = None, levels: str = "{}",
-                 dropInput: bool = True):
+                 dropInput: bool = True, outputCol: str = ""):
         super().__init__()
         kwargs = self._input_kwargs
         self._set(**kwargs)
@@ -74,18 +91,26 @@ class DummyEncoderModel(Model, _DummyParams, DefaultParamsReadable, DefaultParam
         return json.loads(self.getOrDefault(self.levels))
 
     def output_columns(self) -> list[str]:
-        return [f"{c}_{lvl}" for c, lvls in self.level_map().items()
-                for lvl in lvls + [MISSING_LEVEL]]
+        return [indicator_name(c, v) for c, levels in self.level_map().items() for v in [*levels, None]]
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        out = []
-        for c, lvls in self.level_map().items():
-            text = F.col(c).cast("string")
-            out += [F.when(text == F.lit(lvl), 1).otherwise(0).alias(f"{c}_{lvl}") for lvl in lvls]
-            out.append(F.when(F.col(c).isNull(), 1).otherwise(0).alias(f"{c}_{MISSING_LEVEL}"))
-        kept = [c for c in df.columns
-                if not (self.getOrDefault(self.dropInput) and c in self.level_map())]
-        return df.select(*kept, *out)
+        levels = self.level_map()
+        kept = [c for c in df.columns if not (self.getOrDefault(self.dropInput) and c in levels)]
+        if self.getOutputCol():
+            return self._with_vector(df, levels).select(*kept, self.getOutputCol())
+        return df.select(*kept, *[
+            F.when(F.col(c).cast("string").eqNullSafe(F.lit(v)), 1).otherwise(0).alias(indicator_name(c, v))
+            for c, values in levels.items() for v in [*values, None]])
+
+    def _with_vector(self, df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
+        texts, places, vectors = ([f"{c}{suffix}" for c in levels] for suffix in (LEVEL, "__place", "__vector"))
+        numbered = StringIndexerModel.from_arrays_of_labels(
+            [[*(f"={v}" for v in values), "-"] for values in levels.values()], inputCols=texts,
+            outputCols=places, handleInvalid="keep")
+        rows = numbered.transform(df.withColumns(dict(zip(texts, map(marked_level, levels)))))
+        # The numbers of levels come with the columns, so this fit reads no rows.
+        rows = OneHotEncoder(inputCols=places, outputCols=vectors).fit(rows).transform(rows)
+        return VectorAssembler(inputCols=vectors, outputCol=self.getOutputCol()).transform(rows)
 
 
 class _ImputerParams(HasInputCols):

@@ -1,13 +1,11 @@
 """Local explanations of many scored rows at once (LIME: Ribeiro, Singh and Guestrin, 2016).
 
-For every row to explain, ``n_samples`` perturbed copies are generated in
-Spark: numeric features are drawn from a normal with the training mean and
-standard deviation, categorical features from the training level shares.
-The copies are scored by the fitted pipeline, weighted by an exponential
-kernel of their distance to the row, and a weighted ridge regression per
-row gives each feature's local weight.  A row's copies stay in its task and
-are summed up there as they come, so nothing is shuffled.  Random draws come from hashes of (seed, key, sample,
-feature), so explanations do not depend on partitioning.
+For every row to explain, ``n_samples`` perturbed copies are generated: numeric features are drawn from
+a normal with the training mean and standard deviation, categorical features from the training level
+shares.  The copies are scored by the fitted pipeline, weighted by an exponential kernel of their
+distance to the row, and a weighted ridge regression per row gives each feature's local weight.  A row's
+copies stay in its task and are summed up there as they come, so nothing is shuffled.  Random draws are
+seeded by (seed, key), so explanations do not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -19,24 +17,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pyspark.ml.functions import vector_to_array
 
 from churnlens.modeling.forest import FittedChurnModel, prepared
 from churnlens.session import ship_package
 
-TWO_53 = float(2 ** 53)
-
-
-def _uniform(seed: int, keys: Sequence[str], sample: Column, salt: str) -> Column:
-    h = F.xxhash64(F.lit(seed), F.lit(salt), sample, *[F.col(k) for k in keys])
-    return (F.pmod(h, F.lit(2 ** 53)).cast("double") + 0.5) / F.lit(TWO_53)
-
-
-def _normal(seed: int, keys: Sequence[str], sample: Column, salt: str) -> Column:
-    u1 = _uniform(seed, keys, sample, salt + "/1")
-    u2 = _uniform(seed, keys, sample, salt + "/2")
-    return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
+# Values of perturbed copies that are drawn at once; bounds the memory of a task.
+VALUES_AT_ONCE = 2_000_000
 
 
 def _ridge_weights(moments: np.ndarray, alpha: float = 1.0) -> np.ndarray:
@@ -58,6 +47,21 @@ def _quartile_condition(c: str, value: Column, quartiles: Sequence[float] | None
     return text.otherwise(f"{c} > {quartiles[-1]:.6g}")
 
 
+def _level_shares(train: DataFrame, column: str, known: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The levels of a column that the model knows, null included, and their cumulative shares.
+
+    The model itself holds as many levels.
+    """
+    wanted = {None, *known}
+    counts = [(r["v"], r["count"]) for r in train.groupBy(F.col(column).cast("string").alias("v")).count()
+              .collect() if r["v"] in wanted] or [(None, 1)]
+    counts.sort(key=lambda pair: (pair[0] is None, pair[0] or ""))
+    levels = np.empty(len(counts), object)
+    levels[:] = [level for level, _ in counts]
+    edges = np.cumsum([n for _, n in counts], dtype=float)
+    return levels, edges / edges[-1]
+
+
 def explain_rows(model: FittedChurnModel, train: DataFrame, rows: DataFrame,
                  keys: Sequence[str] = ("internal_user_id", "input_date"), n_features: int = 5,
                  n_samples: int = 500, kernel_width: float | None = None,
@@ -76,69 +80,59 @@ def explain_rows(model: FittedChurnModel, train: DataFrame, rows: DataFrame,
                       *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in numeric],
                       *[F.percentile_approx(F.col(c).cast("double"), [0.25, 0.5, 0.75])
                         .alias(f"q_{c}") for c in numeric]).first()
-    means = {c: stats[f"m_{c}"] or 0.0 for c in numeric}
-    stds = {c: stats[f"s_{c}"] or 1.0 for c in numeric}
-    stds = {c: s if s > 0 else 1.0 for c, s in stds.items()}
-    levels = model.levels
-    shares = {}
-    for c in categorical:
-        counts = (train.groupBy(F.col(c).cast("string").alias("v")).count()
-                  .where(F.col("v").isNull() | F.col("v").isin(levels.get(c, []) or [""]))
-                  .collect())
-        total = sum(r["count"] for r in counts) or 1
-        shares[c] = sorted(((r["v"], r["count"] / total) for r in counts),
-                           key=lambda kv: (kv[0] is None, kv[0] or ""))
+    means = np.array([stats[f"m_{c}"] or 0.0 for c in numeric])
+    stds = np.array([stats[f"s_{c}"] or 1.0 for c in numeric])
+    shares = [_level_shares(train, c, model.levels[c]) for c in categorical]
     width = kernel_width or 0.75 * math.sqrt(len(features))
 
     # Few rows give many copies, so the rows are spread over all tasks first.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    base = rows.repartition(tasks, *keys).select(F.monotonically_increasing_id().alias("_row"), *keys, *features)
-    sample = F.col("_sample")
-    perturbed = base.withColumn("_sample", F.explode(F.sequence(F.lit(0), F.lit(n_samples - 1))))
-    cols, z = {}, []
-    for i, c in enumerate(numeric):
-        draw = F.lit(means[c]) + F.lit(stds[c]) * _normal(seed, keys, sample, c)
-        cols[c] = F.when(sample == 0, F.col(c).cast("double")).otherwise(draw)
-    for c in categorical:
-        u = _uniform(seed, keys, sample, c)
-        pick, edge = None, 0.0
-        for value, share in shares[c]:
-            edge += share
-            lit = F.lit(value).cast("string")
-            pick = F.when(u < edge, lit) if pick is None else pick.when(u < edge, lit)
-        pick = pick if pick is not None else F.lit(None).cast("string")
-        cols[c] = F.when(sample == 0, F.col(c).cast("string")).otherwise(pick)
-    original = {c: F.col(f"_orig_{c}") for c in features}
-    perturbed = (perturbed.withColumns({f"_orig_{c}": F.col(c) for c in features})
-                 .withColumns(cols))
-    # Interpretable representation: scaled numerics, and "same level as the row" for categories.
-    for i, c in enumerate(numeric):
-        value = F.coalesce(F.col(c).cast("double"), F.lit(means[c]))
-        z.append(((value - F.lit(means[c])) / F.lit(stds[c])).alias(f"_z_{i}"))
-    for j, c in enumerate(categorical):
-        same = F.col(c).eqNullSafe(original[c].cast("string"))
-        z.append(F.when(same, 1.0).otherwise(0.0).alias(f"_z_{len(numeric) + j}"))
-    row_z = ([(F.coalesce(original[c].cast("double"), F.lit(means[c])) - F.lit(means[c]))
-              / F.lit(stds[c]) for c in numeric]
-             + [F.lit(1.0) for _ in categorical])
-    distance = F.sqrt(sum(((zc - rz) ** 2 for zc, rz in zip(
-        [F.col(f"_z_{i}") for i in range(len(features))], row_z)), F.lit(0.0)))
     conditions = F.array(
-        *[_quartile_condition(c, original[c].cast("double"), stats[f"q_{c}"]) for c in numeric],
-        *[F.concat(F.lit(f"{c} = "), F.coalesce(original[c].cast("string"), F.lit("nan")))
+        *[_quartile_condition(c, F.col(c).cast("double"), stats[f"q_{c}"]) for c in numeric],
+        *[F.concat(F.lit(f"{c} = "), F.coalesce(F.col(c).cast("string"), F.lit("nan")))
           for c in categorical])
-    design = perturbed.select("_row", *keys, *features, *z,
-                              F.when(sample == 0, conditions).alias("_conditions"),
-                              *[original[c].alias(f"_orig_{c}") for c in features])
-    design = design.withColumn("_kernel", F.sqrt(F.exp(-(distance ** 2) / F.lit(width ** 2))))
+    base = rows.repartition(tasks, *keys).select(
+        F.monotonically_increasing_id().alias("_row"), F.xxhash64(F.lit(seed), *keys).alias("_seed"),
+        *keys, conditions.alias("_conditions"), *[F.col(c).cast("double").alias(c) for c in numeric],
+        *[F.col(c).cast("string").alias(c) for c in categorical])
+    ship_package(rows.sparkSession)
+
+    def perturbed(some: pd.DataFrame) -> pd.DataFrame:
+        """Each row and its copies, with their distances from it as kernel weights."""
+        draws = [np.random.default_rng(seed % 2 ** 64) for seed in some["_seed"].tolist()]
+        z = np.stack([d.standard_normal((n_samples, len(features))) for d in draws])
+        own = some[numeric].to_numpy(float)
+        values = means + stds * z[:, :, :len(numeric)]
+        values[:, 0], z[:, 0, :len(numeric)] = own, np.nan_to_num((own - means) / stds)
+        columns = {c: some[c].repeat(n_samples).to_numpy() for c in ("_row", *keys, "_conditions")}
+        columns |= {c: values[:, :, k].ravel() for k, c in enumerate(numeric)}
+        for k, (c, (levels, edges)) in enumerate(zip(categorical, shares), len(numeric)):
+            own_levels = np.array([None if pd.isna(v) else v for v in some[c]] + [None], object)[:-1, None]
+            # The level whose share of the training rows holds the draw, by binary search.
+            at = np.stack([d.random(n_samples) for d in draws])
+            chosen = levels[np.searchsorted(edges[:-1], at, side="right")]
+            chosen[:, :1] = own_levels
+            columns[c], z[:, :, k] = chosen.ravel(), chosen == own_levels
+        apart = z - np.concatenate([z[:, 0, :len(numeric)], np.ones((len(some), len(categorical)))], axis=1)[:, None]
+        columns["_kernel"] = np.sqrt(np.exp(-(apart ** 2).sum(axis=2) / width ** 2)).ravel()
+        columns["_z"] = list(z.reshape(-1, len(features)))
+        return pd.DataFrame(columns)
+
+    def perturb(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        together = max(1, VALUES_AT_ONCE // (n_samples * (len(features) + 1)))
+        for batch in batches:
+            for start in range(0, len(batch), together):
+                yield perturbed(batch.iloc[start:start + together])
+
+    copies = base.mapInPandas(perturb, T.StructType(
+        [f for f in base.schema.fields if f.name != "_seed"]
+        + [T.StructField("_kernel", T.DoubleType()), T.StructField("_z", T.ArrayType(T.DoubleType()))]))
     positive = len(model.classes) - 1
-    scored = model.pipeline.transform(prepared(design, numeric, categorical))
-    x = [f"_z_{i}" for i in range(len(features))]
-    payload = scored.select("_row", *keys, "_conditions", "_kernel", *x,
+    scored = model.pipeline.transform(prepared(copies, numeric, categorical))
+    payload = scored.select("_row", *keys, "_conditions", "_kernel", "_z",
                             vector_to_array("probability")[positive].alias("_target"))
     key_schema = ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{key_schema}, rank INT, feature STRING, condition STRING, weight DOUBLE"
-    ship_package(rows.sparkSession)
 
     def explained(row: dict, moments: np.ndarray) -> pd.DataFrame:
         weights = _ridge_weights(moments)
@@ -154,7 +148,7 @@ def explain_rows(model: FittedChurnModel, train: DataFrame, rows: DataFrame,
         for batch in batches:
             if batch.empty:
                 continue
-            terms = np.column_stack([np.ones(len(batch)), batch[[*x, "_target"]].to_numpy(float)])
+            terms = np.column_stack([np.ones(len(batch)), np.stack(batch["_z"]), batch["_target"]])
             weighted = terms * batch["_kernel"].to_numpy(float)[:, None]
             ids = batch["_row"].to_numpy()
             edges = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(ids)]

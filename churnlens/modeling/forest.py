@@ -27,16 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.modeling.encoders import (
-    MISSING_LEVEL, fitted_means, mean_imputer, variance_selector)
+    LEVEL, fitted_means, indicator_name, marked_level, mean_imputer, unmarked_level,
+    variance_selector)
 from churnlens.modeling.split import sorted_classes, stratified_folds
-from churnlens.operators.profile import categorical_columns
 
 SEED = 1100
 NUM_TREES = 50
 MAX_DEPTH = 8
 FOREST_NODE_MEMORY_MB = 1024
 IMPUTED = "__imputed"
-LEVEL, INDEX, INDICATORS = "__level", "__index", "__indicators"
+INDEX, INDICATORS = "__index", "__indicators"
 
 
 @dataclass
@@ -66,16 +66,13 @@ class FittedChurnModel:
 
 
 def feature_roles(df: DataFrame, exclude: Sequence[str]) -> tuple[list[str], list[str]]:
-    """Split the non-key, non-label columns into categorical and numeric ones."""
-    cols = [c for c in df.columns if c not in set(exclude)]
-    if not cols:
-        return [], []
-    chosen = set(categorical_columns(df, cols))
-    types = {f.name: f.dataType for f in df.schema.fields}
-    categorical = [c for c in cols if c in chosen]
-    numeric = [c for c in cols if c not in chosen
-               and isinstance(types[c], (T.NumericType, T.BooleanType))]
-    return categorical, numeric
+    """The categorical columns (texts) and the numeric ones (numbers and booleans), without keys and label.
+
+    Columns of other types are no features.
+    """
+    fields = [f for f in df.schema.fields if f.name not in set(exclude)]
+    return ([f.name for f in fields if isinstance(f.dataType, T.StringType)],
+            [f.name for f in fields if isinstance(f.dataType, (T.NumericType, T.BooleanType))])
 
 
 def label_index(label: str, classes: Sequence) -> F.Column:
@@ -90,19 +87,18 @@ def label_index(label: str, classes: Sequence) -> F.Column:
 def prepared(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
     """The columns that the pipeline reads.
 
-    Numeric features become double (booleans and decimals included).  Categories become text
-    with a sign before it, and null another sign, so that no text can be taken for null.
+    Numeric features become double (booleans and decimals included), and categories marked text
+    (see :func:`~churnlens.modeling.encoders.marked_level`).
     """
     return df.withColumns({
         **{c: F.col(c).cast("double") for c in numeric},
-        **{f"{c}{LEVEL}": F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-"))
-           for c in categorical}})
+        **{f"{c}{LEVEL}": marked_level(c) for c in categorical}})
 
 
 def _levels(stage) -> dict[str, list[str | None]]:
     if not isinstance(stage, StringIndexerModel):
         return {}
-    return {c.removesuffix(LEVEL): [v[1:] if v.startswith("=") else None for v in values]
+    return {c.removesuffix(LEVEL): [unmarked_level(v) for v in values]
             for c, values in zip(stage.getInputCols(), stage.labelsArray)}
 
 
@@ -216,7 +212,7 @@ def _stage(model: PipelineModel, kind):
 
 def _wrap(model: PipelineModel, classes, label, categorical, numeric) -> FittedChurnModel:
     model = without_summary(model)
-    assembled = [*numeric, *(f"{c}_{MISSING_LEVEL if v is None else v}"
+    assembled = [*numeric, *(indicator_name(c, v)
                              for c, values in _levels(model.stages[0]).items() for v in values)]
     selected = _stage(model, VarianceThresholdSelectorModel).selectedFeatures
     names = [assembled[i] for i in selected]

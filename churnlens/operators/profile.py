@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlens.session import run_folder
+
 # Names that look like letter-grade indicators are never categorical by the two-value rule.
 GRADE_SUFFIX = re.compile(r"_[ABCDF]$")
 
@@ -97,17 +99,26 @@ def categorical_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
 def category_levels(df: DataFrame, columns: Sequence[str], missing: str = "nan") -> DataFrame:
     """(column_name, level, code): distinct non-null levels plus ``missing``, coded by sorted text.
 
-    Codes are 0-based positions in ascending code-point order.  The ordering
-    window runs per column over its distinct levels only.
+    Codes are 0-based positions in ascending code-point order.  The levels are sorted over all tasks
+    and written with their places; what each task holds of each column is then counted, and these few
+    counts turn places into codes.  So no task holds all levels of a column, however many it has.
     """
+    spark = df.sparkSession
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level"))
-        for c in columns])).alias("p")).select("p.*")
-    levels = pairs.where(F.col("level").isNotNull()).distinct()
-    spark = df.sparkSession
-    levels = levels.unionByName(
-        spark.createDataFrame([(c, missing) for c in columns], "column_name STRING, level STRING")
-    ).distinct()
-    by_text = Window.partitionBy("column_name").orderBy("level")
-    return levels.select("column_name", "level",
-                         (F.row_number().over(by_text) - 1).cast("int").alias("code"))
+        for c in columns])).alias("p")).select("p.*").where(F.col("level").isNotNull())
+    absent = spark.createDataFrame([(c, missing) for c in columns], "column_name STRING, level STRING")
+    path = f"{run_folder(spark, 'levels')}/sorted"
+    # The id numbers the rows of each task in order; its upper bits are the task.
+    (pairs.union(absent).distinct().repartitionByRange("column_name", "level")
+     .sortWithinPartitions("column_name", "level")
+     .select("column_name", "level", F.monotonically_increasing_id().alias("place")).write.parquet(path))
+    ordered = spark.read.parquet(path).withColumn("task", F.shiftright("place", 33))
+    before = (Window.partitionBy("column_name").orderBy("task")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    shifts = (ordered.groupBy("column_name", "task")
+              .agg(F.count("*").alias("n"), F.min("place").alias("first"))
+              .select("column_name", "task", (F.coalesce(F.sum("n").over(before), F.lit(0))
+                                              - F.col("first")).alias("shift")))
+    return ordered.join(shifts, ["column_name", "task"]).select(
+        "column_name", "level", (F.col("place") + F.col("shift")).cast("int").alias("code"))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from churnlens.modeling import churn_models, registry
 from churnlens.modeling.encoders import DummyEncoder, MeanImputer, impute_missing
 from churnlens.modeling.explain import explain_rows
-from churnlens.modeling.forest import feature_importances, fit_forest, grid_search, score_classes
+from churnlens.modeling.forest import feature_importances, feature_roles, fit_forest, grid_search, score_classes
 from churnlens.modeling.matrix import ModelSpec, scoring_matrix, training_matrix
 from churnlens.modeling.split import binarize_labels, inverse_labels, stratified_split
-from churnlens.operators.profile import infer_categoricals
+from churnlens.operators.profile import category_levels, infer_categoricals
 from churnlens.plans.evaluation import roc_auc
 from churnlens.session import run_folder
 
@@ -28,6 +28,43 @@ def test_dummy_encoder_keeps_levels_and_zeroes_unseen(spark):
     assert [(r.c_a, r.c_b, r.c_nan) for r in out] == [(1, 0, 0), (0, 0, 0), (0, 0, 1)]
 
 
+def test_dummy_encoder_tells_null_from_the_text_nan(spark):
+    rows = spark.createDataFrame([(1, "nan"), (2, None), (3, "b")], "id INT, c STRING")
+    out = DummyEncoder(inputCols=["c"]).fit(rows).transform(rows).orderBy("id")
+    assert out.columns == ["id", "c_b", 'c_"nan"', "c_nan"]
+    assert [tuple(r)[1:] for r in out.collect()] == [(0, 1, 0), (0, 0, 1), (1, 0, 0)]
+
+
+def test_dummy_encoder_and_explanations_take_many_levels(spark):
+    # A text column made up for the test with 20,000 levels; the label depends on x alone.
+    rows = spark.range(20_001).select(
+        F.col("id").alias("internal_user_id"), F.lit(D).alias("input_date"), (F.col("id") % 2 == 0).alias("outcome"),
+        (F.col("id") % 2).cast("double").alias("x"), F.when(F.col("id") > 0, F.concat(F.lit("v"), "id")).alias("c"))
+    encoder = DummyEncoder(inputCols=["c"], outputCol="levels").fit(rows)
+    names = encoder.output_columns()
+    assert len(names) == 20_001 and names[-1] == "c_nan"
+    extra = rows.limit(0).union(spark.createDataFrame([(7, D, True, 0.0, "v7"), (8, D, True, 0.0, None),
+                                                       (9, D, True, 0.0, "unseen")], rows.schema))
+    found = {r.internal_user_id: [names[i] for i in r.levels.toArray().nonzero()[0]]
+             for r in encoder.transform(extra).collect()}
+    assert found == {7: ["c_v7"], 8: ["c_nan"], 9: []}
+    model = fit_forest(rows, num_trees=2, max_depth=2)
+    top = explain_rows(model, rows, extra, n_features=2, n_samples=50).collect()
+    assert len(top) == 6 and {r.feature for r in top} == {"x", "c"}
+
+
+def test_category_codes_over_many_tasks(spark):
+    levels = [f"l{i * 7919 % 30011}" for i in range(30_000)] + ["", "Z", "é", "nan"]
+    rows = spark.createDataFrame([(v, "one") for v in levels] + [(None, None)], "a STRING, b STRING").repartition(9)
+    got = {(r.column_name, r.level): r.code for r in category_levels(rows, ["a", "b"]).collect()}
+    assert got == {("a", v): i for i, v in enumerate(sorted(levels))} | {("b", "nan"): 0, ("b", "one"): 1}
+
+
+def test_roles_follow_column_types(spark):
+    df = spark.createDataFrame([(1, 0, True, "a", D)], "k INT, two INT, flag BOOLEAN, t STRING, d DATE")
+    assert feature_roles(df, ["k"]) == (["t"], ["two", "flag"])
+
+
 def test_predictions_come_from_the_standard_search(spark, monkeypatch):
     searched = []
 
