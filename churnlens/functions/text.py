@@ -25,14 +25,18 @@ def not_staff_email(email: Column | str, domain: str) -> Column:
 
 
 def json_text(s: Column | str, key: str) -> Column:
-    """Value of a top-level JSON key as JSON text: '' when absent, or when ``s`` is no JSON object.
+    """Value of a top-level JSON key as JSON text: '' when absent, or when ``s`` is not one JSON object.
 
-    Text values keep their quotes.  The parser stops after the first value, so text that doesn't
-    end with the object's brace is ruled out first.
+    Text values keep their quotes.  The parser ignores what follows a value, so the text is read as
+    the first of two array items.  The second is a hash of the text, which is found in its place only
+    if nothing but the object stands before it.
     """
-    whole = F.when(_col(s).rlike(r"^\s*\{[\s\S]*\}\s*$"), _col(s))
-    value = F.try_variant_get(F.try_parse_json(whole), f"$.{key}", "variant")
-    return F.coalesce(F.to_json(value), F.lit(""))
+    text = F.when(_col(s).rlike(r"^\s*\{"), _col(s))
+    check = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    single = F.try_variant_get(pair, "$[1]", "bigint") == check
+    value = F.when(single, F.to_json(F.try_variant_get(pair, f"$[0].{key}", "variant")))
+    return F.coalesce(value, F.lit(""))
 
 
 def quoted_token(s: Column | str, token: str) -> Column:

@@ -104,7 +104,7 @@ def fit_models(t: SourceTables, specs: list[ModelSpec], root: str,
         rows = stratified_split(panel.drop(*drops), KEYS, "outcome", 0.2, SEED).cache()
         model, metrics = grid_search(rows.where(F.col("set") == "train").drop("set"),
                                      grid or DEFAULT_GRID, seed=SEED)
-        registry.save_model(model, root, alg_id)
+        registry.save_model(model, registry.home(t.spark), alg_id)
         registry.append_table(metrics.withColumn("algorithm_id", F.lit(alg_id).cast("bigint")),
                               registry.GRID_TABLE, f"{root}/warehouse")
         scored = score_classes(model, rows).join(rows.select(*KEYS, "set"), list(KEYS))
@@ -127,7 +127,7 @@ def predict_models(t: SourceTables, root: str, algorithm_ids: list[int],
     """
     spark = t.spark
     cal = Calendar([scoring_date])
-    models = {alg_id: registry.load_model(spark, root, alg_id) for alg_id in algorithm_ids}
+    models = {alg_id: registry.registered_model(spark, alg_id) for alg_id in algorithm_ids}
     cohort = as_model_keys(snapshot_members(t.members, t.subscription_events, t.menu_boxes,
                                             t.member_discounts, cal)).persist()
     try:

@@ -1,11 +1,13 @@
 """Model registry, saved models by algorithm id, and the prediction tables.
 
-The registry assigns ids as one more than the largest stored id, which
-assumes a single writer at a time.  Prediction tables are append-only.
+An id is one more than the largest stored one, or the next that no other writer has claimed.  Claims and
+the models of registered ids have a fixed home in the shared folder, so an id alone finds its model.
+Prediction tables are append-only.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
 from collections.abc import Mapping, Sequence
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 from churnlens.functions import round_half_even
 from churnlens.modeling.forest import FittedChurnModel, score_classes
 from churnlens.modeling.matrix import FEATURE_KEYS, ModelSpec
+from churnlens.session import checkpoint_root
 from churnlens.sources.catalog import append_table
+from churnlens.sources.files import create_new
 
 REGISTRY_TABLE = "analytics.algorithm"
 PREDICTIONS_TABLE = "analytics.predictions"
@@ -37,6 +41,20 @@ def used_features(spec: ModelSpec, tables: Mapping[str, DataFrame],
     return sorted(used)
 
 
+def home(spark: SparkSession) -> str:
+    """The folder of claimed ids and registered models, the same for all sessions of a cluster."""
+    return f"{checkpoint_root(spark)}/churnlens/registry"
+
+
+def claim_id(spark: SparkSession, registry: str, last: int) -> int:
+    """The first id above ``last`` that nobody has claimed; it is this writer's alone.
+
+    An id stays claimed if its writer fails before it appends its row.
+    """
+    return next(i for i in itertools.count(last + 1)
+                if create_new(spark, f"{home(spark)}/claims/{registry}/{i}"))
+
+
 def register_model(spec: ModelSpec, tables: Mapping[str, DataFrame], root: str,
                    registry: str = REGISTRY_TABLE) -> tuple[int, DataFrame]:
     """Append the spec to the registry and return (new id, the appended row)."""
@@ -44,7 +62,7 @@ def register_model(spec: ModelSpec, tables: Mapping[str, DataFrame], root: str,
     last = 0
     if spark.catalog.tableExists(registry):
         last = spark.table(registry).agg(F.max("id")).first()[0] or 0
-    new_id = int(last) + 1
+    new_id = claim_id(spark, registry, int(last))
     details = json.dumps({"features": used_features(spec, tables)})
     row = spark.createDataFrame(
         [(new_id, spec.algorithm_name, spec.to_json(), details)],
@@ -76,6 +94,11 @@ def load_model(spark: SparkSession, root: str, algorithm_id: int | str) -> Fitte
                             meta["categorical"], meta["numeric"])
 
 
+def registered_model(spark: SparkSession, algorithm_id: int) -> FittedChurnModel:
+    """The saved model of a registered id, whichever session fitted it."""
+    return load_model(spark, home(spark), algorithm_id)
+
+
 def log_predictions(scored: DataFrame, algorithm_id: int, root: str,
                     table: str = PREDICTIONS_TABLE) -> DataFrame:
     """Append scored rows (with their ``set``) tagged with the algorithm id; return them."""

@@ -1,7 +1,9 @@
 """Catalog tables: append, atomic replacement, CSV bulk loads and parameterised SQL.
 
-Table data always lives under an explicit location inside the shared
-folder, never in a machine-local warehouse directory.
+The name of a shared table is a view of another table that holds its rows.  A replacement is written
+and checked under a name of its own first; then the view is switched to it, which is a single catalog
+update even if the columns change.  Table data always lives under an explicit location inside the
+shared folder, never in a machine-local warehouse directory.
 """
 
 from __future__ import annotations
@@ -30,37 +32,58 @@ def _table_folder(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table.replace('.', '/')}"
 
 
+def _holders(spark: SparkSession, table: str) -> dict[str, str]:
+    """The tables that hold a shared table's rows now and before its last replacement."""
+    if not spark.catalog.tableExists(table) or spark.catalog.getTable(table).tableType != "VIEW":
+        return {}
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
+            if r["key"] in ("held_in", "held_before")}
+
+
+def _hold(df: DataFrame, table: str, root: str) -> str:
+    """Write rows in full to a new table beside ``table``, and return its name."""
+    _ensure_schema(df.sparkSession, table, root)
+    run = uuid.uuid4().hex
+    holder = f"{table}__{run}"
+    (df.write.mode("errorifexists").format("parquet")
+     .option("path", f"{_table_folder(root, table)}/{run}").saveAsTable(holder))
+    return holder
+
+
+def _switch(spark: SparkSession, table: str, holder: str) -> None:
+    """Let the shared table show what ``holder`` holds.
+
+    The catalog entry of the last but one holder goes.  The last one stays for readers that have just
+    looked up the name, and the files always stay.
+    """
+    old = _holders(spark, table)
+    if not old and spark.catalog.tableExists(table):
+        spark.sql(f"DROP TABLE {table}")  # not made by this module; it can't become a view otherwise
+    held_before = f", 'held_before' = '{old['held_in']}'" if old else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {table} TBLPROPERTIES ('held_in' = '{holder}'{held_before}) "
+              f"AS SELECT * FROM {holder}")
+    if "held_before" in old:
+        spark.sql(f"DROP TABLE IF EXISTS {old['held_before']}")
+
+
 def append_table(df: DataFrame, table: str, root: str) -> str:
     """Append rows to ``table``, creating it (stored under ``root``) on first use."""
     spark = df.sparkSession
-    _ensure_schema(spark, table, root)
-    writer = df.write.mode("append").format("parquet")
-    if not spark.catalog.tableExists(table):
-        writer = writer.option("path", f"{_table_folder(root, table)}/data")
-    writer.saveAsTable(table)
+    if spark.catalog.tableExists(table):
+        holder = _holders(spark, table).get("held_in", table)
+        df.write.mode("append").format("parquet").saveAsTable(holder)
+    else:
+        _switch(spark, table, _hold(df, table, root))
     return table
 
 
 def replace_table(df: DataFrame, table: str, root: str) -> str:
     """Replace the contents of ``table`` so that readers never see it missing or half loaded.
 
-    The new rows are first written in full to a fresh folder; only then is
-    the table pointed at that folder with a single catalog update.  If the
-    load fails, the table still holds its previous rows.  When the column
-    layout changes, the table is dropped and recreated over the staged
-    folder (the swap is then two catalog updates).
+    If writing the new rows fails, the table still holds its previous ones.  The columns may change.
     """
-    spark = df.sparkSession
     table = qualified(table)
-    _ensure_schema(spark, table, root)
-    staged = f"{_table_folder(root, table)}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staged)
-    if spark.catalog.tableExists(table) and spark.table(table).schema == spark.read.parquet(staged).schema:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{staged}'")
-        spark.sql(f"REFRESH TABLE {table}")
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{staged}'")
+    _switch(df.sparkSession, table, _hold(df, table, root))
     return table
 
 
@@ -72,7 +95,8 @@ def bulk_load_csv(spark: SparkSession, csv_path: str, table: str, schema: T.Stru
     becomes null, other text is kept as is (padding included), missing
     trailing fields are null, and timestamps are accepted with a space or a
     'T' separator and optional fractions.  Values that do not parse fail the
-    load rather than turning into nulls silently.
+    load rather than turning into nulls silently.  A failed load leaves the
+    previous table as it was.
     """
     target = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     text = (spark.read.option("header", "true").option("escape", '"')
@@ -85,12 +109,9 @@ def bulk_load_csv(spark: SparkSession, csv_path: str, table: str, schema: T.Stru
         raw = F.when(F.trim(F.col(f.name)) != "", F.col(f.name))
         cols.append(raw.alias(f.name) if isinstance(f.dataType, T.StringType)
                     else raw.cast(f.dataType).alias(f.name))
-    typed = text.select(*cols)
-    _ensure_schema(spark, table, root)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    (typed.write.mode("errorifexists").format("parquet")
-     .option("path", f"{_table_folder(root, table)}/{uuid.uuid4().hex}").saveAsTable(table))
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
+    holder = _hold(text.select(*cols), table, root)
+    spark.sql(f"ANALYZE TABLE {holder} COMPUTE STATISTICS")
+    _switch(spark, table, holder)
     return spark.table(table)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -14,3 +15,19 @@ def _fs_path(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
+
+
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file and its folders; false if it exists.  Of several writers, only one gets true."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p.getParent())
+    if fs.getScheme() == "file":
+        # Hadoop's local file system checks and creates in two steps.
+        return spark.sparkContext._jvm.java.io.File(p.toUri().getPath()).createNewFile()
+    try:
+        fs.create(p, False).close()
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    return True

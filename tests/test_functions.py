@@ -36,6 +36,15 @@ def test_text(spark):
     assert [r.beef for r in out] == [False, True, False, False, False]
 
 
+def test_only_one_whole_object_has_keys(spark):
+    # Texts made up for the test; all but the first three hold more or less than one JSON object.
+    texts = ['{"k": "v"}', ' {"a": [1, {"k": 2}], "k": "v"} \n', '{"k": "v", "z": "} {"}', '{"k": "v"} {}', '{"k": "v"}}',
+             '{"k": "v"}, {"k": "w"}', '{"k": "v"}], [{"k": "v"}', '{"k": "v"} x}', '["k"]', '{"k": "v"', "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i INT, s STRING")
+    got = [r.v for r in df.select("i", json_text("s", "k").alias("v")).orderBy("i").collect()]
+    assert got == ['"v"'] * 3 + [""] * 9
+
+
 def test_round_half_even_matches_numpy(spark):
     import numpy as np
     values = [0.575, 0.125, -0.125, 0.135, 2.675, -0.995, 0.0]

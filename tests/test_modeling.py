@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 import random
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import Observation
@@ -217,6 +219,21 @@ def test_register_and_matrix_rules(spark):
     assert [(r.internal_user_id, r.f) for r in m] == [(1, 5), (2, None)]
 
 
+def test_writers_at_once_get_ids_of_their_own(spark):
+    with ThreadPoolExecutor(8) as pool:
+        ids = list(pool.map(lambda _: registry.claim_id(spark, "analytics.busy", 4), range(24)))
+    assert sorted(ids) == list(range(5, 29))
+
+
+def test_another_session_loads_a_model_by_its_id(spark):
+    df = _planted(spark, 100)
+    model = fit_forest(df, num_trees=2, max_depth=2)
+    new_id = registry.claim_id(spark, "analytics.by_id", 0)
+    registry.save_model(model, registry.home(spark), new_id)
+    again = registry.registered_model(spark.newSession(), new_id)
+    assert again.metadata() == model.metadata()
+
+
 def test_two_value_rule_matches_distinct_counts(spark):
     from churnlens.operators.profile import categorical_columns, infer_categoricals
     # Columns made up for the test: two values with nulls, one value, three values, a grade name.
@@ -261,6 +278,37 @@ def test_grid_search_equals_whole_pipeline_fitted_per_fold(spark):
         assert 0.5 < min(aucs) and max(aucs) < 1
 
 
+def test_logged_scores_give_back_their_split(spark):
+    root, table = run_folder(spark, "log-test"), f"analytics.logged_{uuid.uuid4().hex}"
+    scores = "internal_user_id BIGINT, input_date DATE, outcome BOOLEAN, predicted_true DOUBLE, set STRING"
+    first = spark.createDataFrame([(1, D, True, 0.9, "train"), (2, D, False, 0.2, "test")], scores)
+    second = spark.createDataFrame([(1, D, True, 0.5, "test"), (9, D, False, 0.1, "test")], scores)
+    assert sorted(tuple(r) for r in registry.log_predictions(first, 3, root, table).collect()) == [
+        (1, D, True, 0.9, "train", 3), (2, D, False, 0.2, "test", 3)]
+    assert registry.log_predictions(second, 4, root, table).count() == 2
+    matrix = spark.createDataFrame([(1, D, True, 10), (2, D, False, 20), (3, D, True, 30)],
+                                   "internal_user_id BIGINT, input_date DATE, outcome BOOLEAN, f INT")
+    logged = spark.table(table)
+    assert logged.count() == 4
+
+    def rejoined(algorithm, which):
+        return sorted(tuple(r) for r in churn_models.rejoin_split(matrix, logged, algorithm, which).collect())
+
+    assert rejoined(3, "test") == [(2, D, False, 20, 0.2, "test")]
+    assert rejoined(3, "train") == [(1, D, True, 10, 0.9, "train")]
+    assert rejoined(4, "test") == [(1, D, True, 10, 0.5, "test")]  # member 9 isn't in the matrix
+
+
+def test_temporal_folds_train_on_labels_known_by_then(spark):
+    weeks = [D + dt.timedelta(7 * k) for k in range(4)]
+    # Made-up members: the outcome follows x; in the last week nobody leaves.
+    rows = [(i, w, i % 2 == 0 and w != weeks[3], float(i % 2)) for w in weeks for i in range(20)]
+    panel = spark.createDataFrame(rows, "internal_user_id BIGINT, input_date DATE, outcome BOOLEAN, x DOUBLE")
+    got = {r.validation_date: (r.n_train, r.n_valid, r.auc)
+           for r in churn_models.temporal_folds(panel, [weeks[0], weeks[2], weeks[3]]).collect()}
+    assert got == {weeks[0]: (0, 20, None), weeks[2]: (40, 20, 1.0), weeks[3]: (60, 20, None)}
+
+
 def test_predict_models_scores_each_candidate_once(spark, sf001):
     from churnlens.modeling.churn_models import (
         LAST_OUTCOME_DATE, SCORING_DATE, STANDARD_SPEC, fit_models, predict_models)

@@ -1,11 +1,15 @@
 """The snapshot holds each feature block's own values, and defaults where a member has none."""
 
+import datetime as dt
+
 import pytest
 
 from churnlens.operators.asof import CUTOFF
 from churnlens.plans import cohorts, snapshot
 from churnlens.plans.calendar import WEEKLY_CUTOFFS
 from churnlens.plans.features import activity, boxes
+from churnlens.session import run_folder
+from churnlens.sources.snapshots import write_snapshots
 from tests.compare import _norm, sql_rows
 
 USER = "internal_user_id"
@@ -50,3 +54,15 @@ def test_values_come_from_their_blocks(rows, sf001):
                 assert _norm(row[c], 6) == pytest.approx(_norm(want, 6)), (user, c)
     assert len(compared) > 140
     assert all(row[c] is not None for row in rows.values() for c in snapshot.DEFAULTED)
+
+
+def test_panel_joins_each_snapshot_to_its_own_label(spark):
+    store = snapshot.SnapshotStore(run_folder(spark, "panel-test"))
+    first, second, third = (dt.date(2018, 1, d) for d in (7, 14, 21))
+    features = [(first, 1, 10), (first, 2, 20), (second, 1, 11), (third, 1, 12)]
+    labels = [(first, 1, False), (second, 1, True), (second, 3, False), (third, 1, False)]
+    write_snapshots(spark.createDataFrame(features, f"input_date DATE, {USER} BIGINT, f INT"), store.snapshots)
+    write_snapshots(spark.createDataFrame(labels, f"input_date DATE, {USER} BIGINT, canceled BOOLEAN"),
+                    store.labels(7))
+    panel = snapshot.load_training_panel(spark, store, [first, second]).select("input_date", USER, "f", "canceled")
+    assert sorted(tuple(r) for r in panel.collect()) == [(first, 1, 10, False), (second, 1, 11, True)]

@@ -66,9 +66,22 @@ def test_replace_table_keeps_old_rows_when_load_fails(spark):
     assert sorted(r.id for r in spark.table("analytics.replace_probe").collect()) == [2, 3]
 
 
+def test_replaced_tables_change_columns_and_take_more_rows(spark):
+    root = run_folder(spark, "replace-test")
+    name = "analytics.columns_probe"
+    append_table(spark.createDataFrame([(1, "a")], "id BIGINT, v STRING"), name, root)
+    for turn in range(3):
+        before = spark.table(name)
+        replace_table(spark.createDataFrame([(turn, 0.5)], "w INT, x DOUBLE"), name, root)
+        assert before.count() == (1 if turn == 0 else 2)  # a reader that has looked up the old rows
+        append_table(spark.createDataFrame([(9, 0.1)], "w INT, x DOUBLE"), name, root)
+        assert sorted(tuple(r) for r in spark.table(name).collect()) == [(turn, 0.5), (9, 0.1)]
+    holders = [t.name for t in spark.catalog.listTables("analytics") if t.name.startswith("columns_probe__")]
+    assert len(holders) == 2
+
+
 def test_append_table_and_parameterised_sql(spark):
     root = run_folder(spark, "append-test")
-    spark.sql("DROP TABLE IF EXISTS analytics.append_probe")
     df = spark.createDataFrame([(1, dt.date(2018, 1, 1)), (2, dt.date(2018, 2, 1))], "id BIGINT, d DATE")
     append_table(df.where("id = 1"), "analytics.append_probe", root)
     append_table(df.where("id = 2"), "analytics.append_probe", root)
@@ -95,3 +108,8 @@ def test_bulk_load_csv(spark):
     assert rows[2].at == dt.datetime(2018, 1, 2, 3, 4, 5, 250000) and rows[2].issue == "late, very"
     assert rows[2].box is None and rows[3].issue is None and rows[3].box is None
     assert rows[4].issue == "  padded "
+    with open(path, "a") as f:
+        f.write("five,14,2018-01-03 00:00:00,late,8\n")
+    with pytest.raises(Exception):
+        bulk_load_csv(spark, path, "analytics.bulk_probe", schema, root)
+    assert spark.table("analytics.bulk_probe").count() == 4
