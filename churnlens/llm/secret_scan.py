@@ -31,7 +31,9 @@ _WRAPPED = re.compile(r"(?:(?<=\\n)|(?<![A-Za-z0-9+/\\]))[A-Za-z0-9+/]{16,}+"
 _LINE = re.compile(rf"([A-Za-z0-9+/]+=*)(?:{_BREAK})?")
 _BLANK = re.compile(r"\\+[nrt]|\s+")
 _HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
-_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# Not inside a longer word, unless an escaped character such as %20 ends there; a long run is thus
+# searched once.
+_TOKEN = re.compile(r"(?:(?<![A-Za-z0-9_-])|(?<=%[0-9A-Fa-f]{2}))eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*")
 KINDS = ("assign", "access", "hex", "private_key", "encoded_key", "signed_token")
 
 SCAN_SCHEMA = "spans array<struct<kind:string,start:int,end:int>>"

@@ -71,9 +71,9 @@ class WordTokens(dict):
                          for i, part in enumerate(self._marks.split(text))])
 
     def _plain_ids(self, text: str) -> bytes:
-        """No token spans the place before a single blank, so words stand alone; where blanks follow
-        each other that does not hold, and the text is encoded as a whole."""
-        if "  " in text:
+        """No token spans the place before a single blank, so words stand alone.  That does not hold
+        after another blank or a no-break space; such a text is encoded as a whole."""
+        if "  " in text or "\xa0 " in text:
             return array("I", self._encode(text)).tobytes()
         first, *rest = text.split(" ")
         return self[first] + b"".join([self[" " + w] for w in rest]) if text else b""
