@@ -136,8 +136,8 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
                         ("ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
                         *((n, pa.binary()) for n in ("keys", "repeats", "documents", "sums"))])
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per block: its documents with their scores so far, and its other pairs by bucket."""
+    def first_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per block: its documents with their scores from tables of fixed size."""
         from pyspark import TaskContext
 
         model, block = shared.value, TaskContext.get().partitionId() << 32
@@ -148,8 +148,18 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
             n = model.pairs[rank_a[both] * model.frequent + rank_b[both]]
             scores[both] += model.gain(before[both], after[both], n)
             sums = np.bincount(document, weights=scores, minlength=len(lengths))
-            rows = [_part(bucket=-1, block=block, ids=ids.to_pylist(), lengths=lengths.tolist(),
-                          sums=sums.tobytes())]
+            yield pa.RecordBatch.from_pylist([_part(block=block, ids=ids.to_pylist(), lengths=lengths.tolist(),
+                                                    sums=sums.tobytes())], schema)
+            block += 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per block: its other pairs by bucket.  Blocks are numbered as above."""
+        from pyspark import TaskContext
+
+        model, block = shared.value, TaskContext.get().partitionId() << 32
+        for _, lengths, before, after, document in _blocks(batches):
+            rows = []
+            both = (model.rank[before] >= 0) & (model.rank[after] >= 0)
             keys = (before[~both].astype(np.uint32) << np.uint32(16)) | after[~both]
             place = (mixed(keys.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
             order = np.lexsort((keys, place))
@@ -165,9 +175,6 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema)
             block += 1
 
-    tokens.mapInArrow(deal, PARTS_SCHEMA).write.parquet(f"{folder}/parts")
-    parts = spark.read.parquet(f"{folder}/parts")
-
     def count(table: pa.Table) -> pa.Table:
         """Count a bucket's pairs, and sum their gains for each document of each block."""
         model = shared.value
@@ -189,9 +196,9 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
         return pa.Table.from_pylist(rows, pa.schema([schema.field(n) for n in
                                                      ("block", "documents", "sums")]))
 
-    gains = (parts.where("bucket >= 0").select("bucket", "block", "keys", "repeats", "documents")
+    gains = (tokens.mapInArrow(deal, PARTS_SCHEMA).select("bucket", "block", "keys", "repeats", "documents")
              .groupBy("bucket").applyInArrow(count, "block long, documents binary, sums binary"))
-    first = parts.where("bucket < 0").select("block", "ids", "lengths", "documents", "sums")
+    first = tokens.mapInArrow(first_scores, PARTS_SCHEMA).select("block", "ids", "lengths", "documents", "sums")
 
     def add(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
