@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.batches import annotate
+from churnlens.llm.batches import annotate, quoted
 from churnlens.llm.shingle_sets import SIMILAR, WordHashes, shingle_set, signatures, similar
 from churnlens.llm.words import spaced_words
 from churnlens.session import run_folder
@@ -26,8 +26,8 @@ BLOCK = 512
 PART_MEMBERS = 2048
 
 
-def write_sets(docs: DataFrame, path: str, id_column: str = "doc_id") -> None:
-    """Write each text's set: doc_id, a row number, n_shingles, node (a hash of the set, null if
+def write_sets(docs: DataFrame, path: str, id_column: str = "doc_id", keep: Sequence[str] = ()) -> None:
+    """Write each text's set: doc_id, the columns ``keep``, a row number, n_shingles, node (a hash of the set, null if
     it is empty) and its shingles as sorted 32-bit numbers, which differ from the full hashes'
     count by one in about n * n / 2 ** 33 sets of n."""
     def scorer():
@@ -41,8 +41,8 @@ def write_sets(docs: DataFrame, path: str, id_column: str = "doc_id") -> None:
                     [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]]
         return score
 
-    (annotate(docs, "n_shingles long, node long, shingles binary", scorer, keep=[id_column])
-     .select(F.col(f"document.{id_column}").alias("doc_id"),
+    (annotate(docs, "n_shingles long, node long, shingles binary", scorer, keep=[id_column, *keep])
+     .select(F.col(f"document.{id_column}").alias("doc_id"), *(f"document.{c}" for c in keep),
              F.monotonically_increasing_id().alias("row"), "n_shingles", "node", "shingles")
      .write.parquet(path))
 
@@ -221,6 +221,14 @@ def part_pairs(labelled: DataFrame, part_members: int) -> DataFrame:
                     F.greatest("part", "with").alias("high")))
 
 
+def distinct_groups(labelled: DataFrame) -> DataFrame:
+    """Members of one signature for each list of members; near copies share many signatures."""
+    members = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"members_{k}") for k in (1, 2)]
+    lists = labelled.groupBy("signature").agg(F.count("*").alias("n"), *members)
+    first = lists.groupBy("n", "members_1", "members_2").agg(F.min("signature").alias("signature"))
+    return labelled.join(first.select("signature"), "signature", "left_semi")
+
+
 def remaining_links(labelled: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) that join all components with similar members under a common signature.
 
@@ -298,13 +306,15 @@ def remaining_links(labelled: DataFrame, sets: DataFrame) -> DataFrame:
     return sketched.mapInArrow(run, "a long, b long")
 
 
-def link_similar(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def link_similar(docs: DataFrame, id_column: str = "doc_id",
+                 keep: Sequence[str] = ()) -> DataFrame:
     """Each row's n_shingles and component_id, the smallest id its text reaches over links.
 
     Texts link from a Jaccard similarity of 0.75 on.  Equal sets are one node from the start, so
     copies cost nothing; pairs come from shared signatures, and every pair is confirmed by its
     sets.  Null and empty texts link with nothing, equal ids count as one smallest id, and a
-    null id is passed over unless a group has no other.
+    null id is passed over unless a group has no other.  ``component`` is null without words and
+    names the group otherwise, also where groups share an id.  The columns ``keep`` are added.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "similar-sets")
@@ -313,7 +323,7 @@ def link_similar(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    write_sets(docs, f"{folder}/sets", id_column)
+    write_sets(docs, f"{folder}/sets", id_column, keep)
     every = spark.read.parquet(f"{folder}/sets")
     members = stored("members", shared_signatures(every))
     # The sets of nodes that share a signature, each once.
@@ -327,7 +337,8 @@ def link_similar(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         if labelled.isEmpty():
             break
         links = stored(f"links-{turn}", confirmed(pivot_pairs(labelled, turn), sets)
-                       if turn <= PIVOT_ROUNDS else remaining_links(labelled, sets))
+                       if turn <= PIVOT_ROUNDS else remaining_links(
+                           stored("groups-left", distinct_groups(labelled)), sets))
         # What is known ties each node to its component already; only new links are added.
         if not links.isEmpty():
             found = components(found.toDF("a", "b").union(links))
@@ -336,18 +347,42 @@ def link_similar(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
                     .withColumn("component", F.coalesce("component", "node")))
     named = stored("named", groups.join(
         groups.groupBy("component").agg(F.min("first").alias("component_id")), "component")
-        .select("node", "component_id"))
+        .select("node", "component", "component_id"))
     return every.join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "component", *keep)
 
 
 def keep_first_of_similar(docs: DataFrame) -> DataFrame:
-    """The documents, with only the one of the smallest doc_id left of each group of similar ones."""
-    groups = link_similar(docs.select("doc_id", "text"))
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """The documents, with one row left of each group of similar ones.
+
+    It is the one with the smallest doc_id; a null id comes last.  Documents without words are similar to
+    nothing, and all stay.
+    """
+    spark = docs.sparkSession
+    path = f"{run_folder(spark, 'one-copy')}/chosen"
+    text_hash = F.xxhash64("text")
+    row = ["doc_id", "text_hash"]
+    groups = link_similar(docs.select("doc_id", "text", text_hash.alias("text_hash")), keep=["text_hash"])
+    (groups.where("component is not null").groupBy("component", *row).agg(F.count("*").alias("copies"))
+     .groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), *row, "copies")).alias("first"))
+     .select("first.*").write.parquet(path))
+    chosen = spark.read.parquet(path).alias("chosen")
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = (docs.select(F.struct(*(quoted(c) for c in docs.columns)).alias("document"), has_words.alias("has_words"),
+                        "doc_id", text_hash.alias("text_hash")).alias("docs")
+            .join(chosen, F.col("docs.doc_id").eqNullSafe(F.col("chosen.doc_id"))
+                  & (F.col("docs.text_hash") == F.col("chosen.text_hash")), "left")
+            .select("document", "has_words", "docs.doc_id", "docs.text_hash", "copies"))
+    kept = rows.where("not has_words or copies = 1").select("document.*")
+    if not chosen.where("copies > 1").isEmpty():
+        # Rows with the same id and text: any of them stays.
+        number = F.row_number().over(Window.partitionBy(*row).orderBy("text_hash"))
+        kept = kept.union(rows.where("has_words and copies > 1").withColumn("number", number)
+                          .where("number = 1").select("document.*"))
+    return kept
 
 
 def run_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document is in."""
-    return link_similar(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return link_similar(documents).drop("component")

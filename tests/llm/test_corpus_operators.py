@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from array import array
 from collections import Counter
@@ -144,7 +145,7 @@ def test_added_tokens_keep_their_ids(vocabulary):
                  f"<|endoftext|{mark}|>", "<|endoftext| >"):
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         assert list(memoryview(words.text_ids(text)).cast("I")) == ids
-    parts = [mark, " ", "  ", "\n", "one", "<|", "|>", "'s", "7", "é"]
+    parts = [mark, " ", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\xa0", "\u3000", "one", "<|", "|>", "'s", "7", "é"]
     draw = random.Random(5)
     for _ in range(2000):
         text = "".join(draw.choices(parts, k=8))
@@ -216,6 +217,29 @@ def test_keys_in_wrapped_and_escaped_lines():
     assert secret_scan.find_secrets(other + other.replace("\n", "\\n")) == []
 
 
+def test_long_runs_are_searched_once():
+    header = base64.urlsafe_b64encode(b'{"alg":"HS256"}').decode().rstrip("=")
+    token = f"{header}.e30.c2ln"  # made up for the test
+    started = time.process_time()
+    assert secret_scan.find_secrets("eyJ" * 350_000 + " " + token)[-1][0] == "signed_token"
+    assert time.process_time() - started < 5
+    for before in ("", " ", "=", "/", "%20", "%3D"):
+        assert secret_scan.find_secrets(before + token) == [("signed_token", len(before), len(before + token))]
+
+
+def test_one_row_of_each_group_stays(spark):
+    other, third = prose(50), prose(50)
+    rows = [(1, BASE, 0), (1, BASE, 1), (None, BASE, 2), (4, BASE + " end", 3), (1, other, 4), (None, third, 5),
+            (None, third, 6), (1, None, 7), (1, "", 8), (1, "", 9), (7, " \n", 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copies int")
+    kept = similarity_join.keep_first_of_similar(docs)
+    assert kept.columns == docs.columns
+    found = [r["copies"] for r in kept.collect()]
+    groups = [{0, 1}, {4}, {5, 6}, {7}, {8}, {9}, {10}]
+    assert len(found) == len(groups) and all(len(g & set(found)) == 1 for g in groups)
+    assert similarity_join.keep_first_of_similar(docs.limit(0)).count() == 0
+
+
 def test_redaction_keeps_columns(docs, empty):
     clean = secret_scan.redact_secrets(docs)
     assert sorted(map(str, clean.collect())) == sorted(map(str, docs.collect()))
