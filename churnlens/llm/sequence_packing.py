@@ -130,12 +130,13 @@ def _ranked(units: DataFrame) -> DataFrame:
         Window.unboundedPreceding, 0)
     change = F.when(F.col("kind") == 0, F.col("n")).otherwise(-F.col("n"))
     # Documents beyond the gaps above them find none, so the number of open gaps stays at zero.
-    offsets = (parts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-               .withColumn("sum", F.sum(change).over(order))
+    # The order over all sizes comes first: the other windows then need no shuffle.
+    offsets = (parts.withColumn("sum", F.sum(change).over(order))
                .withColumn("low", F.least(F.lit(0), F.min("sum").over(order)))
                .withColumn("left", F.col("sum") - F.col("low"))
                .withColumn("left", F.coalesce(F.lag("left").over(
                    Window.orderBy(F.desc("size"), "kind", "part")), F.lit(0)))
+               .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
                .withColumn("open", F.first("left").over(whole.orderBy("part")))
                .select(*run, "part", "before", "open"))
     within = Window.partitionBy(*run, "part").orderBy("id", "slot")
