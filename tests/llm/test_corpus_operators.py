@@ -321,7 +321,7 @@ def test_surrogates_are_consistent_and_distinct(spark, empty):
     assert clean[1].startswith(mail) and clean[1].endswith("; version 4.0.")
     first, surname = re.match(r"Mrs\. (\w+) (\w+) wrote", clean[0]).groups()
     assert first in surrogates.FEMALE_NAMES and f"Mr. {surname} called" in clean[0]
-    assert clean[4].split()[1] in surrogates.CYRILLIC_FEMALE_NAMES
+    assert clean[4].split()[0] == "Госпожа" and clean[4].split()[1].split("-")[0] in surrogates.CYRILLIC_FEMALE_NAMES
     many = spark.range(20_000).select(F.format_string("(%03d) 555-%04d", F.col("id") % 100 + 100,
                                                       F.col("id") % 10_000).alias("text"), F.col("id").alias("doc_id"))
     new = surrogates.replace_personal_data(many, "key").select("clean").distinct().count()
@@ -329,6 +329,49 @@ def test_surrogates_are_consistent_and_distinct(spark, empty):
     assert surrogates.replace_personal_data(empty, "key").count() == 0
 
 
+def private_texts(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r[0] for r in surrogates.replace_personal_data(rows, "key").orderBy("document.doc_id")
+            .select("clean").collect()]
+
+
+def test_all_forms_of_personal_data_are_replaced(spark):
+    # Made-up numbers in every form that is recognised, each with the digits' places kept.
+    numbers = ["212-555-0187", "212.555.0187", "(212) 555-0187", "+49 30 1234 5678", "078-05-1120",
+               "3782 822463 10005", "4000-1234-5678-9017", "4000123456789017"]
+    found = private_texts(spark, [f"a {n}, b" for n in numbers])
+    shapes = [re.sub("[0-9]", "0", f"a {n}, b") for n in numbers]
+    assert [re.sub("[0-9]", "0", t) for t in found] == shapes
+    assert not any(n in t for n, t in zip(numbers, found))
+    digits = [re.sub("[^0-9]", "", t) for t in found]
+    assert digits[0] == digits[1] == digits[2] and digits[6] == digits[7] and len(set(digits)) == 5
+    plain = ["at 1515151515151 ms", "version 1.20.300", "2017-12-31 and 1-2-3", "The Old Bridge", "12-345-678"]
+    assert private_texts(spark, plain) == plain
+
+
+def test_people_keep_one_name_each(spark):
+    texts = ["John Smith met Mrs. Jane Smith. Smith's dog bit Jane, not Smithson or the smith.",
+             "Dr. O'Neil-Brown and Mary Q. Jones; later O'Neil-Brown left with Jones",
+             "Jo@Mail.com or jo@mail.com", "Mr. J. Smith", "Smith without a person"]
+    found = private_texts(spark, texts)
+    name = r"[\w-]+"
+    first = re.fullmatch(rf"({name}) ({name}) met Mrs\. ({name}) ({name})\. ({name})'s dog bit ({name}), "
+                         r"not Smithson or the smith\.", found[0]).groups()
+    assert first[1] == first[3] == first[4] != "Smith" and first[2] == first[5] != "Jane"
+    assert first[0].split("-")[0] in surrogates.MALE_NAMES and first[0] != "John"
+    second = re.fullmatch(rf"Dr\. ({name}) and ({name}) Q\. ({name}); later ({name}) left with ({name})",
+                          found[1]).groups()
+    assert second[0] == second[3] != second[2] == second[4]
+    assert len(set(found[2].split(" or "))) == 1 and found[3] == f"Mr. J. {first[1]}"
+    assert found[4] == texts[4]
+
+
+def test_many_given_names_stay_apart(spark):
+    names = ["".join(p).capitalize() for p in itertools.product("bcdfg", "aeiou", "klmn", "aeiou")]
+    found = private_texts(spark, [f"Mrs {n} Miller" for n in names])
+    assert len(set(found)) == len(names) and len({t.split()[2] for t in found}) == 1
+
+
 def test_backoff_scores(docs, vocabulary):
     words = backoff_scores.WordTokens(open(vocabulary, "rb").read())
     tokens = {i: list(memoryview(words.text_ids(t or "")).cast("I")) for i, t in enumerate(TEXTS)}
