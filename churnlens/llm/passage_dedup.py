@@ -1,9 +1,10 @@
 """Find passages that repeat within or across documents, by content-defined chunks.
 
-Texts are cut where a rolling gear hash of the last bytes has a certain form.  Cuts depend on
-nearby content alone, so a passage gives the same chunks wherever it stands, and an insertion
-changes only the chunks it touches.  Chunks with equal digests are repeats, and what they have in
-common with another place beyond their cuts is found by comparing the texts there.
+A rolling gear hash of the last bytes is taken at each place, and texts are cut where it is smallest
+among its neighbours.  Cuts depend on nearby content alone, so a passage gives the same chunks
+wherever it stands, and an insertion changes only the chunks it touches.  Chunks with equal digests
+are repeats, and what they have in common with another place beyond their cuts is found by comparing
+the texts there.
 """
 
 from __future__ import annotations
@@ -21,18 +22,22 @@ from churnlens.llm.batches import annotate
 from churnlens.llm.words import encoded
 from churnlens.session import run_folder
 
-# Bytes that decide on a cut; one byte in CUT_ODDS is a cut on average.
+# A cut is where the hash of the last HASH_BYTES bytes is the smallest of CUT_WINDOW places in a row (a
+# power of two).  A digest covers DIGEST_BYTES from the start of its chunk, so that short chunks don't
+# repeat by chance.  A passage as long as the three together always has a digest in common with its
+# repeats.
 HASH_BYTES = 16
-CUT_ODDS = 16
+CUT_WINDOW = 64
+DIGEST_BYTES = 40
 LONGEST_CHUNK = 256
-# Repeated characters in a row that make a passage; single short chunks repeat by chance.
-PASSAGE_CHARS = 120
+# Repeated characters in a row that make a passage.
+PASSAGE_CHARS = HASH_BYTES + CUT_WINDOW + DIGEST_BYTES
 
 # One random 32-bit number for each byte value, the same in every run.
 GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 32, 256, dtype=np.uint32)
 
-# ``before`` and ``after`` are the lengths of the neighbouring chunks.
-CHUNKS_SCHEMA = "chunks array<struct<digest:long,start:int,length:int,before:int,after:int>>"
+# ``covered`` counts the characters under the digest; 0 where the text ends before DIGEST_BYTES.
+CHUNKS_SCHEMA = "chunks array<struct<digest:long,start:int,length:int,covered:int>>"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -47,21 +52,44 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return total
 
 
+def _smallest_places(hashes: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """The places with the smallest hash of any CUT_WINDOW places in a row, the first if several.
+
+    Of equal smallest hashes in close succession, as in a text that repeats a few letters, only the
+    first counts.
+    """
+    keys = (hashes.astype(np.uint64) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
+    none = np.uint64(2**64 - 1)
+    lowest = np.where(allowed, keys, none)
+    width = 1
+    while width < CUT_WINDOW and len(lowest) > width:
+        lowest = np.minimum(lowest[:-width], lowest[width:])
+        width *= 2
+    lowest = np.unique(lowest[lowest != none])
+    places = np.sort((lowest & np.uint64(2**32 - 1)).astype(np.int64))
+    again = np.zeros(len(places), bool)
+    again[1:] = (np.diff(places) < CUT_WINDOW) & (hashes[places[1:]] == hashes[places[:-1]])
+    return places[~again]
+
+
 def cut_texts(texts: list[str | None]) -> pa.Array:
     """The chunks of each text, with positions in code points.  Null and empty texts have none."""
     data = [encoded(t or "") for t in texts]
-    # Zero bytes between the texts keep the start of each from depending on the one before.
-    gap = bytes(HASH_BYTES)
+    # Zero bytes between the texts keep the cuts of each from depending on its neighbours.
+    gap = bytes(CUT_WINDOW)
     whole = np.frombuffer(gap.join([*data, b""]), dtype=np.uint8)
     lengths = np.array([len(d) for d in data])
-    starts = np.concatenate([[0], np.cumsum(lengths + HASH_BYTES)[:-1]]).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(lengths + CUT_WINDOW)[:-1]]).astype(np.int64)
     ends = starts + lengths
     leads = (whole & 0xC0) != 0x80  # first bytes of characters
     characters = np.concatenate([[0], np.cumsum(leads)])
-    cuts = np.flatnonzero((gear_hashes(whole) >> np.uint32(16)) % np.uint32(CUT_ODDS) == 0) + 1
-    owner = np.searchsorted(starts, cuts, side="right") - 1
-    cuts = cuts[cuts < ends[owner]] if len(cuts) else cuts
-    cuts = np.unique(np.concatenate([starts, cuts, ends]))
+    # A cut comes after its place, within a text and between two characters.
+    allowed = np.zeros(len(whole), bool)
+    for start, end in zip(starts.tolist(), ends.tolist()):
+        allowed[start:max(start, end - 1)] = True
+    allowed[:-1] &= leads[1:]
+    cuts = np.unique(np.concatenate(
+        [starts, _smallest_places(gear_hashes(whole), allowed) + 1, ends]))
     # Long stretches without a cut are divided at fixed steps from the last one.
     wide = np.flatnonzero(np.diff(cuts) > LONGEST_CHUNK)
     cuts = np.unique(np.concatenate(
@@ -72,17 +100,18 @@ def cut_texts(texts: list[str | None]) -> pa.Array:
     inside = (right <= ends[owner]) & (right > left)
     left, right, owner = left[inside], right[inside], owner[inside]
     raw = memoryview(whole)
-    digests = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b])
-                           for a, b in zip(left.tolist(), right.tolist())), np.uint64, len(left))
+    digests = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:a + DIGEST_BYTES]) for a in left.tolist()),
+                          np.uint64, len(left))
     first = characters[left] - characters[starts[owner]]
     sizes = characters[right] - characters[left]
-    joined = owner[1:] == owner[:-1]
-    before, after = np.zeros_like(sizes), np.zeros_like(sizes)
-    before[1:], after[:-1] = sizes[:-1] * joined, sizes[1:] * joined
+    # The digest's last character counts only if it is covered whole.
+    last = np.minimum(left + DIGEST_BYTES, ends[owner])
+    split = (last < ends[owner]) & ~leads[np.minimum(last, len(whole) - 1)]
+    covered = np.where(left + DIGEST_BYTES <= ends[owner], characters[last] - characters[left] - split, 0)
     chunks = pa.StructArray.from_arrays(
         [pa.array(digests.view(np.int64)),
-         *(pa.array(v.astype(np.int32)) for v in (first, sizes, before, after))],
-        names=["digest", "start", "length", "before", "after"])
+         *(pa.array(v.astype(np.int32)) for v in (first, sizes, covered))],
+        names=["digest", "start", "length", "covered"])
     offsets = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), chunks)
 
@@ -110,13 +139,19 @@ def _contexts(places: DataFrame, texts: DataFrame) -> DataFrame:
 def extended(runs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """Move start and end of each run outwards as far as its text equals that at its other place.
 
-    ``runs`` has id, row, start, end, other_row and shift, the way from here to the other place.
+    ``runs`` has id, row, head (start, other_row, shift) and tail (end, other_row, shift): each end may
+    repeat elsewhere, and shift is the way there.  Adds ``start`` and ``end``.
     """
     spark = runs.sparkSession
-    ends = runs.select("id", "row", "other_row", "shift", F.explode(F.array(
-        F.struct(F.lit(False).alias("after"), F.col("start").alias("at")),
-        F.struct(F.lit(True).alias("after"), F.col("end").alias("at")))).alias("place")).select(
-        "id", "row", "place.*", "other_row", (F.col("place.at") + F.col("shift")).alias("other_at"))
+
+    def place(side: str, at: str, after: bool) -> Column:
+        return F.struct(F.lit(after).alias("after"), F.col(f"{side}.{at}").alias("at"),
+                        F.col(f"{side}.other_row").alias("other_row"),
+                        (F.col(f"{side}.{at}") + F.col(f"{side}.shift")).alias("other_at"))
+
+    ends = runs.select("id", "row", F.explode(F.array(
+        place("head", "start", False), place("tail", "end", True))).alias("place")).select(
+        "id", "row", "place.*")
     ends = ends.where("other_at >= 0")
     _contexts(ends.select("row", "after", "at").union(ends.select("other_row", "after", "other_at")),
               texts).write.parquet(f"{folder}/contexts")
@@ -136,8 +171,9 @@ def extended(runs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
             .agg(*(F.sum(F.when(F.col("after") == side, F.col("common")).otherwise(0)).cast("int")
                    .alias(name) for side, name in ((False, "left"), (True, "right")))))
     return (runs.join(more, "id", "left")
-            .withColumn("start", F.col("start") - F.coalesce("left", F.lit(0)))
-            .withColumn("end", F.col("end") + F.coalesce("right", F.lit(0))).drop("left", "right"))
+            .withColumn("start", F.col("head.start") - F.coalesce("left", F.lit(0)))
+            .withColumn("end", F.col("tail.end") + F.coalesce("right", F.lit(0)))
+            .drop("left", "right", "head", "tail"))
 
 
 def _verdicts(whole: Column, seen: Column, passage_chars: int) -> Column:
@@ -173,7 +209,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id",
              F.col(f"document.{id_column}").alias("doc_id"), "document.text", "chunks")
      .write.parquet(f"{folder}/texts", compression="zstd"))
     texts = spark.read.parquet(f"{folder}/texts")
-    chunks = texts.select("row", F.explode("chunks").alias("chunk")).select("row", "chunk.*")
+    chunks = (texts.select("row", F.explode("chunks").alias("chunk")).select("row", "chunk.*")
+              .where("covered > 0"))
     place = F.struct("row", "start")
     (chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
      .where("first <> last").write.parquet(f"{folder}/repeated"))
@@ -184,7 +221,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id",
     # The longest chunk is the least likely to repeat by chance, so it names the other place.
     longest = F.max(F.struct("length", "other_row", "shift"))
     stretches = (chunks.join(spark.read.parquet(f"{folder}/repeated"), "digest")
-                 .select("row", "start", "length", "before", "after", seen.alias("seen"),
+                 .select("row", "start", "length", "covered", seen.alias("seen"),
                          other["row"].alias("other_row"),
                          (other["start"] - F.col("start")).alias("shift"))
                  .withColumn("apart", F.when(touches, 0).otherwise(1))
@@ -194,29 +231,19 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id",
                  .withColumn("stretch", F.sum("turn").over(in_text))
                  .groupBy("row", "run", "stretch")
                  .agg(F.first("seen").alias("seen"),
-                      F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"),
-                      F.min_by("before", "start").alias("before"),
-                      F.max_by("after", "start").alias("after"), longest.alias("longest")))
-
-    # The text in common goes on for less than the next chunk, and on the left for less than the
-    # bytes of a hash more.
-    def long_enough(start: str, end: str, before: Column, after: Column) -> Column:
-        return F.col(end) - F.col(start) + before + after + HASH_BYTES >= passage_chars
-
+                      F.min(F.struct("start", "other_row", "shift")).alias("head"),
+                      F.max(F.struct((F.col("start") + F.col("covered")).alias("end"), "other_row",
+                                     "shift")).alias("tail"), longest.alias("longest")))
     run = Window.partitionBy("row", "run")
-    (stretches.withColumn("run_start", F.min("start").over(run))
-     .withColumn("run_end", F.max("end").over(run))
-     .withColumn("run_before", F.min(F.struct("start", "before")).over(run)["before"])
-     .withColumn("run_after", F.max(F.struct("start", "after")).over(run)["after"])
+    (stretches.withColumn("run_head", F.min("head").over(run))
+     .withColumn("run_tail", F.max("tail").over(run))
      .withColumn("run_longest", F.max(F.when(~F.col("seen"), F.col("longest"))).over(run))
-     .where(F.when(F.col("seen"), long_enough("start", "end", F.col("before"), F.col("after")))
-            # One stretch speaks for all of the run that stands here first.
-            .otherwise((F.col("longest") == F.col("run_longest")) & long_enough(
-                "run_start", "run_end", F.col("run_before"), F.col("run_after"))))
+     # One stretch speaks for all of the run that stands here first.
+     .where(F.col("seen") | (F.col("longest") == F.col("run_longest")))
      .select(F.monotonically_increasing_id().alias("id"), "row", "run", "seen",
-             F.when(F.col("seen"), F.col("start")).otherwise(F.col("run_start")).alias("start"),
-             F.when(F.col("seen"), F.col("end")).otherwise(F.col("run_end")).alias("end"),
-             "longest.other_row", "longest.shift")
+             F.when(F.col("seen"), F.col("head")).otherwise(F.col("run_head")).alias("head"),
+             F.when(F.col("seen"), F.col("tail")).otherwise(F.col("run_tail")).alias("tail"),
+             "longest.other_row")
      .write.parquet(f"{folder}/runs"))
     found = extended(spark.read.parquet(f"{folder}/runs"), texts, folder).where(
         F.col("end") - F.col("start") >= passage_chars)
@@ -228,7 +255,11 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id",
                  F.array_sort(F.collect_list(F.when(F.col("seen"), part))).alias("earlier"))
             .select("row", F.explode(_verdicts(F.col("whole"), F.col("earlier"), passage_chars))
                     .alias("p"))
-            .select("row", "p.*").join(names, "row")
+            .select("row", "p.*")
+            # A cut that only the text around a passage causes can divide it into runs; each of them
+            # reaches the same ends.
+            .groupBy("row", "start", "end", "repeats").agg(F.min("first_row").alias("first_row"))
+            .join(names, "row")
             .join(names.toDF("first_row", "first_doc_id"), "first_row")
             .select("doc_id", "start", (F.col("end") - F.col("start")).alias("length"),
                     "first_doc_id", "repeats"))

@@ -293,6 +293,20 @@ def test_passages_of_51_words_are_found_to_their_ends(spark):
     assert found == {(2 * i + k, 120, 305, 2 * i, k == 1) for i in range(300) for k in (0, 1)}
 
 
+def test_every_passage_of_the_shortest_length_is_found(spark):
+    draw = random.Random(13)
+
+    def fresh(n):
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+
+    rows = [(2 * i + k, f"{fresh(150)}{'<('[k]}{p}{'>)'[k]}{fresh(90)}")
+            for i, p in enumerate(fresh(passage_dedup.PASSAGE_CHARS) for _ in range(1000)) for k in (0, 1)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = Counter((r["doc_id"], r["start"], r["length"])
+                    for r in passage_dedup.repeated_passages(frame).collect())
+    assert found == Counter((d, 151, 120) for d in range(2000))
+
+
 def test_each_stretch_has_its_own_verdict(spark):
     draw = random.Random(12)
     licence, own, other = (" ".join("".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(n))
