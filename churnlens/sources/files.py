@@ -17,6 +17,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def finished_parts(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers n of the folders ``column=n`` under ``path`` that a Spark job has written whole."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = (status.getPath().getName() for status in fs.listStatus(p))
+    return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{column}=")
+                  and path_exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
 def create_new(spark: SparkSession, path: str) -> bool:
     """Create an empty file and its folders; false if it exists.  Of several writers, only one gets true."""
     fs, p = _fs_path(spark, path)

@@ -6,8 +6,10 @@ row per active day, so repeated deliveries of a message change nothing and
 late uploads still count: nothing is dropped for lateness, which is why no
 watermark bounds the state.  An aggregate keeps the per-member totals, and
 each micro-batch writes only the totals that it changed, into a folder of its
-own that a repeated batch replaces.  ``read_activity_days`` takes the newest
-totals of each member, so readers always find a complete result.  Progress
+own that a repeated batch replaces.  Every so many batches, the totals of all
+members are written together.  ``read_activity_days`` takes the newest of those
+and what changed since, so readers always find a complete result, and reading
+takes no longer as batches add up.  Progress
 and state live in the checkpoint folder, so a stopped job resumes where it
 left off and ends with the same result as an uninterrupted run.
 """
@@ -15,6 +17,7 @@ left off and ends with the same result as an uninterrupted run.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.plans.calendar import ACTIVITY_FLOOR
 from churnlens.session import run_folder
+from churnlens.sources.files import finished_parts
 from churnlens.sources.tables import SCHEMAS, read_table
 
 USER = "internal_user_id"
+# Batches between two writes of all totals.
+MERGE_EVERY = 50
 VISITS = (("web", "Page Viewed"), ("ios", "Screen Viewed"), ("android", "Screen Viewed"))
 
 
@@ -72,13 +78,23 @@ def activity_days(visit_days: DataFrame) -> DataFrame:
 
 def start_activity_days_stream(spark: SparkSession, events_path: str, members: DataFrame,
                                output: str, checkpoint: str,
-                               max_files_per_trigger: int = 1000) -> StreamingQuery:
-    """Start the job; each micro-batch adds the totals that it changed to ``output``."""
+                               max_files_per_trigger: int = 1000,
+                               merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Start the job; each micro-batch adds the totals that it changed to ``output``.
+
+    Earlier folders stay; those before the newest ``totals`` folder are no longer read.
+    """
     totals = activity_days(member_visit_days(
         read_event_stream(spark, events_path, max_files_per_trigger), members))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        session = batch.sparkSession
+        # A repeated batch finds its totals written already, and they are the same.
+        if (batch_id + 1) % merge_every == 0 and batch_id not in finished_parts(
+                session, output, "totals"):
+            read_activity_days(session, output).write.mode("overwrite").parquet(
+                f"{output}/totals={batch_id}")
 
     return (totals.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
@@ -88,8 +104,16 @@ def start_activity_days_stream(spark: SparkSession, events_path: str, members: D
 
 def read_activity_days(spark: SparkSession, output: str) -> DataFrame:
     """The current totals: the newest that any batch wrote for each member and platform."""
+    merged = max(finished_parts(spark, output, "totals"), default=None)
+    later = [n for n in finished_parts(spark, output, "batch") if merged is None or n > merged]
+    parts = []
+    if merged is not None:
+        parts.append(spark.read.parquet(f"{output}/totals={merged}").withColumn("batch", F.lit(merged)))
+    if later or not parts:
+        parts.append(spark.read.option("basePath", output).parquet(
+            *(f"{output}/batch={n}" for n in later)))
     newest = F.max_by(F.struct("num_days_active", "last_visit_date"), "batch").alias("newest")
-    return (spark.read.parquet(output).groupBy(USER, "platform").agg(newest)
+    return (reduce(DataFrame.unionByName, parts).groupBy(USER, "platform").agg(newest)
             .select(USER, "platform", "newest.*"))
 
 
