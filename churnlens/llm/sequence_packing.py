@@ -1,9 +1,9 @@
 """Pack tokenised documents into as few training sequences as possible, by best fit in rounds.
 
 Documents longer than a sequence are cut; everything else stays whole.  Packing runs in rounds
-over all open documents and sequences at once: both are sorted by size, every document looks for
-the smallest gap that holds it, documents that want the same gap are told apart by their rank, the
-gaps shrink, and what is left goes into the next round.
+over all open documents and sequences at once: both are dealt into parts and sorted by size, every
+document looks for the smallest gap that holds it, documents that want the same gap are told apart
+by their rank, the gaps shrink, and what is left is dealt anew in the next round.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ PIECE_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 # Words whose token ids a task remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 400_000
-# Documents of one length are ranked in this many parts, so that no length is one task's work.
-RANK_PARTS = 64
+# Documents and gaps are dealt by hash into parts of about this many rows, each sorted and matched by
+# one task.
+PART_ROWS = 250_000
 # A round places documents over half the length of the longest one left.  Once all are shorter than
 # this, they go together.
 SHORT = 64
@@ -113,56 +114,35 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKEN
     return annotate(docs, PIECES_SCHEMA, scorer, keep=keep)
 
 
-def _ranked(units: DataFrame) -> DataFrame:
-    """Add each unit's ``rank`` among those of its kind and size, and ``open``, the number of gaps
-    that larger units leave open.
-
-    The order is by falling size, gaps first.  Counts of equal (size, kind, part), at most
-    2 * 2048 * RANK_PARTS rows whatever the input, give every part its offset, so no size is
-    sorted in one task.
-    """
-    run = ["size", "kind"]
-    units = units.withColumn("part", F.pmod(F.xxhash64("id", "slot"), F.lit(RANK_PARTS)))
-    parts = units.groupBy(*run, "part").agg(F.count("*").alias("n"))
-    before = Window.partitionBy(*run).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*run)
-    order = Window.orderBy(F.desc("size"), "kind", "part").rowsBetween(
-        Window.unboundedPreceding, 0)
-    change = F.when(F.col("kind") == 0, F.col("n")).otherwise(-F.col("n"))
-    # Documents beyond the gaps above them find none, so the number of open gaps stays at zero.
-    # The order over all sizes comes first: the other windows then need no shuffle.
-    offsets = (parts.withColumn("sum", F.sum(change).over(order))
-               .withColumn("low", F.least(F.lit(0), F.min("sum").over(order)))
-               .withColumn("left", F.col("sum") - F.col("low"))
-               .withColumn("left", F.coalesce(F.lag("left").over(
-                   Window.orderBy(F.desc("size"), "kind", "part")), F.lit(0)))
-               .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-               .withColumn("open", F.first("left").over(whole.orderBy("part")))
-               .select(*run, "part", "before", "open"))
-    within = Window.partitionBy(*run, "part").orderBy("id", "slot")
-    return (units.join(F.broadcast(offsets), [*run, "part"])
-            .withColumn("rank", F.row_number().over(within) + F.col("before")))
-
-
 def match_round(units: DataFrame) -> DataFrame:
-    """Give each document (kind 1) the smallest gap (kind 0) of its size or more that is left.
+    """Give each document (kind 1) the smallest gap (kind 0) of its size or more left in its part.
 
     Sorted by falling size, gaps open and documents close them, like brackets.  A gap's level is
     the number of gaps open with it, and a document closes the level of the latest gap: the
-    smallest that holds it.  A level has one gap and one document of each size at most, so no
-    task gets many rows.  Documents on level 0 or below find no gap.  Takes and returns kind, id,
-    slot and size, and adds ``mate`` (kind, id, size), the other side of a match.
+    smallest that holds it.  Documents on level 0 find no gap.  Takes part, kind, id, slot and
+    size.  Returns kind, id, size (of a gap, what is left over all its slots, if anything) and
+    sequence_id, the gap that a document got.  A part's rows are shuffled to one task, once.
     """
-    ranked = _ranked(units)
-    level = F.when(F.col("kind") == 0, F.col("open") + F.col("rank")).otherwise(
-        F.col("open") - F.col("rank") + 1)
-    on_level = Window.partitionBy("level").orderBy(F.desc("size"), "kind")
+    order = Window.partitionBy("part").orderBy(F.desc("size"), "kind", "id", "slot")
+    change = F.when(F.col("kind") == 0, 1).otherwise(-1)
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    levels = (units
+              .withColumn("sum", F.sum(change).over(order.rowsBetween(
+                  Window.unboundedPreceding, Window.currentRow)))
+              # Documents beyond the gaps before them find none, and close none.
+              .withColumn("low", F.least(F.lit(0), F.coalesce(F.min("sum").over(earlier), F.lit(0))))
+              .withColumn("level", F.col("sum") - F.col("low") + F.col("kind")))
+    on_level = Window.partitionBy("part", "level").orderBy(F.desc("size"), "kind")
     near = F.struct("kind", "id", "size")
     after, before = F.lead(near).over(on_level), F.lag(near).over(on_level)
     mate = (F.when((F.col("kind") == 0) & (after["kind"] == 1), after)
             .when((F.col("kind") == 1) & (before["kind"] == 0), before))
-    return ranked.withColumn("level", level).select("kind", "id", "slot", "size",
-                                                    mate.alias("mate"))
+    matched = levels.withColumn("mate", mate).groupBy("part", "kind", "id").agg(
+        F.sum("size").alias("size"), F.sum("mate.size").alias("used"), F.max("mate.id").alias("mate"))
+    left = F.when(F.col("kind") == 0, F.col("size") - F.coalesce("used", F.lit(0)))
+    return matched.select("kind", "id", F.coalesce(left, "size").alias("size"),
+                          F.when(F.col("kind") == 1, F.col("mate")).alias("sequence_id")
+                          ).where("size > 0")
 
 
 def _slots(gaps: DataFrame, longest: int, most: int) -> DataFrame:
@@ -190,25 +170,19 @@ def best_fit(items: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """
     spark = items.sparkSession
     folder = run_folder(spark, "packing")
-    no_mate = F.lit(None).cast("struct<kind:int,id:long,size:long>").alias("mate")
+    open_end = F.lit(None).cast("long").alias("sequence_id")
     length = F.col("length").cast("long")
     large = items.where(length * 2 > size)
     state = (items.where(length * 2 <= size)
-             .select(F.lit(1).alias("kind"), "id", F.lit(0).alias("slot"), length.alias("size"),
-                     no_mate)
+             .select(F.lit(1).alias("kind"), "id", length.alias("size"), open_end)
              .union(large.where(length < size)
-                    .select(F.lit(0), "id", F.lit(0), F.lit(size) - length, no_mate)))
+                    .select(F.lit(0), "id", F.lit(size) - length, open_end)))
     written, opened = [], 0
     while True:
         written.append(f"{folder}/round-{len(written)}")
         state.write.parquet(written[-1])
-        last = spark.read.parquet(written[-1])
-        gaps = (last.where("kind = 0").groupBy("id")
-                .agg((F.sum("size") - F.coalesce(F.sum("mate.size"), F.lit(0))).alias("size"))
-                .where("size > 0"))
-        left = last.where("kind = 1 and mate is null").select("id", "size")
-        counts = (gaps.select(F.lit(0).alias("kind"), "size")
-                  .union(left.select(F.lit(1), "size")).groupBy("kind", "size").count().collect())
+        last = spark.read.parquet(written[-1]).where("sequence_id is null")
+        counts = last.groupBy("kind", "size").count().collect()
         documents = {r["size"]: r["count"] for r in counts if r["kind"] == 1}
         if not documents:
             break
@@ -223,17 +197,19 @@ def best_fit(items: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
         new = spark.range(opened, opened + fresh).select(
             (-F.col("id") - 1).alias("id"), F.lit(size).cast("long").alias("size"))
         opened += fresh
-        most = 2 * -(-sum(now.values()) // max(1, sum(room.values()) + fresh))
-        slots = _slots(gaps.where(F.col("size") >= min(now)).union(new), longest, most)
-        turn = F.col("size") > floor
-        state = (match_round(slots.union(left.where(turn).select(
-                    F.lit(1), "id", F.lit(0), "size")))
-                 .union(gaps.where(F.col("size") < min(now))
-                        .select(F.lit(0), "id", F.lit(0), "size", no_mate))
-                 .union(left.where(~turn).select(F.lit(1), "id", F.lit(0), "size", no_mate)))
-    placed = spark.read.parquet(*written).where("kind = 1 and mate is not null")
+        waiting, gaps = sum(now.values()), sum(room.values()) + fresh
+        most = 2 * -(-waiting // max(1, gaps))
+        turn = F.col("size") >= F.when(F.col("kind") == 0, min(now)).otherwise(floor + 1)
+        units = _slots(last.where(turn & (F.col("kind") == 0)).select("id", "size").union(new),
+                       longest, most).union(
+            last.where(turn & (F.col("kind") == 1)).select("kind", "id", F.lit(0), "size"))
+        # Each round deals anew, so what found no mate in one part meets others.
+        parts = -(-(waiting + gaps * most) // PART_ROWS)
+        part = F.pmod(F.xxhash64("id", F.lit(len(written))), F.lit(parts))
+        state = match_round(units.withColumn("part", part)).union(last.where(~turn))
+    placed = spark.read.parquet(*written).where("sequence_id is not null")
     return large.select("id", F.col("id").alias("sequence_id")).union(
-        placed.select("id", "mate.id"))
+        placed.select("id", "sequence_id"))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS,

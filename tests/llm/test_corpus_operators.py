@@ -134,6 +134,40 @@ def test_packing_is_whole_and_gapless(docs, empty, vocabulary):
     assert sequence_packing.pack_documents(empty, vocabulary).count() == 0
 
 
+def test_each_document_gets_the_smallest_gap_left(spark):
+    draw = random.Random(5)
+    gaps = [draw.randint(1, 40) for _ in range(60)]
+    texts = [draw.randint(1, 50) for _ in range(80)]
+    units = spark.createDataFrame([(0, 0, i, 0, n) for i, n in enumerate(gaps)]
+                                  + [(0, 1, i, 0, n) for i, n in enumerate(texts)],
+                                  "part int, kind int, id long, slot int, size long")
+    rows = sequence_packing.match_round(units).collect()
+    found = sorted((r["size"], gaps[r["sequence_id"]]) for r in rows if r["sequence_id"] is not None)
+    free, wanted = sorted(gaps), []
+    for size in sorted(texts, reverse=True):
+        fit = next((g for g in free if g >= size), None)
+        if fit:
+            free.remove(fit)
+            wanted.append((size, fit))
+    assert found == sorted(wanted)
+    left = sum(r["size"] for r in rows if r["kind"] == 0)
+    assert left == sum(gaps) - sum(size for size, _ in wanted)
+
+
+def test_packing_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(sequence_packing, "PART_ROWS", 300)
+    draw = random.Random(6)
+    lengths = [min(256, int(draw.lognormvariate(3.5, 1)) + 1) for _ in range(3000)]
+    items = spark.createDataFrame(list(enumerate(lengths)), "id long, length long")
+    rows = sequence_packing.best_fit(items, 256).collect()
+    assert sorted(r["id"] for r in rows) == list(range(3000))
+    filled = Counter()
+    for r in rows:
+        filled[r["sequence_id"]] += lengths[r["id"]]
+    assert max(filled.values()) <= 256
+    assert len(filled) <= 1.03 * sum(lengths) / 256
+
+
 def test_added_tokens_keep_their_ids(vocabulary):
     from tokenizers import Tokenizer
 
