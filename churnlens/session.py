@@ -23,7 +23,7 @@ DEFAULT_CONF = {
 
 def build_session(app_name: str = "churnlens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a SparkSession with the library's defaults applied."""
+    """Return a SparkSession with the library's defaults applied and the package on its workers."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -31,6 +31,7 @@ def build_session(app_name: str = "churnlens", master: str | None = None,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_job_conf(spark)
+    ship_package(spark)
     return spark
 
 
