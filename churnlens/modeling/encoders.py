@@ -19,6 +19,11 @@ MISSING_LEVEL = "nan"
 LEVEL = "__level"
 
 
+def quoted(column: str) -> str:
+    """The column's name as it stands in SQL text."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def marked_level(column: str) -> F.Column:
     """A category's text with a sign before it, and another sign for null, so that neither can be
     taken for the other."""
@@ -139,7 +144,9 @@ class MeanImputer(Estimator, _ImputerParams, DefaultParamsReadable, DefaultParam
 
     def _fit(self, df: DataFrame) -> "MeanImputerModel":
         cols = self.getInputCols()
-        means = fitted_means(df.replace(float("nan"), None, subset=cols), cols) if cols else {}
+        # One text for each column: a wide table would take thousands of calls to build it from parts.
+        known = df.selectExpr(*[f"nanvl(double({quoted(c)}), null) AS {quoted(c)}" for c in cols])
+        means = fitted_means(known, cols)
         model = MeanImputerModel(inputCols=cols, suffix=self.getOrDefault(self.suffix),
                                  surrogates=json.dumps({c: (m if m is not None else 0.0)
                                                         for c, m in means.items()}))
@@ -156,11 +163,9 @@ class MeanImputerModel(Model, _ImputerParams, DefaultParamsReadable, DefaultPara
     def _transform(self, df: DataFrame) -> DataFrame:
         means = json.loads(self.getOrDefault(self.surrogates))
         suffix = self.getOrDefault(self.suffix)
-        filled = {}
-        for c, m in means.items():
-            v = F.col(c).cast("double")
-            filled[f"{c}{suffix}"] = F.when(v.isNull() | F.isnan(v), F.lit(m)).otherwise(v)
-        return df.withColumns(filled)
+        return df.withColumns({
+            f"{c}{suffix}": F.expr(f"coalesce(nanvl(double({quoted(c)}), null), double('{float(m)!r}'))")
+            for c, m in means.items()})
 
 
 def mean_imputer(columns: Sequence[str], suffix: str = "") -> MeanImputer:
@@ -172,7 +177,7 @@ def fitted_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | Non
     """Exact means of non-null values (one aggregation; None for all-null columns)."""
     if not columns:
         return {}
-    row = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]).first()
+    row = df.agg(*[F.expr(f"avg(double({quoted(c)})) AS {quoted(c)}") for c in columns]).first()
     return {c: row[c] for c in columns}
 
 

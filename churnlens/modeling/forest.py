@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -35,6 +36,9 @@ SEED = 1100
 NUM_TREES = 50
 MAX_DEPTH = 8
 FOREST_NODE_MEMORY_MB = 1024
+# Rows of a forest's task.  Each task keeps and sends statistics of its own for every tree node, so many
+# small tasks cost far more than their rows.
+ROWS_PER_TASK = 20_000
 IMPUTED = "__imputed"
 INDEX, INDICATORS = "__index", "__indicators"
 
@@ -150,20 +154,27 @@ def build_pipeline(indexer: StringIndexerModel | None, numeric: Sequence[str], s
     return Pipeline(stages=preparation_stages(indexer, numeric) + [forest])
 
 
+def _labelled(df, label, classes, numeric, categorical):
+    return prepared(df, numeric, categorical).withColumn("label_index", label_index(label, classes))
+
+
 def _training_frame(df, label, classes, numeric, categorical, keys):
     """Labelled rows as the pipeline reads them, in an order that depends on their keys alone."""
-    rows = prepared(df, numeric, categorical).withColumn("label_index", label_index(label, classes))
-    return _dealt(rows, keys)
+    return _dealt(_labelled(df, label, classes, numeric, categorical), keys, _forest_tasks(df))
+
+
+def _forest_tasks(df: DataFrame) -> int:
+    """Over how many tasks a forest on these rows is spread."""
+    return max(1, math.ceil(df.count() / ROWS_PER_TASK))
 
 
-def _dealt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal rows out by key, over as many partitions as the session sets for shuffles.
+def _dealt(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Deal rows out by key.
 
-    A forest draws its samples by partition, so equal rows then give equal trees however they
-    were stored.
+    A forest draws its samples by partition.  Their number depends on that of the rows alone, so equal
+    rows give equal trees however they were stored and whatever the session's settings.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 
 def _roles(train: DataFrame, label: str, keys: Sequence[str]):
@@ -255,54 +266,57 @@ def feature_importances(model: FittedChurnModel, top_n: int | None = None,
 
 def grid_search(train: DataFrame, grid: dict[str, dict[str, list]], label: str = "outcome",
                 keys: Sequence[str] = ("internal_user_id", "input_date"), folds: int = 5,
-                seed: int = SEED, parallelism: int = 4) -> tuple[FittedChurnModel, DataFrame]:
+                seed: int = SEED, parallelism: int = 8) -> tuple[FittedChurnModel, DataFrame]:
     """Cross-validate every grid combination over the whole pipeline; refit the best.
 
     ``grid`` is {step: {option: values}}; only the ``forest`` step exists, and
     entries for other steps are ignored.  Folds are stratified by the label.
     In each fold the preparation stages are fitted on the other folds only,
-    once, and every combination's forest is fitted on their output; fold
-    preparations and forest fits run as concurrent Spark jobs, ``parallelism``
-    at a time.  A combination scores the mean of its fold ROC AUCs (spread:
-    their population standard deviation).  Returns the best combination
-    refitted on all rows and (params, mean_auc, std_auc, rank).
+    once, and every combination's forest is fitted on their output.  As many
+    forests are fitted at a time as fill the cluster, ``parallelism`` at most.
+    A combination scores the mean of its fold ROC AUCs (spread: their
+    population standard deviation).  Returns the best combination refitted
+    on all rows and (params, mean_auc, std_auc, rank).
     """
     train = train.persist()
     categorical, numeric, indexer, classes = _roles(train, label, keys)
-    data = stratified_folds(_training_frame(train, label, classes, numeric, categorical, keys),
+    tasks = _forest_tasks(train)
+    data = stratified_folds(_labelled(train, label, classes, numeric, categorical),
                             keys, "label_index", folds, seed)
-    data = _dealt(data, keys).cache()
+    data = _dealt(data, keys, tasks).select(
+        "label_index", "fold", *numeric, *[f"{c}{LEVEL}" for c in categorical]).cache()
     forest = forest_stage(seed)
     options = {k: v for k, v in grid.get("forest", {}).items() if forest.hasParam(k)}
     combos = [dict(zip(options, vals)) for vals in itertools.product(*options.values())] or [{}]
     evaluator = BinaryClassificationEvaluator(labelCol="label_index", metricName="areaUnderROC",
                                               rawPredictionCol="probability", numBins=0)
-    preparation = Pipeline(stages=preparation_stages(indexer, numeric))
-
-    def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
-        fit_rows = data.where(F.col("fold") != fold)
-        held_out = data.where(F.col("fold") == fold)
-        stages = preparation.fit(fit_rows)
-        out = []
-        for rows in (fit_rows, held_out):
-            ready = stages.transform(rows).select("selected", "label_index").cache()
-            ready.count()
-            out.append(ready)
-        return out[0], out[1]
-
-    def fold_auc(task: tuple[int, int]) -> float:
-        fold, combo = task
-        fit_rows, held_out = prepared[fold]
-        model = without_summary(forest_stage(seed, params=combos[combo]).fit(fit_rows))
-        return evaluator.evaluate(model.transform(held_out))
-
-    with ThreadPoolExecutor(max(1, parallelism)) as pool:
-        prepared = list(pool.map(prepare, range(folds)))
-        tasks = [(f, c) for f in range(folds) for c in range(len(combos))]
-        aucs = np.array(list(pool.map(fold_auc, tasks))).reshape(folds, len(combos))
-    for fit_rows, held_out in prepared:
-        fit_rows.unpersist()
-        held_out.unpersist()
+    # Levels come from all rows, so indicators are the same in every fold.
+    stages = preparation_stages(indexer, numeric)
+    shared, stages = (stages[:2], stages[2:]) if indexer else ([], stages)
+    encoded = Pipeline(stages=shared).fit(data).transform(data).select(
+        "label_index", "fold", *numeric, *[f"{c}{INDICATORS}" for c in categorical])
+    preparation = Pipeline(stages=stages)
+
+    def fold_aucs(fold: int) -> list[float]:
+        held_out = F.col("fold") == fold
+        ready = (preparation.fit(encoded.where(~held_out)).transform(encoded)
+                 .select("selected", "label_index", "fold").cache())
+        ready.count()
+
+        def auc(combo: dict) -> float:
+            model = without_summary(forest_stage(seed, params=combo).fit(ready.where(~held_out)))
+            return evaluator.evaluate(model.transform(ready.where(held_out)))
+
+        try:
+            return list(fits.map(auc, combos))
+        finally:
+            ready.unpersist()
+
+    at_once = max(1, min(parallelism, 1 + train.sparkSession.sparkContext.defaultParallelism // tasks))
+    # The prepared rows of a fold are held only while its forests are fitted.
+    with (ThreadPoolExecutor(at_once) as fits,
+          ThreadPoolExecutor(min(at_once, folds)) as preparations):
+        aucs = np.array(list(preparations.map(fold_aucs, range(folds))))
     mean_auc, std_auc = aucs.mean(axis=0), aucs.std(axis=0)
     order = sorted(range(len(combos)), key=lambda i: (-mean_auc[i], i))
     ranks = {i: r + 1 for r, i in enumerate(order)}

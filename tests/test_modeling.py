@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from churnlens.modeling import churn_models, registry
+from churnlens.modeling import churn_models, forest, registry
 from churnlens.modeling.encoders import DummyEncoder, MeanImputer, impute_missing
 from churnlens.modeling.explain import explain_rows
 from churnlens.modeling.forest import feature_importances, feature_roles, fit_forest, grid_search, score_classes
@@ -165,6 +165,13 @@ def test_forest_finds_planted_signal_and_round_trips(spark):
     assert all(r.feature == "x" for r in top if r.rank == 1)
 
 
+def test_a_forest_has_as_many_tasks_as_its_rows_need(spark):
+    keys = ("internal_user_id", "input_date")
+    frame = forest._training_frame(_planted(spark, 300), "outcome", [False, True], ["x"], ["tier"], keys)
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert frame.rdd.getNumPartitions() == 1
+
+
 def test_forest_scores_after_an_observation(spark):
     df = _planted(spark, 100)
     model = fit_forest(df, num_trees=3, max_depth=2)
