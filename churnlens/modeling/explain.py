@@ -25,7 +25,15 @@ from churnlens.modeling.forest import FittedChurnModel, prepared
 from churnlens.session import ship_package
 
 # Values of perturbed copies that are drawn at once; bounds the memory of a task.
-VALUES_AT_ONCE = 2_000_000
+VALUES_AT_ONCE = 200_000
+
+
+def _on_first_copies(values: pd.Series, n_copies: int) -> np.ndarray:
+    """Each row's value on the first of its copies, and nothing on the others."""
+    out = np.full(len(values) * n_copies, None, object)
+    for i, value in enumerate(values):
+        out[i * n_copies] = value
+    return out
 
 
 def _ridge_weights(moments: np.ndarray, alpha: float = 1.0) -> np.ndarray:
@@ -104,7 +112,8 @@ def explain_rows(model: FittedChurnModel, train: DataFrame, rows: DataFrame,
         own = some[numeric].to_numpy(float)
         values = means + stds * z[:, :, :len(numeric)]
         values[:, 0], z[:, 0, :len(numeric)] = own, np.nan_to_num((own - means) / stds)
-        columns = {c: some[c].repeat(n_samples).to_numpy() for c in ("_row", *keys, "_conditions")}
+        columns = {c: some[c].repeat(n_samples).to_numpy() for c in ("_row", *keys)}
+        columns["_conditions"] = _on_first_copies(some["_conditions"], n_samples)
         columns |= {c: values[:, :, k].ravel() for k, c in enumerate(numeric)}
         for k, (c, (levels, edges)) in enumerate(zip(categorical, shares), len(numeric)):
             own_levels = np.array([None if pd.isna(v) else v for v in some[c]] + [None], object)[:-1, None]
@@ -125,7 +134,7 @@ def explain_rows(model: FittedChurnModel, train: DataFrame, rows: DataFrame,
                 yield perturbed(batch.iloc[start:start + together])
 
     copies = base.mapInPandas(perturb, T.StructType(
-        [f for f in base.schema.fields if f.name != "_seed"]
+        [T.StructField(f.name, f.dataType) for f in base.schema.fields if f.name != "_seed"]
         + [T.StructField("_kernel", T.DoubleType()), T.StructField("_z", T.ArrayType(T.DoubleType()))]))
     positive = len(model.classes) - 1
     scored = model.pipeline.transform(prepared(copies, numeric, categorical))

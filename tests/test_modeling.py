@@ -6,11 +6,12 @@ import random
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from churnlens.modeling import churn_models, forest, registry
+from churnlens.modeling import churn_models, explain, forest, registry
 from churnlens.modeling.encoders import DummyEncoder, MeanImputer, impute_missing
 from churnlens.modeling.explain import explain_rows
 from churnlens.modeling.forest import feature_importances, feature_roles, fit_forest, grid_search, score_classes
@@ -172,6 +173,11 @@ def test_a_forest_has_as_many_tasks_as_its_rows_need(spark):
     assert frame.rdd.getNumPartitions() == 1
 
 
+def test_only_the_first_copy_of_a_row_holds_its_conditions():
+    held = explain._on_first_copies(pd.Series([["x = 1", "c = a"], ["x = 2", "c = b"]]), 3)
+    assert held.tolist() == [["x = 1", "c = a"], None, None, ["x = 2", "c = b"], None, None]
+
+
 def test_forest_scores_after_an_observation(spark):
     df = _planted(spark, 100)
     model = fit_forest(df, num_trees=3, max_depth=2)
