@@ -132,9 +132,10 @@ def preparation_stages(indexer: StringIndexerModel | None, numeric: Sequence[str
 def forest_stage(seed: int = SEED, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
                  params: dict | None = None) -> RandomForestClassifier:
     """The forest on the selected features; ``params`` overrides any of its options by name."""
-    # More node statistics per pass means fewer passes over the data per tree level.
+    # More node statistics per pass means fewer passes over the data per tree level.  With each row's node
+    # kept, a pass need not walk down every tree again; the trees are the same.
     forest = RandomForestClassifier(featuresCol="selected", labelCol="label_index", seed=seed,
-                                    numTrees=num_trees, maxDepth=max_depth,
+                                    numTrees=num_trees, maxDepth=max_depth, cacheNodeIds=True,
                                     maxMemoryInMB=FOREST_NODE_MEMORY_MB)
     if params:
         forest = forest.copy({forest.getParam(k): v for k, v in params.items()})
@@ -168,6 +169,14 @@ def _forest_tasks(df: DataFrame) -> int:
     return max(1, math.ceil(df.count() / ROWS_PER_TASK))
 
 
+def _forests_at_once(cores: int, tasks: int, most: int) -> int:
+    """How many forests of ``tasks`` tasks each are fitted at a time: two tasks for each core.
+
+    While one forest waits for its last tasks or for its next level, another uses the idle cores.
+    """
+    return max(1, min(most, math.ceil(2 * cores / tasks)))
+
+
 def _dealt(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """Deal rows out by key.
 
@@ -312,7 +321,7 @@ def grid_search(train: DataFrame, grid: dict[str, dict[str, list]], label: str =
         finally:
             ready.unpersist()
 
-    at_once = max(1, min(parallelism, 1 + train.sparkSession.sparkContext.defaultParallelism // tasks))
+    at_once = _forests_at_once(train.sparkSession.sparkContext.defaultParallelism, tasks, parallelism)
     # The prepared rows of a fold are held only while its forests are fitted.
     with (ThreadPoolExecutor(at_once) as fits,
           ThreadPoolExecutor(min(at_once, folds)) as preparations):

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -173,6 +174,25 @@ def test_a_forest_has_as_many_tasks_as_its_rows_need(spark):
     assert frame.rdd.getNumPartitions() == 1
 
 
+def test_forests_are_fitted_together_while_cores_would_be_idle():
+    assert forest._forests_at_once(cores=8, tasks=12, most=8) == 2
+    assert forest._forests_at_once(cores=12, tasks=72, most=8) == 1
+    assert forest._forests_at_once(cores=8, tasks=1, most=8) == 8
+
+
+def test_keeping_the_node_of_each_row_gives_the_same_trees(spark):
+    rows = forest._labelled(_planted(spark, 300), "outcome", [False, True], ["x"], []).select(
+        "label_index", F.expr("coalesce(x, 0D)").alias("x"))
+    rows = VectorAssembler(inputCols=["x"], outputCol="selected").transform(rows).coalesce(1).cache()
+    stage = forest.forest_stage(num_trees=5, max_depth=4)
+    assert stage.getCacheNodeIds()
+    kept, walked = (
+        [t.toDebugString.split("\n", 1)[1] for t in forest.forest_stage(
+            num_trees=5, max_depth=4, params={"cacheNodeIds": keep}).fit(rows).trees]
+        for keep in (True, False))
+    assert kept == walked
+
+
 def test_only_the_first_copy_of_a_row_holds_its_conditions():
     held = explain._on_first_copies(pd.Series([["x = 1", "c = a"], ["x = 2", "c = b"]]), 3)
     assert held.tolist() == [["x = 1", "c = a"], None, None, ["x = 2", "c = b"], None, None]
